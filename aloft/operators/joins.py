@@ -1,0 +1,22 @@
+"""Joins against small reference tables, broadcast only behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest reference table (in rows) that is shipped to every task instead of shuffled.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def join_reference(facts: DataFrame, reference: DataFrame, on, how: str = "left",
+                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``facts`` to a reference table, broadcasting it only when it is provably small.
+
+    The reference side is counted first; at or below ``max_rows`` it is
+    broadcast, so the (usually much larger) fact side is not shuffled. Above the
+    limit the join is left to a shuffled sort-merge join, which has no size limit.
+    """
+    n = reference.count()
+    side = F.broadcast(reference) if n <= max_rows else reference
+    return facts.join(side, on=on, how=how)
