@@ -30,10 +30,10 @@ def numbered_lines(files: DataFrame) -> DataFrame:
 def ingest_files(spark: SparkSession, watch_dir: str, flights_root: str, quarantine_root: str, checkpoint: str,
                  max_files: int | None = None, available_now: bool = True):
     """Append typed rows of valid lines to ``flights_root`` and bad lines to ``quarantine_root``."""
-    reader = spark.readStream.schema(LANDED_SCHEMA).option("wholetext", True)
+    reader = spark.readStream.schema(LANDED_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    landed = numbered_lines(reader.text(watch_dir))
+    landed = numbered_lines(reader.text(watch_dir, wholetext=True))
 
     def land(df: DataFrame, batch_id: int) -> None:
         batch = df.persist()
