@@ -48,6 +48,14 @@ def sf_mid() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows copy of the tables in TEST_DATA_DIR")
+    return path
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="aloft-test-")
