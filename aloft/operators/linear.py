@@ -134,7 +134,7 @@ class Candidate:
     elastic_net_param: float
 
 
-# The reference search grid: penalty outermost, then intercept, then L1 share.
+# The standard search grid: penalty outermost, then intercept, then L1 share.
 DEFAULT_GRID: list[Candidate] = [
     Candidate(r, fi, a) for r in (0.1, 0.01) for fi in (True, False) for a in (0.0, 0.5, 1.0)
 ]

@@ -1,6 +1,6 @@
 """Model jobs: examples, splits, fits, hold-out scoring and metrics.
 
-The reference model is least squares on the seven take-off features with a
+The standard model is least squares on the seven take-off features with a
 ridge penalty of 0.01 and an intercept, trained on the keyed training side
 (md5 buckets of ``flight_id``, seed 11) of the flown flights.
 """
@@ -32,7 +32,7 @@ def split_examples(flights: DataFrame, keep: tuple[str, ...] = ("flight_id",)) -
 
 
 def fit_ridge_model(flights: DataFrame) -> LinearFit:
-    """The reference ridge model, solved exactly on the keyed training side (one aggregate pass)."""
+    """The standard ridge model, solved exactly on the keyed training side (one aggregate pass)."""
     train = split_examples(flights).where("is_train")
     return linear.fit_exact(train, RIDGE)
 

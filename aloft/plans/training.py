@@ -7,7 +7,7 @@ Two engines are offered:
   folds are solved to optimum and the winner is refitted; one pass over the test
   side gives the metrics. Two passes in all, whatever the grid size.
 - the MLlib path (:mod:`aloft.operators.mllib`): Spark's own estimator and
-  ``CrossValidator`` with the reference's cap of ten iterations, whose models
+  ``CrossValidator`` with the usual cap of ten iterations per fit, whose models
   are saved and reloaded with MLlib's persistence.
 """
 

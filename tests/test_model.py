@@ -203,6 +203,6 @@ def test_changing_a_post_takeoff_column_changes_nothing(spark, sf_small):
     np.testing.assert_array_equal(fit_a.coefficients, fit_b.coefficients)
 
 
-def test_feature_order_is_the_reference_order():
+def test_feature_order_is_fixed():
     assert FEATURE_COLUMNS == ["dep_time", "crs_dep_time", "crs_arr_time", "crs_elapsed_time", "dep_delay",
                                "distance", "taxi_out"]
