@@ -48,17 +48,13 @@ def train_and_evaluate(flights: DataFrame, grid: list[Candidate] = DEFAULT_GRID,
     Examples are the flown flights (cancelled 0 or null) with nulls as 0 and
     clocks in minutes; diverted and repeated rows stay. The keyed split puts a
     row on the training side when its md5 bucket is below 60%, and in fold
-    ``bucket mod folds``. The narrow training projection (features, label,
-    fold) is cached while the candidates are scored, then released.
+    ``bucket mod folds``. Scoring every candidate takes one aggregate pass
+    over the training side, so nothing is cached.
     """
     ex = examples.model_examples(flights, keep=(key,))
     split = examples.keyed_split(ex, key=key, folds=folds, seed=seed)
-    train = (split.where("is_train").select(*FEATURE_COLUMNS, "label", "fold")
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        cv = linear.cross_validate_exact(train, grid)
-    finally:
-        train.unpersist()
+    train = split.where("is_train").select(*FEATURE_COLUMNS, "label", "fold")
+    cv = linear.cross_validate_exact(train, grid)
     test = split.where(~F.col("is_train"))
     metrics = test.select("label", cv.best_fit.prediction().alias("prediction")).agg(
         *M.regression_metric_columns())
