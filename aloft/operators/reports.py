@@ -170,30 +170,58 @@ def aircraft_daily_utilization(flights: DataFrame) -> DataFrame:
         F.countDistinct("origin").alias("origins"))
 
 
-def aircraft_turnaround(flights: DataFrame) -> DataFrame:
-    """Ground time from each leg's arrival to the aircraft's next departure on the same day.
+def consecutive_legs(flights: DataFrame) -> DataFrame:
+    """Each flown leg of a usable tail number with the aircraft's next leg on the same day.
 
     Legs are partitioned by (tail, date) - a handful of rows per aircraft and
-    day - and ordered by scheduled departure, then flight id.
+    day - and ordered by scheduled departure, then flight id. Returns this
+    leg's ``flight_id``, ``arr_min``, ``dest`` and ``arr_delay`` with the next
+    leg's ``next_flight_id``, ``next_dep``, ``next_origin`` and
+    ``next_dep_delay``; the last leg of a day has nulls for the next leg.
     """
     legs = (flights.where(flag_not_one("cancelled") & flag_not_one("diverted")
                           & F.col("dep_time").isNotNull() & F.col("arr_time").isNotNull())
             .select("flight_id", clean_tail("tail_num").alias("tail"), flight_date().alias("d"),
                     "crs_dep_time", hhmm_minutes("dep_time").alias("dep_min"),
                     hhmm_minutes("arr_time").alias("arr_min"),
-                    norm_code("origin").alias("origin"), norm_code("dest").alias("dest"))
+                    norm_code("origin").alias("origin"), norm_code("dest").alias("dest"),
+                    "arr_delay", "dep_delay")
             .where(F.col("tail").isNotNull()))
     w = Window.partitionBy("tail", "d").orderBy("crs_dep_time", "flight_id")
-    nxt = legs.select("flight_id", "arr_min", "dest",
-                      F.lead("flight_id").over(w).alias("next_flight_id"),
-                      F.lead("dep_min").over(w).alias("next_dep"),
-                      F.lead("origin").over(w).alias("next_origin"))
-    return (nxt.where(F.col("next_flight_id").isNotNull())
+    return legs.select("flight_id", "arr_min", "dest", "arr_delay",
+                       F.lead("flight_id").over(w).alias("next_flight_id"),
+                       F.lead("dep_min").over(w).alias("next_dep"),
+                       F.lead("origin").over(w).alias("next_origin"),
+                       F.lead("dep_delay").over(w).alias("next_dep_delay"))
+
+
+def aircraft_turnaround(flights: DataFrame) -> DataFrame:
+    """Ground time from each leg's arrival to the aircraft's next departure on the same day."""
+    return (consecutive_legs(flights).where(F.col("next_flight_id").isNotNull())
             .select("flight_id", "next_flight_id",
                     (F.col("next_dep") - F.col("arr_min")).cast("int").alias("ground_minutes"),
                     (F.col("dest") == F.col("next_origin")).alias("same_airport")))
 
 
+def delay_propagation_by_tail(flights: DataFrame, width: int = 15, late_minutes: int = 15) -> DataFrame:
+    """How an aircraft's late arrival carries into the departure of its next leg that day.
+
+    Pairs of consecutive legs (as in :func:`aircraft_turnaround`) are binned
+    by the arrival delay of the first leg, ``width`` minutes per bin (a null
+    delay forms its own bin). Per bin: the pairs, the mean departure delay of
+    the next leg, the share of next legs leaving ``late_minutes`` or more late
+    (among those with a known departure delay) and the mean ground time.
+    """
+    pairs = consecutive_legs(flights).where(F.col("next_flight_id").isNotNull())
+    late = F.when(F.col("next_dep_delay").isNotNull(),
+                  (F.col("next_dep_delay") >= late_minutes).cast("double"))
+    return (pairs.groupBy((F.floor(F.col("arr_delay") / width) * width).cast("bigint").alias("arr_delay_bin"))
+            .agg(F.count(F.lit(1)).alias("pairs"),
+                 F.avg("next_dep_delay").alias("avg_next_dep_delay"),
+                 F.avg(late).alias("late_next_share"),
+                 F.avg(F.col("next_dep") - F.col("arr_min")).alias("avg_ground_minutes")))
+
+
 def schedule_padding_by_route(flights: DataFrame) -> DataFrame:
     """Mean scheduled-minus-actual block time per route and the share of flights that overrun."""
     used = (flag_not_one("cancelled") & flag_not_one("diverted")

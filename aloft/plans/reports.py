@@ -52,6 +52,11 @@ def aircraft_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.aircraft_turnaround(_flights(spark, data_dir))
 
 
+def delay_propagation_by_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-leg departure delay and ground time per bin of the previous leg's arrival delay."""
+    return reports.delay_propagation_by_tail(_flights(spark, data_dir))
+
+
 def schedule_padding_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.schedule_padding_by_route(_flights(spark, data_dir))
 
