@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aloft.functions import metrics as M
+from aloft.functions.codes import norm_code
 from aloft.operators import cleaning, examples, linear, stats
 from aloft.operators.linear import Candidate, LinearFit
 from aloft.schema import FEATURE_COLUMNS
@@ -181,6 +182,21 @@ def metrics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("label").alias("mean_label"), F.avg("prediction").alias("mean_prediction"))
 
 
+def carrier_delay_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out residuals of the ridge model per carrier and origin airport.
+
+    The model sees neither code. A group whose mean residual (label minus
+    prediction) stays far from zero over many flights is delay the codes would
+    explain, which tells whether encoding them is worth it. Codes are trimmed
+    and upper-cased; every group is kept.
+    """
+    pairs = holdout_pairs(_flights(spark, data_dir), keep=("unique_carrier", "origin"))
+    residual = F.col("label") - F.col("prediction")
+    return (pairs.groupBy(norm_code("unique_carrier").alias("carrier"), norm_code("origin").alias("origin"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(residual).alias("mean_residual"),
+                 M.rmse().alias("rmse"), F.avg("label").alias("mean_label")))
+
+
 def worst_predictions_top_k(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` test flights with the largest absolute error (top-k per task, then one merge)."""
     pairs = holdout_pairs(_flights(spark, data_dir)).withColumn(

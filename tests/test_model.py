@@ -206,3 +206,25 @@ def test_changing_a_post_takeoff_column_changes_nothing(spark, sf_small):
 def test_feature_order_is_fixed():
     assert FEATURE_COLUMNS == ["dep_time", "crs_dep_time", "crs_arr_time", "crs_elapsed_time", "dep_delay",
                                "distance", "taxi_out"]
+
+
+def test_residuals_by_carrier_and_origin_match_a_direct_computation(spark, sf_small):
+    flights = tables.flight_records(spark, sf_small)
+    fit = modeling.fit_ridge_model(flights)
+    test = (modeling.split_examples(flights, keep=("unique_carrier", "origin"))
+            .where(~F.col("is_train")).toPandas())
+    test["residual"] = test["label"] - (test[FEATURE_COLUMNS].to_numpy(dtype=float) @ fit.coefficients
+                                        + fit.intercept)
+    test["carrier"] = test["unique_carrier"].str.strip().str.upper()
+    test["origin"] = test["origin"].str.strip().str.upper()
+    want = test.groupby(["carrier", "origin"]).agg(
+        n=("residual", "size"), mean_residual=("residual", "mean"),
+        rmse=("residual", lambda r: math.sqrt(float(np.mean(np.square(r))))),
+        mean_label=("label", "mean"))
+    got = {(r["carrier"], r["origin"]): r for r in modeling.carrier_delay_model_residuals(spark, sf_small).collect()}
+    assert len(got) == len(want) and sum(r["n"] for r in got.values()) == len(test)
+    for key, row in want.iterrows():
+        g = got[key]
+        assert g["n"] == row["n"]
+        for c in ("mean_residual", "rmse", "mean_label"):
+            assert g[c] == pytest.approx(row[c], rel=1e-9, abs=1e-9), (key, c)
