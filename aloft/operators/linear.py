@@ -268,6 +268,31 @@ class CrossValidation:
     fold_rmse: list[list[float]]
     best_index: int
     best_fit: LinearFit
+    fold_moments: dict = field(default_factory=dict)
+
+    def fold_coefficients_frame(self, spark: SparkSession) -> DataFrame:
+        """The winner's weights when trained without each fold, and on all folds (``fold`` null).
+
+        ``standardized`` is the weight times the feature's standard deviation
+        over the label's, both on the rows the weight was trained on, so
+        weights of features in different units compare directly.
+        """
+        cand = self.grid[self.best_index]
+        folds = sorted(self.fold_moments)
+        fits = [(k, merge_all(self.fold_moments[j] for j in folds if j != k)) for k in folds]
+        fits.append((None, merge_all(self.fold_moments[k] for k in folds)))
+        rows = []
+        for k, m in fits:
+            w, _ = solve_elastic_net(m, cand.reg_param, cand.elastic_net_param, cand.fit_intercept)
+            sd = m.sd
+            p = len(w)
+            for j, name in enumerate(m.names[:p]):
+                z = float(w[j] * sd[j] / sd[p]) if sd[p] > 0 else None
+                rows.append((k, name, float(w[j]), z))
+        schema = T.StructType([
+            T.StructField("fold", T.IntegerType()), T.StructField("feature", T.StringType()),
+            T.StructField("coefficient", T.DoubleType()), T.StructField("standardized", T.DoubleType())])
+        return spark.createDataFrame(rows, schema)
 
     def scores_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(c.reg_param, c.fit_intercept, c.elastic_net_param, float(s), i == self.best_index)
@@ -301,4 +326,5 @@ def cross_validate_exact(train: DataFrame, grid: list[Candidate] = DEFAULT_GRID,
         avg.append(sum(scores) / len(scores))
     best = min(range(len(grid)), key=lambda i: (avg[i], i))
     total = merge_all(per_fold[k] for k in folds)
-    return CrossValidation(list(grid), avg, per, best, fit_from_moments(total, grid[best]))
+    return CrossValidation(list(grid), avg, per, best, fit_from_moments(total, grid[best]),
+                           {k: per_fold[k] for k in folds})

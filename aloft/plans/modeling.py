@@ -158,6 +158,16 @@ def cross_validate_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.cross_validate_exact(train).scores_frame(spark)
 
 
+def feature_importance_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardised weights of the cross-validation winner, trained without each fold in turn.
+
+    Comes from the same per-fold moments as the search (one pass over the
+    training side); the row with a null fold is the winner refitted on all folds.
+    """
+    train = split_examples(_flights(spark, data_dir)).where("is_train")
+    return linear.cross_validate_exact(train).fold_coefficients_frame(spark)
+
+
 # --- hold-out scoring and metrics -------------------------------------------
 
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

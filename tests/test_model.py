@@ -228,3 +228,23 @@ def test_residuals_by_carrier_and_origin_match_a_direct_computation(spark, sf_sm
         assert g["n"] == row["n"]
         for c in ("mean_residual", "rmse", "mean_label"):
             assert g[c] == pytest.approx(row[c], rel=1e-9, abs=1e-9), (key, c)
+
+
+def test_fold_weights_equal_fits_on_the_rows_outside_each_fold(spark, sf_small):
+    train = modeling.split_examples(tables.flight_records(spark, sf_small)).where("is_train")
+    cv = linear.cross_validate_exact(train)
+    best = cv.grid[cv.best_index]
+    got = cv.fold_coefficients_frame(spark).collect()
+    assert len(got) == 4 * len(FEATURE_COLUMNS)
+    rows = train.select(*FEATURE_COLUMNS, "label", "fold").toPandas()
+    for k in (0, 1, 2, None):
+        part = rows if k is None else rows[rows["fold"] != k]
+        fit = linear.fit_exact(train if k is None else train.where(F.col("fold") != k), best)
+        sd_y = part["label"].std(ddof=0)
+        mine = {r["feature"]: r for r in got if r["fold"] == k}
+        for j, name in enumerate(FEATURE_COLUMNS):
+            assert mine[name]["coefficient"] == pytest.approx(fit.coefficients[j], rel=1e-7, abs=1e-9)
+            want = fit.coefficients[j] * part[name].std(ddof=0) / sd_y
+            assert mine[name]["standardized"] == pytest.approx(want, rel=1e-6, abs=1e-9)
+    np.testing.assert_allclose([r["coefficient"] for r in got if r["fold"] is None],
+                               cv.best_fit.coefficients, rtol=1e-9, atol=1e-12)
