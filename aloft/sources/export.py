@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,23 +28,18 @@ def to_ontime_lines(flights: DataFrame, key: str = "flight_id") -> DataFrame:
     return flights.select(key, ontime_line().alias("line"))
 
 
-def _prepend_header(header: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending = True
-        for pdf in batches:
-            if pending and len(pdf):
-                pdf = pd.concat([pd.DataFrame({"value": [header]}), pdf], ignore_index=True)
-                pending = False
-            yield pdf
-    return run
-
-
 def write_ontime_text(lines: DataFrame, path: str, line: str = "line", header: str = HEADER_LINE) -> None:
     """Write ``line`` as text files to a new folder ``path``, each file starting with the header.
 
-    Each task writes one file; the header goes in front of its first batch. The
-    write fails if ``path`` already exists, so an export never overwrites data.
+    This is a one-column CSV write whose column is named after the header
+    line: Spark's CSV writer puts the header at the top of every file it opens
+    (also when a task rolls over to a new file), and with quoting, escaping and
+    whitespace trimming switched off each value is written exactly as it is.
+    The write fails if ``path`` already exists, so an export never overwrites
+    data.
     """
-    (lines.select(F.col(line).alias("value"))
-     .mapInPandas(_prepend_header(header), "value string")
-     .write.mode("errorifexists").text(path))
+    (lines.select(F.col(line).alias(header))
+     .write.mode("errorifexists")
+     .option("header", "true").option("sep", "\t").option("quote", "").option("escape", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
