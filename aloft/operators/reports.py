@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from aloft.functions.clocks import flight_date, hhmm_minutes
 from aloft.functions.codes import clean_tail, flag_is_one, flag_not_one, norm_code
 from aloft.operators.joins import join_reference
+from aloft.operators.ordered import with_successor
 
 
 def _count_if(cond) -> F.Column:
@@ -173,8 +174,10 @@ def aircraft_daily_utilization(flights: DataFrame) -> DataFrame:
 def consecutive_legs(flights: DataFrame) -> DataFrame:
     """Each flown leg of a usable tail number with the aircraft's next leg on the same day.
 
-    Legs are partitioned by (tail, date) - a handful of rows per aircraft and
-    day - and ordered by scheduled departure, then flight id. Returns this
+    Legs of one (tail, date) are ordered by scheduled departure, then flight
+    id. The pairing is range-partitioned on that whole key
+    (:func:`aloft.operators.ordered.with_successor`), so even an aircraft-day
+    holding a large share of all rows is spread over many tasks. Returns this
     leg's ``flight_id``, ``arr_min``, ``dest`` and ``arr_delay`` with the next
     leg's ``next_flight_id``, ``next_dep``, ``next_origin`` and
     ``next_dep_delay``; the last leg of a day has nulls for the next leg.
@@ -187,12 +190,10 @@ def consecutive_legs(flights: DataFrame) -> DataFrame:
                     norm_code("origin").alias("origin"), norm_code("dest").alias("dest"),
                     "arr_delay", "dep_delay")
             .where(F.col("tail").isNotNull()))
-    w = Window.partitionBy("tail", "d").orderBy("crs_dep_time", "flight_id")
-    return legs.select("flight_id", "arr_min", "dest", "arr_delay",
-                       F.lead("flight_id").over(w).alias("next_flight_id"),
-                       F.lead("dep_min").over(w).alias("next_dep"),
-                       F.lead("origin").over(w).alias("next_origin"),
-                       F.lead("dep_delay").over(w).alias("next_dep_delay"))
+    paired = with_successor(legs, ["tail", "d"], ["crs_dep_time", "flight_id"],
+                            ["flight_id", "dep_min", "origin", "dep_delay"])
+    return paired.select("flight_id", "arr_min", "dest", "arr_delay", "next_flight_id",
+                         F.col("next_dep_min").alias("next_dep"), "next_origin", "next_dep_delay")
 
 
 def aircraft_turnaround(flights: DataFrame) -> DataFrame:
