@@ -1,67 +1,99 @@
-"""The next row of each row within ordered groups, for groups of any size.
-
-A window ``lead`` over ``partitionBy(group)`` hands every group to one task, so
-a single hot group (one aircraft-day carrying a third of all rows, say) would
-run on one core however large the cluster. Here the rows are instead
-range-partitioned on the whole order key ``group + order``, which must be
-unique: the range bounds then cut through a hot group as easily as between
-groups, and every task gets a similar share of rows.
-
-Inside each range partition, already sorted, the successor of a row is simply
-the row after it, found by shifting Arrow batches (no per-row Python). Only
-the last row of each partition looks elsewhere: its successor is the first row
-of the next non-empty partition, when that row belongs to the same group. The
-first rows form a table with one row per partition, whose size is bounded by
-the partition count, so it is broadcast to that stitch.
-
-The sorted, range-partitioned rows are checkpointed once to the session's
-checkpoint folder: both passes then see the same partitions, and the lineage
-before the sort is cut, so a lost executor does not repeat the shuffle.
+"""Order-dependent row logic within groups of any size: successors and sessions.
+
+A window over ``partitionBy(group)`` (or a session window keyed by the group)
+hands every group to one task, so a single hot group (one aircraft carrying a
+third of all rows, say) would run on one core however large the cluster. Here
+rows are instead range-partitioned on the whole order key ``group + order``:
+the range bounds cut through a hot group as easily as between groups, and
+every task gets a similar share of rows.
+
+Inside each range partition, already sorted, the order-dependent step runs
+over Arrow batches with vectorised compute (no per-row Python). Only the rows
+at the start or end of a partition need a neighbour from another partition;
+those come from small tables with one row per partition, whose size is bounded
+by the partition count, so they are broadcast to the final stitch.
+
+The result of the in-partition step is checkpointed once to the session's
+checkpoint folder: the edge tables and the stitch then read the same rows,
+and the lineage before the sort is cut, so a lost executor does not repeat
+the shuffle.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from aloft.plans.workspace import checkpoint_root
 
 _PID = "_range_partition"
-_LAST = "_partition_last"
 _IS_FIRST = "_partition_first"
-_FIRST = "_next_partition_first"
+_IS_LAST = "_partition_last"
+_EDGE = "_edge"
+_OPEN = "_open_run"
 
 
-def _same(a: pa.ChunkedArray | pa.Array, b: pa.ChunkedArray | pa.Array) -> pa.Array:
+def _same(a, b):
     """Null-safe equality: two nulls are the same group, as in ``partitionBy``."""
     eq = pc.or_kleene(pc.equal(a, b), pc.and_(pc.is_null(a), pc.is_null(b)))
     return pc.fill_null(eq, False)
 
 
+def _same_group(cur: pa.Table, other: pa.Table, group: list[str]):
+    same = None
+    for g in group:
+        s = _same(cur.column(g), other.column(g))
+        same = s if same is None else pc.and_(same, s)
+    return same
+
+
+def _flags(n: int, first: bool, last: bool) -> dict[str, pa.Array]:
+    is_first = np.zeros(n, dtype=bool)
+    is_last = np.zeros(n, dtype=bool)
+    if n:
+        is_first[0] = first
+        is_last[-1] = last
+    return {_IS_FIRST: pa.array(is_first), _IS_LAST: pa.array(is_last)}
+
+
+def _out_struct(df: DataFrame, extra: list[StructField]) -> StructType:
+    return StructType([*df.schema.fields, StructField(_PID, IntegerType(), False), *extra,
+                       StructField(_IS_FIRST, BooleanType(), False), StructField(_IS_LAST, BooleanType(), False)])
+
+
+def _in_ranges(df: DataFrame, keys: list[str], partitions: int | None, fn, out_struct: StructType) -> DataFrame:
+    """Range-partition and sort ``df`` on ``keys``, run ``fn`` over each partition's Arrow batches, checkpoint."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+            .withColumn(_PID, F.spark_partition_id())
+            .mapInArrow(fn, out_struct)
+            .checkpoint(eager=True))
+
+
+# --- successor ------------------------------------------------------------------
+
 def _shift_partition(group: list[str], carry: list[str], prefix: str):
-    """Arrow function for ``mapInArrow``: each row with its successor inside one sorted partition."""
+    """Arrow function: each row with its successor inside one sorted partition."""
 
-    def emit(cur: pa.Table, nxt: pa.Table | None, last: bool) -> pa.Table:
+    def emit(cur: pa.Table, nxt: pa.Table | None, first: bool, last: bool) -> pa.Table:
         n = cur.num_rows
         cols = {name: cur.column(name) for name in cur.column_names}
-        if nxt is None:
-            for c in carry:
-                cols[prefix + c] = pa.nulls(n, cur.schema.field(c).type)
-        else:
-            same = None
-            for g in group:
-                s = _same(cur.column(g), nxt.column(g))
-                same = s if same is None else pc.and_(same, s)
-            for c in carry:
-                cols[prefix + c] = pc.if_else(same, nxt.column(c), pa.nulls(n, cur.schema.field(c).type))
-        cols[_LAST] = pa.array([last] * n, pa.bool_())
+        same = None if nxt is None else _same_group(cur, nxt, group)
+        for c in carry:
+            nulls = pa.nulls(n, cur.schema.field(c).type)
+            cols[prefix + c] = nulls if nxt is None else pc.if_else(same, nxt.column(c), nulls)
+        cols.update(_flags(n, first, last))
         return pa.table(cols)
 
     def run(batches):
         held = None
+        first = True
         for batch in batches:
             table = pa.Table.from_batches([batch])
             if held is not None:
@@ -71,9 +103,10 @@ def _shift_partition(group: list[str], carry: list[str], prefix: str):
             k = table.num_rows - 1
             held = table.slice(k)
             if k:
-                yield from emit(table.slice(0, k), table.slice(1), False).to_batches()
+                yield from emit(table.slice(0, k), table.slice(1), first, False).to_batches()
+                first = False
         if held is not None:
-            yield from emit(held, None, True).to_batches()
+            yield from emit(held, None, first, True).to_batches()
 
     return run
 
@@ -87,34 +120,119 @@ def with_successor(df: DataFrame, group: list[str], order: list[str], carry: lis
     same result as ``F.lead(c).over(Window.partitionBy(*group).orderBy(*order))``,
     without sending a group to a single task.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
     keys = [*group, *order]
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Row index inside a partition: the low 33 bits of monotonically_increasing_id,
-    # taken right after the sort, so index 0 is the partition's first row.
-    index_in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .select("*", F.spark_partition_id().alias(_PID), (index_in_partition == 0).alias(_IS_FIRST))
-              .checkpoint(eager=True))
-
-    # The first row of every non-empty partition, keyed by the partition before it.
+    types = {f.name: f.dataType for f in df.schema.fields}
+    out_struct = _out_struct(df, [StructField(prefix + c, types[c], True) for c in carry])
+    ranged = _in_ranges(df, keys, partitions, _shift_partition(group, carry, prefix), out_struct)
+
+    # The first row of every non-empty partition (one row per partition), keyed by the partition before it.
     edge_cols = [*keys, *[c for c in carry if c not in keys]]
     firsts = (ranged.where(F.col(_IS_FIRST))
-              .select(F.lag(_PID).over(Window.orderBy(_PID)).alias(_PID), F.struct(*edge_cols).alias(_FIRST))
+              .select(F.lag(_PID).over(Window.orderBy(_PID)).alias(_PID), F.struct(*edge_cols).alias(_EDGE))
               .where(F.col(_PID).isNotNull()))
 
-    ranged = ranged.drop(_IS_FIRST)
-    fields = list(ranged.schema.fields)
-    by_name = {f.name: f for f in fields}
-    out_struct = StructType([*fields, *[StructField(prefix + c, by_name[c].dataType, True) for c in carry],
-                             StructField(_LAST, BooleanType(), False)])
-    shifted = ranged.mapInArrow(_shift_partition(group, carry, prefix), out_struct)
+    stitched = ranged.join(F.broadcast(firsts), _PID, "left")
+    same = F.lit(True)
+    for g in group:
+        same = same & F.col(_EDGE)[g].eqNullSafe(F.col(g))
+    at_edge = F.col(_IS_LAST) & F.col(_EDGE).isNotNull() & same
+    nexts = [F.when(at_edge, F.col(_EDGE)[c]).otherwise(F.col(prefix + c)).alias(prefix + c) for c in carry]
+    return stitched.select(*df.columns, *nexts)
+
+
+# --- sessions -------------------------------------------------------------------
 
-    stitched = shifted.join(F.broadcast(firsts), _PID, "left")
+def _session_partition(group: list[str], time: str, gap_us: int, out_name: str):
+    """Arrow function: the session start of each row inside one sorted partition.
+
+    A row starts a session when its group differs from the previous row's or
+    it comes more than ``gap_us`` microseconds after it. The partition's first
+    row starts a session only provisionally: it and the rows after it up to
+    the next real start (flagged ``_open_run``) may continue a session of the
+    previous partition, which the stitch settles.
+    """
+
+    def micros(col) -> np.ndarray:
+        return pc.cast(col, pa.int64()).to_numpy(zero_copy_only=False)
+
+    def run(batches):
+        prev = None        # the last row seen in this partition, as a one-row table
+        start = 0          # session start (micros) in effect after the last row seen
+        open_run = True    # still inside the partition's first, provisional run
+        pending = None     # the last emitted table is held back to flag the partition's last row
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            n = table.num_rows
+            if n == 0:
+                continue
+            t = micros(table.column(time))
+            if prev is None:
+                same = np.zeros(n, dtype=bool)
+                if n > 1:
+                    same[1:] = np.asarray(_same_group(table.slice(1), table.slice(0, n - 1), group))
+                prev_t = np.concatenate([t[:1], t[:-1]])
+                start = int(t[0])
+            else:
+                same = np.asarray(_same_group(table, pa.concat_tables([prev, table.slice(0, n - 1)]), group))
+                prev_t = np.concatenate([micros(prev.column(time)), t[:-1]])
+            is_start = ~(same & (t - prev_t <= gap_us))
+            if prev is None:
+                is_start[0] = False
+            idx = np.maximum.accumulate(np.where(is_start, np.arange(n), -1))
+            starts = np.where(idx >= 0, t[np.maximum(idx, 0)], start)
+            opened = (idx < 0) & open_run
+            first = prev is None
+            open_run = bool(opened[-1])
+            start = int(starts[-1])
+            prev = table.slice(n - 1)
+            cols = {name: table.column(name) for name in table.column_names}
+            cols[out_name] = pa.array(starts, pa.int64()).cast(table.schema.field(time).type)
+            cols[_OPEN] = pa.array(opened)
+            cols.update(_flags(n, first, False))
+            if pending is not None:
+                yield from pending.to_batches()
+            pending = pa.table(cols)
+        if pending is not None:
+            last = np.zeros(pending.num_rows, dtype=bool)
+            last[-1] = True
+            i = pending.schema.get_field_index(_IS_LAST)
+            yield from pending.set_column(i, _IS_LAST, pa.array(last)).to_batches()
+
+    return run
+
+
+def with_session_start(df: DataFrame, group: list[str], time: str, gap_seconds: int,
+                       out_name: str = "session_start", partitions: int | None = None) -> DataFrame:
+    """``df`` with ``out_name``: the start of the session each row belongs to.
+
+    Rows of a group are taken in ``time`` order (a non-null timestamp); a row
+    more than ``gap_seconds`` after the previous row of its group starts a new
+    session, whose start is that row's time. These are the sessions of Spark's
+    ``session_window`` with a gap one microsecond longer, found without sending
+    a group to a single task, so the caller can aggregate per
+    ``(group, session_start)`` with map-side partial aggregation.
+    """
+    keys = [*group, time]
+    out_struct = _out_struct(df, [StructField(out_name, df.schema[time].dataType, False),
+                                  StructField(_OPEN, BooleanType(), False)])
+    fn = _session_partition(group, time, gap_seconds * 1_000_000, out_name)
+    ranged = _in_ranges(df, keys, partitions, fn, out_struct)
+
+    # One row per non-empty partition: does its first row continue the previous partition's
+    # last session, and which session start is in effect at its end if it settles that itself.
+    firsts = ranged.where(F.col(_IS_FIRST)).select(_PID, F.struct(*group, time).alias("f"))
+    lasts = ranged.where(F.col(_IS_LAST)).select(_PID, F.struct(*group, time).alias("l"),
+                                                 F.col(_OPEN).alias("l_open"), F.col(out_name).alias("l_start"))
+    w = Window.orderBy(_PID)
     same = F.lit(True)
     for g in group:
-        same = same & F.col(_FIRST)[g].eqNullSafe(F.col(g))
-    at_edge = F.col(_LAST) & F.col(_FIRST).isNotNull() & same
-    nexts = [F.when(at_edge, F.col(_FIRST)[c]).otherwise(F.col(prefix + c)).alias(prefix + c) for c in carry]
-    return stitched.select(*[f.name for f in df.schema.fields], *nexts)
+        same = same & F.col("f")[g].eqNullSafe(F.lag(F.col("l")[g]).over(w))
+    close = F.unix_micros(F.col("f")[time]) - F.lag(F.unix_micros(F.col("l")[time])).over(w) <= gap_seconds * 1_000_000
+    edges = firsts.join(lasts, _PID).withColumn("cont", F.coalesce(same & close, F.lit(False)))
+    settled = F.when(~F.col("l_open") | ~F.col("cont"), F.col("l_start"))
+    carried = F.last(settled, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    edges = edges.select(_PID, F.when(F.col("cont"), carried).alias("_carried"))
+
+    stitched = ranged.join(F.broadcast(edges), _PID, "left")
+    start = F.when(F.col(_OPEN) & F.col("_carried").isNotNull(), F.col("_carried")).otherwise(F.col(out_name))
+    return stitched.select(*df.columns, start.alias(out_name))

@@ -1,12 +1,15 @@
-"""The range-partitioned successor agrees with a brute-force successor on small built rows."""
+"""Range-partitioned successors and sessions agree with brute force on small built rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
 
-from aloft.operators.ordered import with_successor
+from aloft.operators.ordered import with_session_start, with_successor
+from aloft.sources import tables
+from aloft.streaming import departures as D
 
 
 def brute_successor(rows, group_idx, order_idx, carry_idx):
@@ -60,3 +63,54 @@ def test_successor_of_single_row_and_empty_input(spark):
     assert [(r["id"], r["next_id"]) for r in got] == [(5, None)]
     empty = spark.createDataFrame([], "g string, t int, id bigint")
     assert with_successor(empty, ["g"], ["t"], ["id"], partitions=4).count() == 0
+
+
+def brute_sessions(rows, gap_us):
+    """Session start per row id: walk each group's rows in time order, cutting at gaps over ``gap_us``."""
+    out = {}
+    by_group = {}
+    for g, t, rid in rows:
+        by_group.setdefault(g, []).append((t, rid))
+    for items in by_group.values():
+        items.sort()
+        start = prev = None
+        for t, rid in items:
+            if prev is None or t - prev > gap_us:
+                start = t
+            out[rid] = start
+            prev = t
+    return out
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 8, 300])
+def test_session_start_matches_brute_force(spark, partitions):
+    rnd = random.Random(11)
+    gap = 90 * 60
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    t = {}
+    for i in range(500):
+        # one hot aircraft holds most rows; a few gaps land exactly on the limit
+        g = "N1HOT" if rnd.random() < 0.6 else rnd.choice(["N2A", "N33", None])
+        step = rnd.choice([0, 60, 600, gap, gap + 1, 3 * gap, gap - 1])
+        t[g] = t.get(g, 0) + step * 1_000_000 + rnd.choice([0, 0, 1])
+        rows.append((g, t[g], i))
+    df = spark.createDataFrame(
+        [(g, base + dt.timedelta(microseconds=us), rid) for g, us, rid in rows],
+        "tail string, at timestamp, id bigint")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+    try:
+        got = with_session_start(df, ["tail"], "at", gap, partitions=partitions).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = brute_sessions(rows, gap * 1_000_000)
+    assert len(got) == len(rows)
+    assert {r["id"]: r["session_start"] for r in got} == {
+        rid: base + dt.timedelta(microseconds=us) for rid, us in want.items()}
+
+
+def test_session_report_agrees_with_session_window(spark, sf_mid):
+    requests = tables.departures(spark, sf_mid)
+    a = sorted(tuple(r) for r in D.aircraft_sessions_batch(requests).collect())
+    b = sorted(tuple(r) for r in D.aircraft_sessions(requests).collect())
+    assert a == b and len(a) > 0
