@@ -50,16 +50,19 @@ def grid_search(train: DataFrame, max_iter: int = DEFAULT_MAX_ITER, grid: list |
 
 
 def cross_validate(train: DataFrame, folds: int = 3, seed: int = DEFAULT_SEED, fold_col: str | None = None,
-                   max_iter: int = DEFAULT_MAX_ITER, parallelism: int = 4,
+                   max_iter: int = DEFAULT_MAX_ITER, parallelism: int | None = None,
                    reg_params=(0.1, 0.01), intercepts=(True, False), l1_shares=(0.0, 0.5, 1.0)) -> CrossValidatorModel:
     """Score each candidate by mean validation RMSE over ``folds`` folds and refit the best.
 
     Pass ``fold_col`` (an int column in ``0..folds-1``) for folds that do not
     depend on partitioning; otherwise MLlib draws folds with ``seed``.
-    ``parallelism`` fits candidates concurrently; each fit is a distributed job.
+    ``parallelism`` fits candidates concurrently (by default all candidates of
+    a fold at once); each fit is a distributed job, so concurrent fits keep the
+    cluster busy between the short aggregation jobs of the iterative solver.
     """
     lr = linear_regression(max_iter=max_iter)
     grid = default_param_grid(lr, reg_params, intercepts, l1_shares)
+    parallelism = parallelism or len(grid)
     cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=RegressionEvaluator(metricName="rmse"),
                         numFolds=folds, seed=seed, parallelism=parallelism)
     if fold_col is not None:
