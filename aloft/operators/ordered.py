@@ -140,24 +140,22 @@ def with_successor(df: DataFrame, group: list[str], order: list[str], carry: lis
     return stitched.select(*df.columns, *nexts)
 
 
-# --- sessions -------------------------------------------------------------------
+# --- segments and sessions ------------------------------------------------------
 
-def _session_partition(group: list[str], time: str, gap_us: int, out_name: str):
-    """Arrow function: the session start of each row inside one sorted partition.
+def _segment_partition(group: list[str], label: str, breaks, out_name: str):
+    """Arrow function: the label of the first row of each row's segment inside one sorted partition.
 
-    A row starts a session when its group differs from the previous row's or
-    it comes more than ``gap_us`` microseconds after it. The partition's first
-    row starts a session only provisionally: it and the rows after it up to
-    the next real start (flagged ``_open_run``) may continue a session of the
-    previous partition, which the stitch settles.
+    A row starts a segment when its group differs from the previous row's or
+    ``breaks(cur, prev)`` (two aligned Arrow tables, each row with the row
+    before it) is true. The partition's first row starts a segment only
+    provisionally: it and the rows after it up to the next real start
+    (flagged ``_open_run``) may continue a segment of the previous partition,
+    which the stitch settles.
     """
 
-    def micros(col) -> np.ndarray:
-        return pc.cast(col, pa.int64()).to_numpy(zero_copy_only=False)
-
     def run(batches):
         prev = None        # the last row seen in this partition, as a one-row table
-        start = 0          # session start (micros) in effect after the last row seen
+        start = None       # label of the segment in effect after the last row seen
         open_run = True    # still inside the partition's first, provisional run
         pending = None     # the last emitted table is held back to flag the partition's last row
         for batch in batches:
@@ -165,28 +163,24 @@ def _session_partition(group: list[str], time: str, gap_us: int, out_name: str):
             n = table.num_rows
             if n == 0:
                 continue
-            t = micros(table.column(time))
-            if prev is None:
-                same = np.zeros(n, dtype=bool)
-                if n > 1:
-                    same[1:] = np.asarray(_same_group(table.slice(1), table.slice(0, n - 1), group))
-                prev_t = np.concatenate([t[:1], t[:-1]])
-                start = int(t[0])
-            else:
-                same = np.asarray(_same_group(table, pa.concat_tables([prev, table.slice(0, n - 1)]), group))
-                prev_t = np.concatenate([micros(prev.column(time)), t[:-1]])
-            is_start = ~(same & (t - prev_t <= gap_us))
-            if prev is None:
+            first = prev is None
+            shifted = table.slice(0, 1) if first else prev
+            if n > 1:
+                shifted = pa.concat_tables([shifted, table.slice(0, n - 1)])
+            same = np.asarray(_same_group(table, shifted, group))
+            is_start = ~same | np.asarray(pc.fill_null(breaks(table, shifted), False))
+            if first:
                 is_start[0] = False
+                start = table.column(label)[0]
             idx = np.maximum.accumulate(np.where(is_start, np.arange(n), -1))
-            starts = np.where(idx >= 0, t[np.maximum(idx, 0)], start)
+            labels = table.column(label).take(pa.array(np.maximum(idx, 0)))
+            labels = pc.if_else(pa.array(idx >= 0), labels, pa.repeat(start, n) if n else labels)
             opened = (idx < 0) & open_run
-            first = prev is None
             open_run = bool(opened[-1])
-            start = int(starts[-1])
+            start = labels[n - 1]
             prev = table.slice(n - 1)
             cols = {name: table.column(name) for name in table.column_names}
-            cols[out_name] = pa.array(starts, pa.int64()).cast(table.schema.field(time).type)
+            cols[out_name] = labels
             cols[_OPEN] = pa.array(opened)
             cols.update(_flags(n, first, False))
             if pending is not None:
@@ -201,6 +195,53 @@ def _session_partition(group: list[str], time: str, gap_us: int, out_name: str):
     return run
 
 
+def _with_segment_start(df: DataFrame, group: list[str], order: list[str], label: str, breaks,
+                        breaks_at_edge, needs: list[str], out_name: str, partitions: int | None) -> DataFrame:
+    keys = [*group, *order]
+    out_struct = _out_struct(df, [StructField(out_name, df.schema[label].dataType, True),
+                                  StructField(_OPEN, BooleanType(), False)])
+    ranged = _in_ranges(df, keys, partitions, _segment_partition(group, label, breaks, out_name), out_struct)
+
+    # One row per non-empty partition: does its first row continue the previous partition's
+    # last segment, and which segment is in effect at its end if the partition settles that itself.
+    fields = list(dict.fromkeys([*group, *needs]))
+    firsts = ranged.where(F.col(_IS_FIRST)).select(_PID, F.struct(*fields).alias("f"))
+    lasts = ranged.where(F.col(_IS_LAST)).select(_PID, F.struct(*fields).alias("l"),
+                                                 F.col(_OPEN).alias("l_open"), F.col(out_name).alias("l_start"))
+    w = Window.orderBy(_PID)
+    prev_last = F.lag("l").over(w)
+    same = F.lit(True)
+    for g in group:
+        same = same & F.col("f")[g].eqNullSafe(prev_last[g])
+    cont = F.coalesce(same & ~F.coalesce(breaks_at_edge(F.col("f"), prev_last), F.lit(False)), F.lit(False))
+    edges = firsts.join(lasts, _PID).withColumn("cont", cont)
+    settled = F.when(~F.col("l_open") | ~F.col("cont"), F.struct(F.col("l_start").alias("v")))
+    carried = F.last(settled, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    edges = edges.select(_PID, F.when(F.col("cont"), carried).alias("_carried"))
+
+    stitched = ranged.join(F.broadcast(edges), _PID, "left")
+    start = F.when(F.col(_OPEN) & F.col("_carried").isNotNull(), F.col("_carried.v")).otherwise(F.col(out_name))
+    return stitched.select(*df.columns, start.alias(out_name))
+
+
+def with_segment_start(df: DataFrame, group: list[str], order: list[str], starts: str, label: str,
+                       out_name: str = "segment", partitions: int | None = None) -> DataFrame:
+    """``df`` with ``out_name``: the ``label`` of the first row of the segment each row belongs to.
+
+    Rows of a group are taken in ``order`` (ascending, nulls first; ``group +
+    order`` must identify a row). A row begins a new segment when it is the
+    first of its group or its boolean column ``starts`` is true. With a unique
+    ``label`` (the row id), ``(group, out_name)`` identifies a segment, the
+    same as a running count of ``starts`` over the group, computed without
+    sending a group to a single task.
+    """
+    return _with_segment_start(
+        df, group, order, label,
+        breaks=lambda cur, prev: cur.column(starts),
+        breaks_at_edge=lambda first, last: first[starts],
+        needs=[starts], out_name=out_name, partitions=partitions)
+
+
 def with_session_start(df: DataFrame, group: list[str], time: str, gap_seconds: int,
                        out_name: str = "session_start", partitions: int | None = None) -> DataFrame:
     """``df`` with ``out_name``: the start of the session each row belongs to.
@@ -212,27 +253,14 @@ def with_session_start(df: DataFrame, group: list[str], time: str, gap_seconds:
     a group to a single task, so the caller can aggregate per
     ``(group, session_start)`` with map-side partial aggregation.
     """
-    keys = [*group, time]
-    out_struct = _out_struct(df, [StructField(out_name, df.schema[time].dataType, False),
-                                  StructField(_OPEN, BooleanType(), False)])
-    fn = _session_partition(group, time, gap_seconds * 1_000_000, out_name)
-    ranged = _in_ranges(df, keys, partitions, fn, out_struct)
+    gap_us = gap_seconds * 1_000_000
 
-    # One row per non-empty partition: does its first row continue the previous partition's
-    # last session, and which session start is in effect at its end if it settles that itself.
-    firsts = ranged.where(F.col(_IS_FIRST)).select(_PID, F.struct(*group, time).alias("f"))
-    lasts = ranged.where(F.col(_IS_LAST)).select(_PID, F.struct(*group, time).alias("l"),
-                                                 F.col(_OPEN).alias("l_open"), F.col(out_name).alias("l_start"))
-    w = Window.orderBy(_PID)
-    same = F.lit(True)
-    for g in group:
-        same = same & F.col("f")[g].eqNullSafe(F.lag(F.col("l")[g]).over(w))
-    close = F.unix_micros(F.col("f")[time]) - F.lag(F.unix_micros(F.col("l")[time])).over(w) <= gap_seconds * 1_000_000
-    edges = firsts.join(lasts, _PID).withColumn("cont", F.coalesce(same & close, F.lit(False)))
-    settled = F.when(~F.col("l_open") | ~F.col("cont"), F.col("l_start"))
-    carried = F.last(settled, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    edges = edges.select(_PID, F.when(F.col("cont"), carried).alias("_carried"))
+    def breaks(cur: pa.Table, prev: pa.Table):
+        t = pc.cast(cur.column(time), pa.int64())
+        p = pc.cast(prev.column(time), pa.int64())
+        return pc.greater(pc.subtract(t, p), gap_us)
 
-    stitched = ranged.join(F.broadcast(edges), _PID, "left")
-    start = F.when(F.col(_OPEN) & F.col("_carried").isNotNull(), F.col("_carried")).otherwise(F.col(out_name))
-    return stitched.select(*df.columns, start.alias(out_name))
+    return _with_segment_start(
+        df, group, [time], time, breaks,
+        breaks_at_edge=lambda first, last: F.unix_micros(first[time]) - F.unix_micros(last[time]) > gap_us,
+        needs=[time], out_name=out_name, partitions=partitions)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aloft.functions.clocks import flight_date, hhmm_minutes
 from aloft.functions.codes import clean_tail, flag_is_one, flag_not_one, norm_code
 from aloft.operators.joins import join_reference
-from aloft.operators.ordered import with_successor
+from aloft.operators.ordered import with_segment_start, with_successor
 
 
 def _count_if(cond) -> F.Column:
@@ -223,6 +223,32 @@ def delay_propagation_by_tail(flights: DataFrame, width: int = 15, late_minutes:
                  F.avg(F.col("next_dep") - F.col("arr_min")).alias("avg_ground_minutes")))
 
 
+def delay_cascade_length(flights: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """Per aircraft and day, the longest run of consecutive legs that each leave ``late_minutes`` or more late.
+
+    The legs of a usable tail number that were not cancelled, in order of
+    scheduled departure, then flight id; a leg with an unknown departure delay
+    counts as not late and ends a run. Every leg that is not late opens a new
+    segment (:func:`aloft.operators.ordered.with_segment_start`, split across
+    tasks for a hot aircraft-day), so the late legs of a segment are one run.
+    Returns ``tail``, ``flight_date``, ``legs``, ``late_legs`` and
+    ``longest_late_run`` (0 when no leg left late).
+    """
+    legs = (flights.where(flag_not_one("cancelled"))
+            .select("flight_id", clean_tail("tail_num").alias("tail"), flight_date().alias("flight_date"),
+                    "crs_dep_time",
+                    F.coalesce(F.col("dep_delay") >= late_minutes, F.lit(False)).alias("late"))
+            .where(F.col("tail").isNotNull())
+            .withColumn("on_time", ~F.col("late")))
+    segments = with_segment_start(legs, ["tail", "flight_date"], ["crs_dep_time", "flight_id"],
+                                  starts="on_time", label="flight_id", out_name="segment")
+    runs = (segments.groupBy("tail", "flight_date", "segment")
+            .agg(F.count(F.lit(1)).alias("legs"), F.count(F.when(F.col("late"), 1)).alias("late_legs")))
+    return runs.groupBy("tail", "flight_date").agg(
+        F.sum("legs").alias("legs"), F.sum("late_legs").alias("late_legs"),
+        F.max("late_legs").alias("longest_late_run"))
+
+
 def schedule_padding_by_route(flights: DataFrame) -> DataFrame:
     """Mean scheduled-minus-actual block time per route and the share of flights that overrun."""
     used = (flag_not_one("cancelled") & flag_not_one("diverted")

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from aloft.operators.ordered import with_session_start, with_successor
+from aloft.operators.ordered import with_segment_start, with_session_start, with_successor
 from aloft.sources import tables
 from aloft.streaming import departures as D
 
@@ -114,3 +114,27 @@ def test_session_report_agrees_with_session_window(spark, sf_mid):
     a = sorted(tuple(r) for r in D.aircraft_sessions_batch(requests).collect())
     b = sorted(tuple(r) for r in D.aircraft_sessions(requests).collect())
     assert a == b and len(a) > 0
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 8, 250])
+def test_segment_start_matches_running_count(spark, partitions):
+    rnd = random.Random(5)
+    rows = []
+    for i in range(400):
+        # a hot group with long runs of rows that do not start a segment, and null keys
+        g = "HOT" if rnd.random() < 0.7 else rnd.choice(["A", None])
+        rows.append((g, rnd.randint(0, 50), i, rnd.random() < (0.05 if g == "HOT" else 0.5)))
+    df = spark.createDataFrame(rows, "g string, t int, id bigint, starts boolean")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+    try:
+        got = with_segment_start(df, ["g"], ["t", "id"], "starts", "id", partitions=partitions).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = {}
+    for g in {r[0] for r in rows}:
+        label = None
+        for r in sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2])):
+            if label is None or r[3]:
+                label = r[2]
+            want[r[2]] = label
+    assert {r["id"]: r["segment"] for r in got} == want
