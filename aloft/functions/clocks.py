@@ -45,3 +45,9 @@ def flight_date(year: str | Column = "year", month: str | Column = "month",
 def utc_time_on_date(date: Column, minutes: Column) -> Column:
     """A UTC timestamp: ``date`` at 00:00 UTC plus ``minutes``, with no roll-over check."""
     return F.timestamp_seconds(F.unix_date(date).cast("bigint") * 86400 + minutes.cast("bigint") * 60)
+
+
+def scheduled_hour(c: str | Column = "crs_dep_time") -> Column:
+    """Scheduled hour of an ``hhmm`` clock, ``t div 100``, with 24 read as 0."""
+    h = F.floor(_col(c) / 100).cast("int")
+    return F.when(h == 24, F.lit(0)).otherwise(h)

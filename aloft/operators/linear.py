@@ -94,6 +94,12 @@ class Moments:
         raw = (self.n * self.raw + other.n * other.raw) / n
         return Moments(self.names, n, mean, cov, raw)
 
+    def subset(self, names: list[str]) -> "Moments":
+        """The moments of some of the variables, in the order given."""
+        idx = [self.names.index(n) for n in names]
+        sub = np.ix_(idx, idx)
+        return Moments(list(names), self.n, self.mean[idx], self.cov[sub], self.raw[sub])
+
     @property
     def sd(self) -> np.ndarray:
         return np.sqrt(np.clip(np.diag(self.cov), 0.0, None))

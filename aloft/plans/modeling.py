@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aloft.functions import metrics as M
+from aloft.functions.clocks import flight_date, scheduled_hour
 from aloft.functions.codes import norm_code
 from aloft.operators import cleaning, examples, linear, stats
+from aloft.operators.joins import join_reference
 from aloft.operators.linear import Candidate, LinearFit
 from aloft.schema import FEATURE_COLUMNS
 from aloft.sources import tables
@@ -226,3 +228,65 @@ def diverted_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.groupBy("subset").agg(
         F.count(F.lit(1)).alias("n"), M.mse().alias("mse"), M.rmse().alias("rmse"), M.r2().alias("r2"),
         M.mae().alias("mae"), M.explained_variance().alias("explained_variance"))
+
+
+LOAD_FEATURE = "origin_hour_load"
+
+
+def origin_hour_load(flights: DataFrame) -> DataFrame:
+    """Flights scheduled out of each origin per date and scheduled hour, cancelled ones included.
+
+    A plain grouped count, pre-aggregated inside every task, so the hub's
+    busy hours cost one partial row per task.
+    """
+    return (flights.groupBy(norm_code("origin").alias("_origin"), flight_date().alias("_date"),
+                            scheduled_hour().alias("_hour"))
+            .agg(F.count(F.lit(1)).cast("double").alias(LOAD_FEATURE)))
+
+
+def with_origin_hour_load(flights: DataFrame) -> DataFrame:
+    """Flight records with ``origin_hour_load``: the congestion of their origin in their scheduled hour.
+
+    The load table has one row per (airport, date, hour), so it grows with the
+    data: it is broadcast only behind a row-count check, and above the limit
+    the join is shuffled, where adaptive execution splits the partitions of
+    a hot airport-hour.
+    """
+    keyed = flights.withColumns({"_origin": norm_code("origin"), "_date": flight_date(),
+                                 "_hour": scheduled_hour()})
+    joined = join_reference(keyed, origin_hour_load(flights), on=["_origin", "_date", "_hour"], how="left")
+    return joined.drop("_origin", "_date", "_hour")
+
+
+def origin_hourly_load_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out error of the ridge model with and without origin congestion as an eighth feature.
+
+    Both models are the standard ridge candidate on the keyed split; one
+    aggregate pass gives the training moments of all eight features, from
+    which both fits are solved exactly, and one pass over the test side scores
+    both. Returns one row per model: ``model``, ``features``, ``holdout_rows``,
+    ``train_rmse``, ``rmse``, ``mae``, ``r2`` and the load coefficient
+    (minutes of arrival delay per scheduled departure in the hour).
+    """
+    features = FEATURE_COLUMNS + [LOAD_FEATURE]
+    flights = with_origin_hour_load(_flights(spark, data_dir))
+    split = examples.keyed_split(examples.model_examples(flights, features=features))
+    m8 = linear.collect_moments(split.where("is_train"), features + ["label"])
+    fits = {"seven_features": linear.fit_from_moments(m8.subset(FEATURE_COLUMNS + ["label"]), RIDGE),
+            "with_origin_hour_load": linear.fit_from_moments(m8, RIDGE)}
+    test = split.where(~F.col("is_train")).select(
+        "label", *[fit.prediction().alias(name) for name, fit in fits.items()])
+    aggs = [F.count(F.lit(1)).alias("holdout_rows")]
+    for name in fits:
+        aggs += [M.rmse("label", name).alias(f"{name}_rmse"), M.mae("label", name).alias(f"{name}_mae"),
+                 M.r2("label", name).alias(f"{name}_r2")]
+    row = test.agg(*aggs)
+    models = []
+    for name, fit in fits.items():
+        coef = dict(fit.terms()).get(LOAD_FEATURE)
+        models.append(F.struct(F.lit(name).alias("model"), F.lit(len(fit.features)).alias("features"),
+                               F.col("holdout_rows"), F.lit(fit.extra["train_rmse"]).alias("train_rmse"),
+                               F.col(f"{name}_rmse").alias("rmse"), F.col(f"{name}_mae").alias("mae"),
+                               F.col(f"{name}_r2").alias("r2"),
+                               F.lit(coef).cast("double").alias("load_coefficient")))
+    return row.select(F.inline(F.array(*models)))

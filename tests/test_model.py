@@ -248,3 +248,48 @@ def test_fold_weights_equal_fits_on_the_rows_outside_each_fold(spark, sf_small):
             assert mine[name]["standardized"] == pytest.approx(want, rel=1e-6, abs=1e-9)
     np.testing.assert_allclose([r["coefficient"] for r in got if r["fold"] is None],
                                cv.best_fit.coefficients, rtol=1e-9, atol=1e-12)
+
+
+def test_origin_hourly_load_effect_matches_numpy(spark, sf_mid):
+    """Both ridge fits and their hold-out errors, recomputed with pandas and numpy from the raw table."""
+    import numpy as np
+    import pandas as pd
+
+    from aloft.plans import modeling
+
+    got = {r["model"]: r for r in modeling.origin_hourly_load_effect(spark, sf_mid).collect()}
+    assert set(got) == {"seven_features", "with_origin_hour_load"}
+
+    pdf = pd.read_parquet(f"{sf_mid}/flight_records.parquet")
+    hour = (pdf["crs_dep_time"] // 100).replace(24, 0)
+    pdf["origin_hour_load"] = pdf.groupby(
+        [pdf["origin"].str.strip().str.upper(), pdf["year"], pdf["month"], pdf["day_of_month"], hour]
+    )["flight_id"].transform("size").astype(float)
+    split = {r["flight_id"]: r["is_train"] for r in modeling.split_examples(
+        spark.read.parquet(f"{sf_mid}/flight_records.parquet")).select("flight_id", "is_train").collect()}
+    flown = pdf[pdf["cancelled"].fillna(0) != 1].copy()
+    feats = ["dep_time", "crs_dep_time", "crs_arr_time", "crs_elapsed_time", "dep_delay", "distance", "taxi_out"]
+    for c in feats[:3]:
+        t = flown[c].fillna(0)
+        flown[c] = np.where(t > 99, (t // 100) * 60 + t % 100, t)
+    x_all = flown[feats + ["origin_hour_load"]].fillna(0).astype(float).to_numpy()
+    y_all = flown["arr_delay"].fillna(0).astype(float).to_numpy()
+    is_train = flown["flight_id"].map(split).to_numpy().astype(bool)
+
+    for name, k in [("seven_features", 7), ("with_origin_hour_load", 8)]:
+        x, y = x_all[is_train, :k], y_all[is_train]
+        sd_x, sd_y = x.std(axis=0), y.std()
+        cov = np.cov(np.column_stack([x, y]), rowvar=False, bias=True)
+        w = np.linalg.solve(cov[:k, :k] + np.diag(sd_x ** 2) * (0.01 / sd_y), cov[:k, k])
+        b = y.mean() - w @ x.mean(axis=0)
+        xt, yt = x_all[~is_train, :k], y_all[~is_train]
+        err = yt - (xt @ w + b)
+        row = got[name]
+        assert row["features"] == k and row["holdout_rows"] == len(yt)
+        assert np.isclose(row["rmse"], np.sqrt(np.mean(err ** 2)), rtol=1e-9)
+        assert np.isclose(row["mae"], np.mean(np.abs(err)), rtol=1e-9)
+        assert np.isclose(row["train_rmse"], np.sqrt(np.mean((y - x @ w - b) ** 2)), rtol=1e-9)
+        if k == 8:
+            assert np.isclose(row["load_coefficient"], w[7], rtol=1e-7)
+        else:
+            assert row["load_coefficient"] is None
