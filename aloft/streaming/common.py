@@ -24,9 +24,14 @@ def parquet_stream(spark: SparkSession, folder: str, schema: StructType, file_gl
     return reader.parquet(folder)
 
 
-def run(writer_builder: Callable[[], object], available_now: bool = True) -> StreamingQuery:
+def run(writer_builder: Callable[[], object], available_now: bool = True,
+        query_conf: dict[str, str] | None = None, spark: SparkSession | None = None) -> StreamingQuery:
     """Start a configured ``DataStreamWriter`` and, for ``available_now``, wait until the input is drained.
 
+    ``query_conf`` holds SQL settings for this query alone: a streaming query
+    plans its micro-batches on a copy of the session taken when it starts, so
+    they are set just for the start and then restored.
+
     With ``available_now`` the query processes everything that has landed, in
     as many micro-batches as the source limits allow, then stops; its progress
     stays in the checkpoint, so the next run continues where this one ended.
@@ -35,7 +40,17 @@ def run(writer_builder: Callable[[], object], available_now: bool = True) -> Str
     writer = writer_builder()
     if available_now:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    saved = {k: spark.conf.get(k, None) for k in query_conf or {}}
+    try:
+        for k, v in (query_conf or {}).items():
+            spark.conf.set(k, v)
+        query = writer.start()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     if available_now:
         query.awaitTermination()
         if query.exception() is not None:
