@@ -209,6 +209,24 @@ def carrier_delay_model_residuals(spark: SparkSession, data_dir: str) -> DataFra
                  M.rmse().alias("rmse"), F.avg("label").alias("mean_label")))
 
 
+def holdout_calibration(spark: SparkSession, data_dir: str, width: int = 15) -> DataFrame:
+    """Calibration of the ridge model: hold-out flights per ``width``-minute bin of predicted delay.
+
+    Per bin (``floor(prediction / width) * width``): flights, mean prediction,
+    mean actual arrival delay, their difference (positive where the model
+    predicts too little) and the RMSE inside the bin. A grouped aggregate
+    with map-side partial aggregation, so a crowded bin costs one partial row
+    per task.
+    """
+    pairs = holdout_pairs(_flights(spark, data_dir))
+    bin_start = (F.floor(F.col("prediction") / width) * width).cast("bigint")
+    return (pairs.groupBy(bin_start.alias("predicted_bin"))
+            .agg(F.count(F.lit(1)).alias("flights"), F.avg("prediction").alias("mean_prediction"),
+                 F.avg("label").alias("mean_label"),
+                 F.avg(F.col("label") - F.col("prediction")).alias("mean_residual"),
+                 M.rmse().alias("rmse")))
+
+
 def worst_predictions_top_k(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` test flights with the largest absolute error (top-k per task, then one merge)."""
     pairs = holdout_pairs(_flights(spark, data_dir)).withColumn(

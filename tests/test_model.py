@@ -293,3 +293,21 @@ def test_origin_hourly_load_effect_matches_numpy(spark, sf_mid):
             assert np.isclose(row["load_coefficient"], w[7], rtol=1e-7)
         else:
             assert row["load_coefficient"] is None
+
+
+def test_holdout_calibration_regroups_holdout_pairs(spark, sf_mid):
+    """The bins recomputed with pandas from the scored hold-out pairs."""
+    import numpy as np
+
+    from aloft.plans import modeling
+
+    got = {r["predicted_bin"]: r for r in modeling.holdout_calibration(spark, sf_mid).collect()}
+    pdf = modeling.holdout_pairs(spark.read.parquet(f"{sf_mid}/flight_records.parquet")).toPandas()
+    pdf["bin"] = (np.floor(pdf["prediction"] / 15) * 15).astype("int64")
+    assert sum(r["flights"] for r in got.values()) == len(pdf)
+    for b, g in pdf.groupby("bin"):
+        row = got[b]
+        assert row["flights"] == len(g)
+        assert np.isclose(row["mean_label"], g["label"].mean(), rtol=1e-9, atol=1e-9)
+        assert np.isclose(row["mean_residual"], (g["label"] - g["prediction"]).mean(), rtol=1e-9, atol=1e-9)
+        assert np.isclose(row["rmse"], np.sqrt(((g["label"] - g["prediction"]) ** 2).mean()), rtol=1e-9)
