@@ -23,7 +23,7 @@ from aloft.operators.changes import (
     apply_changes, current_flights, initial_state, latest_change_per_flight, normalize_changes,
 )
 from aloft.schema import flight_updates_schema
-from aloft.sources.snapshots import SnapshotTable
+from aloft.sources.snapshots import MergeOnReadTable, SnapshotTable
 from aloft.streaming.common import parquet_stream, run
 
 LATE_AFTER_SECONDS = 7 * 24 * 3600
@@ -175,27 +175,42 @@ def latest_flight_state(spark: SparkSession, source: str, table_root: str, check
                .option("checkpointLocation", checkpoint), available_now)
 
 
+COMPACT_EVERY = 8
+
+
+def flights_table(spark: SparkSession, root: str) -> MergeOnReadTable:
+    """The merged flights table: a versioned base plus a log of normalised changes."""
+    return MergeOnReadTable(spark, root, apply=apply_changes, reduce=latest_change_per_flight)
+
+
 def merge_updates_stream(spark: SparkSession, source: str, table_root: str, checkpoint: str,
                          initial_flights: DataFrame | None = None, file_glob: str | None = None,
-                         max_files: int | None = None, available_now: bool = True):
+                         max_files: int | None = None, available_now: bool = True,
+                         compact_every: int = COMPACT_EVERY):
     """Merge the change feed into the flights table one micro-batch at a time.
 
-    The table keeps per flight the version of the change applied last and a
-    tombstone for deletes, so a change that is not newer than the applied one
-    is ignored: repeated deliveries, arrival order and restarts do not change
-    the end state, which equals the batch merge. Micro-batch ``n`` reads
-    snapshot ``n`` and commits ``n + 1``, so a replayed batch redoes the same commit.
+    Each micro-batch appends its changes to the table's change log under its
+    batch id (a narrow write, no shuffle), so its cost grows with the batch
+    and not with the table; a replayed batch rewrites the same log entry.
+    Reading reduces the logged changes to the winning change per flight. Every ``compact_every`` logged batches the changes are folded
+    into a new base. The table keeps per flight the version of the change
+    applied last and a tombstone for deletes, so a change that is not newer
+    than the applied one is ignored: repeated deliveries, arrival order and
+    restarts do not change the end state, which equals the batch merge.
     """
-    table = SnapshotTable(spark, table_root)
-    if table.latest_version() is None:
+    table = flights_table(spark, table_root)
+    if not table.exists():
         if initial_flights is None:
             raise ValueError("a new flights table needs its initial flights")
         table.create(initial_state(initial_flights))
     feed = _feed(spark, source, file_glob, max_files)
 
     def merge(df: DataFrame, batch_id: int) -> None:
-        latest = latest_change_per_flight(normalize_changes(df))
-        table.commit(apply_changes(table.read(batch_id), latest), batch_id + 1)
+        if df.isEmpty():
+            return
+        table.append(normalize_changes(df), batch_id)
+        if table.pending_batches() >= compact_every:
+            table.compact()
 
     return run(lambda: feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint),
                available_now)
@@ -203,11 +218,11 @@ def merge_updates_stream(spark: SparkSession, source: str, table_root: str, chec
 
 def merged_flights(spark: SparkSession, table_root: str) -> DataFrame:
     """Live rows of a merged flights table with the id of the change applied last."""
-    state = SnapshotTable(spark, table_root).read()
+    state = flights_table(spark, table_root).read()
     live = state.where(~F.col("_deleted"))
     return live.select("flight_id", "arr_delay", "cancelled", F.col("_update_id").alias("last_update_id"))
 
 
 def merged_flight_records(spark: SparkSession, table_root: str) -> DataFrame:
     """Live rows of a merged flights table in the flight_records layout."""
-    return current_flights(SnapshotTable(spark, table_root).read())
+    return current_flights(flights_table(spark, table_root).read())

@@ -150,3 +150,39 @@ def test_sessions_split_on_gaps_longer_than_ninety_minutes(spark, scratch):
     start = min(r["session_start"] for r in D.aircraft_sessions(df).collect())
     end = [r["session_end"] for r in D.aircraft_sessions(df).collect() if r["session_start"] == start][0]
     assert end - start == dt.timedelta(minutes=180)
+
+
+def test_stream_merge_compacting_every_batch_equals_batch_merge(spark, scratch):
+    land = os.path.join(scratch, "land")
+    for g in ([0, 1], [2, 3], [4, 5]):
+        _land(spark, CHANGES, flight_updates_schema(), land, g)
+        U.merge_updates_stream(spark, land, f"{scratch}/table", f"{scratch}/ckpt", initial_flights=_flights(spark),
+                               max_files=1, compact_every=1)
+    table = U.flights_table(spark, f"{scratch}/table")
+    assert table.pending_batches() == 0
+    got = {r["flight_id"]: r["arr_delay"] for r in U.merged_flight_records(spark, f"{scratch}/table").collect()}
+    assert got == EXPECTED
+
+
+def test_merge_on_read_table_replays_and_remerges_without_change(spark, scratch):
+    from aloft.plans.streams import merge_into_table
+
+    updates = spark.createDataFrame(CHANGES, flight_updates_schema())
+    table = U.flights_table(spark, f"{scratch}/table")
+    initial = changes.initial_state(_flights(spark))
+    table.create(initial)
+    merge_into_table(table, updates.limit(0))
+    assert table.pending_batches() == 1
+    empty_merged = table.read()
+    assert initial.exceptAll(empty_merged).count() == 0 and empty_merged.exceptAll(initial).count() == 0
+    merge_into_table(table, updates, batch=0)
+    merge_into_table(table, updates, batch=0)
+    first = table.read()
+    merge_into_table(table, updates)
+    assert table.pending_batches() == 2
+    again = table.read()
+    table.compact()
+    compacted = table.read()
+    for other in (again, compacted):
+        assert first.exceptAll(other).count() == 0 and other.exceptAll(first).count() == 0
+    assert {r["flight_id"]: r["arr_delay"] for r in changes.current_flights(compacted).collect()} == EXPECTED
