@@ -27,6 +27,8 @@ from aloft.sources.snapshots import MergeOnReadTable, SnapshotTable
 from aloft.streaming.common import parquet_stream, run
 
 LATE_AFTER_SECONDS = 7 * 24 * 3600
+# Logged batches after which a merge-on-read table is compacted into a new base.
+COMPACT_EVERY = 8
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -142,14 +144,34 @@ _STATE_SCHEMA = T.StructType([
 ])
 
 
+def flight_state_table(spark: SparkSession, root: str) -> MergeOnReadTable:
+    """The latest-state table: a base plus a log of the rows each micro-batch emitted.
+
+    Every emitted row carries the whole state of its flight so far, so a read
+    keeps, per flight, the row of the latest batch that emitted it.
+    """
+    def latest_rows(logged: DataFrame) -> DataFrame:
+        cols = [f.name for f in _STATE_SCHEMA.fields]
+        return (logged.groupBy("flight_id").agg(F.max(F.struct("_batch", *cols)).alias("r"))
+                .select(*[F.col(f"r.{c}").alias(c) for c in cols]))
+
+    def replace_rows(base: DataFrame, rows: DataFrame) -> DataFrame:
+        return base.join(rows.select("flight_id"), "flight_id", "left_anti").unionByName(rows)
+
+    return MergeOnReadTable(spark, root, apply=replace_rows, reduce=latest_rows)
+
+
 def latest_flight_state(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                        file_glob: str | None = None, max_files: int | None = None, available_now: bool = True):
+                        file_glob: str | None = None, max_files: int | None = None, available_now: bool = True,
+                        compact_every: int = COMPACT_EVERY):
     """Keep the latest known state of every changed flight in an upserted table.
 
     Per flight the streaming aggregate holds the winning change (greatest
     received_at, then update_id - so an older change read later loses) and
     the number of distinct changes. Each micro-batch emits the flights it
-    changed and upserts them into the state table.
+    changed and logs those rows under its batch id (a replay rewrites the same
+    entry), so a batch costs what it emits, not the size of the table;
+    every ``compact_every`` batches the log is folded into a new base.
     """
     changes = (_feed(spark, source, file_glob, max_files).dropDuplicates(["update_id"])
                .select("flight_id", "update_id", "received_at", change_kind("change_kind").alias("kind"),
@@ -157,27 +179,23 @@ def latest_flight_state(spark: SparkSession, source: str, table_root: str, check
     state = changes.groupBy("flight_id").agg(
         F.max(F.struct("received_at", "update_id", "kind", "arr_delay", "cancelled")).alias("w"),
         F.count(F.lit(1)).alias("changes"))
-    table = SnapshotTable(spark, table_root)
-    if table.latest_version() is None:
+    table = flight_state_table(spark, table_root)
+    if not table.exists():
         table.create(spark.createDataFrame([], _STATE_SCHEMA))
 
     def upsert(df: DataFrame, batch_id: int) -> None:
+        if df.isEmpty():
+            return
         rows = df.select("flight_id", "w.kind", "w.update_id", "w.received_at", "w.arr_delay", "w.cancelled",
-                         "changes").persist()
-        try:
-            base = table.read(batch_id)
-            merged = base.join(rows.select("flight_id"), "flight_id", "left_anti").unionByName(rows)
-            table.commit(merged, batch_id + 1)
-        finally:
-            rows.unpersist()
+                         "changes", F.lit(batch_id).cast("bigint").alias("_batch"))
+        table.append(rows, batch_id)
+        if table.pending_batches() >= compact_every:
+            table.compact()
 
     return run(lambda: state.writeStream.outputMode("update").foreachBatch(upsert)
                .option("checkpointLocation", checkpoint), available_now)
 
 
-COMPACT_EVERY = 8
-
-
 def flights_table(spark: SparkSession, root: str) -> MergeOnReadTable:
     """The merged flights table: a versioned base plus a log of normalised changes."""
     return MergeOnReadTable(spark, root, apply=apply_changes, reduce=latest_change_per_flight)
@@ -192,8 +210,9 @@ def merge_updates_stream(spark: SparkSession, source: str, table_root: str, chec
     Each micro-batch appends its changes to the table's change log under its
     batch id (a narrow write, no shuffle), so its cost grows with the batch
     and not with the table; a replayed batch rewrites the same log entry.
-    Reading reduces the logged changes to the winning change per flight. Every ``compact_every`` logged batches the changes are folded
-    into a new base. The table keeps per flight the version of the change
+    Reading reduces the logged changes to the winning change per flight.
+    Every ``compact_every`` logged batches the changes are folded into a new
+    base. The table keeps per flight the version of the change
     applied last and a tombstone for deletes, so a change that is not newer
     than the applied one is ignored: repeated deliveries, arrival order and
     restarts do not change the end state, which equals the batch merge.

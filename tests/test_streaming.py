@@ -96,9 +96,8 @@ def test_latest_state_stream_keeps_the_newest_change(spark, scratch):
     land = os.path.join(scratch, "land")
     for i, part in enumerate([CHANGES[:1], CHANGES[1:4], CHANGES[4:]]):
         spark.createDataFrame(part, flight_updates_schema()).write.mode("append").parquet(land)
-        U.latest_flight_state(spark, land, f"{scratch}/table", f"{scratch}/ckpt")
-    from aloft.sources.snapshots import SnapshotTable
-    rows = {r["flight_id"]: r for r in SnapshotTable(spark, f"{scratch}/table").read().collect()}
+        U.latest_flight_state(spark, land, f"{scratch}/table", f"{scratch}/ckpt", compact_every=2)
+    rows = {r["flight_id"]: r for r in U.flight_state_table(spark, f"{scratch}/table").read().collect()}
     assert (rows[1]["update_id"], rows[1]["arr_delay"], rows[1]["changes"]) == (12, 50.0, 2)
     assert (rows[2]["kind"], rows[2]["update_id"], rows[2]["arr_delay"], rows[2]["changes"]) == ("delete", 13, None, 2)
     assert rows[4]["kind"] == "upsert" and rows[4]["changes"] == 1
