@@ -39,23 +39,54 @@ from aloft.schema import FEATURE_COLUMNS
 # Sufficient statistics
 # ---------------------------------------------------------------------------
 
-def moment_columns(variables: list[str]) -> list[Column]:
-    """Aggregate columns: ``n``, ``mean_i``, ``cov_i_j`` and ``raw_i_j`` for ``i <= j``."""
-    cols = [F.count(F.lit(1)).alias("n")]
-    k = len(variables)
-    cols += [F.avg(F.col(v)).alias(f"mean_{i}") for i, v in enumerate(variables)]
-    for i in range(k):
-        for j in range(i, k):
-            a, b = F.col(variables[i]), F.col(variables[j])
-            cols.append(F.covar_pop(a, b).alias(f"cov_{i}_{j}"))
-            cols.append(F.avg(a * b).alias(f"raw_{i}_{j}"))
-    return cols
+def _shift_of(df: DataFrame, variables: list[str]) -> list[float]:
+    """Values of one complete row of ``df`` (zeros for an empty frame), to centre the sums on.
+
+    Any constant gives the same moments; one close to the data, such as a
+    row of it, keeps the sums of products from cancelling when a variable's
+    mean is large against its spread.
+    """
+    complete = F.lit(True)
+    for v in variables:
+        complete = complete & F.col(v).isNotNull()
+    row = df.where(complete).select(*[F.col(v).cast("double") for v in variables]).first()
+    return [0.0] * len(variables) if row is None else [float(x) for x in row]
 
 
 def moments_frame(df: DataFrame, variables: list[str], by: list[str] | None = None) -> DataFrame:
-    """One row of moments over ``df`` (or one per group of ``by``), computed in one pass."""
-    cols = moment_columns(variables)
-    return df.groupBy(*by).agg(*cols) if by else df.agg(*cols)
+    """Moments of ``variables`` over ``df`` (or per group of ``by``) in one pass.
+
+    Columns: ``n``, ``mean_i``, ``cov_i_j`` (population) and ``raw_i_j``
+    (mean of the product) for ``i <= j``, over the rows where no variable is
+    null. The pass sums the values and their pairwise products after
+    subtracting one row's values, then derives the moments from those sums:
+    ``1 + k + k(k+1)/2`` plain sums (55 for 9 variables), few enough for the
+    aggregate to stay in whole-stage code generation, and each pre-combined
+    map-side.
+    """
+    by = list(by or [])
+    k = len(variables)
+    shift = _shift_of(df, variables)
+    complete = F.lit(True)
+    for v in variables:
+        complete = complete & F.col(v).isNotNull()
+    d = [(F.col(v).cast("double") - F.lit(shift[i])) for i, v in enumerate(variables)]
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(d[i]).alias(f"_s_{i}") for i in range(k)]
+    aggs += [F.sum(d[i] * d[j]).alias(f"_s_{i}_{j}") for i in range(k) for j in range(i, k)]
+    rows = df.where(complete)
+    sums = rows.groupBy(*by).agg(*aggs) if by else rows.agg(*aggs)
+    n = F.col("n").cast("double")
+    centred = [F.try_divide(F.col(f"_s_{i}"), n) for i in range(k)]
+    mean = [F.lit(shift[i]) + centred[i] for i in range(k)]
+    cols = [*[F.col(b) for b in by], F.col("n")]
+    cols += [mean[i].alias(f"mean_{i}") for i in range(k)]
+    for i in range(k):
+        for j in range(i, k):
+            cov = F.try_divide(F.col(f"_s_{i}_{j}"), n) - centred[i] * centred[j]
+            cols.append(cov.alias(f"cov_{i}_{j}"))
+            cols.append((cov + mean[i] * mean[j]).alias(f"raw_{i}_{j}"))
+    return sums.select(*cols)
 
 
 @dataclass

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aloft.operators.linear import moment_columns
+from aloft.operators.linear import moments_frame
 
 
 def feature_summary(examples: DataFrame, variables: list[str]) -> DataFrame:
@@ -36,7 +36,7 @@ def feature_correlation(examples: DataFrame, variables: list[str]) -> DataFrame:
 
     Null when either variable is constant.
     """
-    wide = examples.agg(*moment_columns(variables))
+    wide = moments_frame(examples, variables)
     k = len(variables)
     rows = []
     for i in range(k):
@@ -56,7 +56,7 @@ def feature_correlation(examples: DataFrame, variables: list[str]) -> DataFrame:
 
 def pair_moments(examples: DataFrame, variables: list[str]) -> DataFrame:
     """Per ordered pair: n, both means, population covariance and raw mean of the product."""
-    wide = examples.agg(*moment_columns(variables))
+    wide = moments_frame(examples, variables)
     k = len(variables)
     rows = []
     for i in range(k):
