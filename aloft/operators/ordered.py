@@ -174,7 +174,7 @@ def _segment_partition(group: list[str], label: str, breaks, out_name: str):
                 start = table.column(label)[0]
             idx = np.maximum.accumulate(np.where(is_start, np.arange(n), -1))
             labels = table.column(label).take(pa.array(np.maximum(idx, 0)))
-            labels = pc.if_else(pa.array(idx >= 0), labels, pa.repeat(start, n) if n else labels)
+            labels = pc.if_else(pa.array(idx >= 0), labels, pa.repeat(start, n))
             opened = (idx < 0) & open_run
             open_run = bool(opened[-1])
             start = labels[n - 1]
