@@ -171,6 +171,22 @@ def aircraft_daily_utilization(flights: DataFrame) -> DataFrame:
         F.countDistinct("origin").alias("origins"))
 
 
+def _flown_legs(flights: DataFrame, *extra: str) -> DataFrame:
+    """Flown legs of usable tail numbers (not cancelled or diverted, both clocks known).
+
+    Columns: ``flight_id``, ``tail``, ``d`` (flight date), ``crs_dep_time``, ``dep_min``,
+    ``arr_min``, ``origin``, ``dest``, ``arr_delay``, ``dep_delay`` and ``extra``.
+    """
+    return (flights.where(flag_not_one("cancelled") & flag_not_one("diverted")
+                          & F.col("dep_time").isNotNull() & F.col("arr_time").isNotNull())
+            .select("flight_id", clean_tail("tail_num").alias("tail"), flight_date().alias("d"),
+                    "crs_dep_time", hhmm_minutes("dep_time").alias("dep_min"),
+                    hhmm_minutes("arr_time").alias("arr_min"),
+                    norm_code("origin").alias("origin"), norm_code("dest").alias("dest"),
+                    "arr_delay", "dep_delay", *extra)
+            .where(F.col("tail").isNotNull()))
+
+
 def consecutive_legs(flights: DataFrame) -> DataFrame:
     """Each flown leg of a usable tail number with the aircraft's next leg on the same day.
 
@@ -182,15 +198,7 @@ def consecutive_legs(flights: DataFrame) -> DataFrame:
     leg's ``next_flight_id``, ``next_dep``, ``next_origin`` and
     ``next_dep_delay``; the last leg of a day has nulls for the next leg.
     """
-    legs = (flights.where(flag_not_one("cancelled") & flag_not_one("diverted")
-                          & F.col("dep_time").isNotNull() & F.col("arr_time").isNotNull())
-            .select("flight_id", clean_tail("tail_num").alias("tail"), flight_date().alias("d"),
-                    "crs_dep_time", hhmm_minutes("dep_time").alias("dep_min"),
-                    hhmm_minutes("arr_time").alias("arr_min"),
-                    norm_code("origin").alias("origin"), norm_code("dest").alias("dest"),
-                    "arr_delay", "dep_delay")
-            .where(F.col("tail").isNotNull()))
-    paired = with_successor(legs, ["tail", "d"], ["crs_dep_time", "flight_id"],
+    paired = with_successor(_flown_legs(flights), ["tail", "d"], ["crs_dep_time", "flight_id"],
                             ["flight_id", "dep_min", "origin", "dep_delay"])
     return paired.select("flight_id", "arr_min", "dest", "arr_delay", "next_flight_id",
                          F.col("next_dep_min").alias("next_dep"), "next_origin", "next_dep_delay")
@@ -249,6 +257,33 @@ def delay_cascade_length(flights: DataFrame, late_minutes: int = 15) -> DataFram
         F.max("late_legs").alias("longest_late_run"))
 
 
+def late_aircraft_attribution(flights: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """Departure delay that follows a late inbound aircraft, against the reported late-aircraft cause.
+
+    Every flown leg that has an earlier leg of the same aircraft on the same
+    day (paired as in :func:`aircraft_turnaround`) is counted under its own
+    carrier and month. Its inbound leg is late when that leg arrived
+    ``late_minutes`` or more late. Per carrier, year and month: ``legs``,
+    ``late_inbound_legs``, the positive departure delay minutes of those legs
+    (``late_inbound_dep_delay_minutes``), and the reported
+    ``late_aircraft_delay`` minutes over all legs and over the late-inbound
+    legs, so the reported cause can be checked against the rotations.
+    """
+    legs = _flown_legs(flights, "year", "month", "late_aircraft_delay", "unique_carrier")
+    paired = with_successor(legs, ["tail", "d"], ["crs_dep_time", "flight_id"],
+                            ["flight_id", "unique_carrier", "year", "month", "dep_delay", "late_aircraft_delay"])
+    pairs = paired.where(F.col("next_flight_id").isNotNull())
+    late_inbound = F.coalesce(F.col("arr_delay") >= late_minutes, F.lit(False))
+    delay = F.greatest(F.coalesce(F.col("next_dep_delay"), F.lit(0)), F.lit(0)).cast("bigint")
+    reported = F.coalesce(F.col("next_late_aircraft_delay"), F.lit(0)).cast("bigint")
+    return (pairs.groupBy(norm_code("next_unique_carrier").alias("carrier"), F.col("next_year").alias("year"),
+                          F.col("next_month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("legs"), F.count(F.when(late_inbound, 1)).alias("late_inbound_legs"),
+                 F.sum(F.when(late_inbound, delay).otherwise(F.lit(0))).alias("late_inbound_dep_delay_minutes"),
+                 F.sum(reported).alias("reported_late_aircraft_minutes"),
+                 F.sum(F.when(late_inbound, reported).otherwise(F.lit(0))).alias("reported_on_late_inbound")))
+
+
 def schedule_padding_by_route(flights: DataFrame) -> DataFrame:
     """Mean scheduled-minus-actual block time per route and the share of flights that overrun."""
     used = (flag_not_one("cancelled") & flag_not_one("diverted")

@@ -62,6 +62,11 @@ def delay_cascade_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.delay_cascade_length(_flights(spark, data_dir))
 
 
+def late_aircraft_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departure delay after late inbound aircraft per carrier and month, against the reported cause."""
+    return reports.late_aircraft_attribution(_flights(spark, data_dir))
+
+
 def schedule_padding_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.schedule_padding_by_route(_flights(spark, data_dir))
 
