@@ -194,6 +194,24 @@ def metrics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("label").alias("mean_label"), F.avg("prediction").alias("mean_prediction"))
 
 
+def holdout_metrics_by_distance_band(spark: SparkSession, data_dir: str, width: int = 250) -> DataFrame:
+    """Hold-out error of the ridge model per ``width``-mile band of flight distance.
+
+    The band is ``floor(distance / width) * width`` of the distance the model
+    sees (a missing distance counts as 0, as in the examples). Per band: test
+    flights, MSE, RMSE, MAE, R squared and mean error (prediction minus
+    label), to see whether long flights need a model of their own.
+    """
+    flights = _flights(spark, data_dir)
+    fit = fit_ridge_model(flights)
+    test = split_examples(flights).where(~F.col("is_train"))
+    band = (F.floor(F.col("distance") / width) * width).cast("bigint")
+    scored = test.select(band.alias("distance_band"), "label", fit.prediction().alias("prediction"))
+    return scored.groupBy("distance_band").agg(
+        F.count(F.lit(1)).alias("n"), M.mse().alias("mse"), M.rmse().alias("rmse"), M.mae().alias("mae"),
+        M.r2().alias("r2"), F.avg(F.col("prediction") - F.col("label")).alias("mean_error"))
+
+
 def carrier_delay_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out residuals of the ridge model per carrier and origin airport.
 

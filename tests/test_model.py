@@ -311,3 +311,24 @@ def test_holdout_calibration_regroups_holdout_pairs(spark, sf_mid):
         assert np.isclose(row["mean_label"], g["label"].mean(), rtol=1e-9, atol=1e-9)
         assert np.isclose(row["mean_residual"], (g["label"] - g["prediction"]).mean(), rtol=1e-9, atol=1e-9)
         assert np.isclose(row["rmse"], np.sqrt(((g["label"] - g["prediction"]) ** 2).mean()), rtol=1e-9)
+
+
+def test_holdout_metrics_by_distance_band_regroups_holdout_pairs(spark, sf_mid):
+    """The bands recomputed with pandas from the scored hold-out examples."""
+    import numpy as np
+
+    from aloft.plans import modeling
+
+    flights = spark.read.parquet(f"{sf_mid}/flight_records.parquet")
+    got = {r["distance_band"]: r for r in modeling.holdout_metrics_by_distance_band(spark, sf_mid).collect()}
+    fit = modeling.fit_ridge_model(flights)
+    pdf = (modeling.split_examples(flights).where("not is_train")
+           .select("distance", "label", fit.prediction().alias("prediction")).toPandas())
+    pdf["band"] = (np.floor(pdf["distance"] / 250) * 250).astype("int64")
+    assert sum(r["n"] for r in got.values()) == len(pdf)
+    for b, g in pdf.groupby("band"):
+        err = g["label"] - g["prediction"]
+        assert got[b]["n"] == len(g)
+        assert np.isclose(got[b]["rmse"], np.sqrt((err ** 2).mean()), rtol=1e-9)
+        assert np.isclose(got[b]["mae"], err.abs().mean(), rtol=1e-9)
+        assert np.isclose(got[b]["mean_error"], -err.mean(), rtol=1e-9, atol=1e-9)
