@@ -231,6 +231,30 @@ def delay_propagation_by_tail(flights: DataFrame, width: int = 15, late_minutes:
                  F.avg(F.col("next_dep") - F.col("arr_min")).alias("avg_ground_minutes")))
 
 
+def turnaround_delay_recovery(flights: DataFrame) -> DataFrame:
+    """Delay an aircraft recovers on the ground between consecutive legs, per station.
+
+    Pairs of consecutive legs (as in :func:`aircraft_turnaround`) where the
+    next leg leaves from the airport the first one arrived at, with both the
+    arrival delay and the next departure delay known. The recovered minutes
+    of a pair are the inbound arrival delay minus the outbound departure
+    delay (negative when the station adds delay). Per ``station``: the
+    ``pairs``, the ``recovered_pairs`` with a positive recovery, the
+    ``avg_recovered_minutes`` and the ``avg_ground_minutes``.
+    """
+    pairs = (consecutive_legs(flights)
+             .where(F.col("next_flight_id").isNotNull() & (F.col("dest") == F.col("next_origin"))
+                    & F.col("arr_delay").isNotNull() & F.col("next_dep_delay").isNotNull())
+             .select(F.col("dest").alias("station"),
+                     (F.col("arr_delay") - F.col("next_dep_delay")).alias("recovered"),
+                     (F.col("next_dep") - F.col("arr_min")).alias("ground")))
+    return (pairs.groupBy("station")
+            .agg(F.count(F.lit(1)).alias("pairs"),
+                 F.count(F.when(F.col("recovered") > 0, 1)).alias("recovered_pairs"),
+                 F.avg("recovered").alias("avg_recovered_minutes"),
+                 F.avg("ground").alias("avg_ground_minutes")))
+
+
 def delay_cascade_length(flights: DataFrame, late_minutes: int = 15) -> DataFrame:
     """Per aircraft and day, the longest run of consecutive legs that each leave ``late_minutes`` or more late.
 

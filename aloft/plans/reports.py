@@ -57,6 +57,11 @@ def delay_propagation_by_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.delay_propagation_by_tail(_flights(spark, data_dir))
 
 
+def turnaround_delay_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay recovered or added on the ground between consecutive legs, per station."""
+    return reports.turnaround_delay_recovery(_flights(spark, data_dir))
+
+
 def delay_cascade_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest run of consecutive late departures per aircraft and day."""
     return reports.delay_cascade_length(_flights(spark, data_dir))
