@@ -51,6 +51,34 @@ def on_time_performance(flights: DataFrame, late_minutes: int = 15) -> DataFrame
                           F.when(F.col("arrived") > 0, F.col("on_time") / F.col("arrived")))
 
 
+def route_reliability_rolling(flights: DataFrame, days: int = 28, late_minutes: int = 15) -> DataFrame:
+    """Per route and day, the on-time arrival share over the ``days`` days ending that day.
+
+    Flights are first combined per (origin, dest, date), so the window that
+    follows sees at most one row per route and calendar day: a hot route
+    grows its window input by days, never by flights. Rows without a known
+    date are left out. Returns ``origin``, ``dest``, ``flight_date``, that
+    day's ``arrivals`` and ``on_time``, their sums over the window
+    (``arrivals_window``, ``on_time_window``) and ``on_time_share_window``
+    (null when no flight arrived in the window).
+    """
+    arrived = _arrived()
+    daily = (flights.select(norm_code("origin").alias("origin"), norm_code("dest").alias("dest"),
+                            flight_date().alias("flight_date"), arrived.alias("a"), "arr_delay")
+             .where(F.col("flight_date").isNotNull())
+             .groupBy("origin", "dest", "flight_date")
+             .agg(_count_if(F.col("a")).alias("arrivals"),
+                  _count_if(F.col("a") & (F.col("arr_delay") < late_minutes)).alias("on_time")))
+    w = (Window.partitionBy("origin", "dest")
+         .orderBy(F.datediff("flight_date", F.lit("1970-01-01").cast("date")))
+         .rangeBetween(-(days - 1), 0))
+    out = daily.select("*", F.sum("arrivals").over(w).alias("arrivals_window"),
+                       F.sum("on_time").over(w).alias("on_time_window"))
+    return out.withColumn("on_time_share_window",
+                          F.when(F.col("arrivals_window") > 0,
+                                 F.col("on_time_window") / F.col("arrivals_window")))
+
+
 def cancellation_rates(flights: DataFrame) -> DataFrame:
     """Cancellations per carrier, split by reason code A-D, with the cancellation rate."""
     code = norm_code("cancellation_code")

@@ -57,6 +57,11 @@ def delay_propagation_by_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.delay_propagation_by_tail(_flights(spark, data_dir))
 
 
+def route_reliability_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time arrival share per route over the 28 days ending on each day."""
+    return reports.route_reliability_rolling(_flights(spark, data_dir))
+
+
 def turnaround_delay_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay recovered or added on the ground between consecutive legs, per station."""
     return reports.turnaround_delay_recovery(_flights(spark, data_dir))
