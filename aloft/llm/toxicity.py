@@ -53,7 +53,7 @@ def train(sample: list[tuple[str, int]], least: int = 5, features_kept: int = 40
     toxic = sum(y for _, y in sample)
     if not 0 < toxic < len(sample):
         return SentenceModel(-8.0, {})
-    docs = [[{f for w in set(WORD.findall(s)) for f in features(w)} for s in SENTENCE.findall(t.lower())] for t, _ in sample]
+    docs = [[{f for w in set(WORD.findall(s)) for f in features(w)} for s in SENTENCE.findall(t.lower()) if not s.isspace()] for t, _ in sample]
     seen = [Counter(), Counter()]
     for sentences, (_, y) in zip(docs, sample):
         seen[y].update(set().union(*sentences))
@@ -104,13 +104,13 @@ def sentence_scorer(model: SentenceModel) -> Callable[[str], tuple[float, int, s
 
     def score(text: str) -> tuple[float, int, str]:
         clear, worst, number, sentence = 0.0, -np.inf, -1, ""
-        for i, s in enumerate(SENTENCE.findall(text)):
+        for i, s in enumerate(s for s in SENTENCE.findall(text) if not s.isspace()):
             known = {w: cache[w] if w in cache else weight(w) for w in set(WORD.findall(s.lower()))}
             z = bias + sum(known.values())
             clear -= np.logaddexp(0.0, z) if z > -20 else 0.0
             if z > worst:
                 worst, number, sentence = z, i, s
-        return float(-np.expm1(clear)), number, sentence.strip()
+        return abs(float(np.expm1(clear))), number, sentence.strip()
 
     return score
 

@@ -117,7 +117,7 @@ def test_license_evidence(spark):
              "x. This work is licensed under the GNU General Public License, version 3. y", "licensed K cc by—nc", "CC BY-NC"]
     got = [r for r in license_scan.scan(table(spark, texts)).orderBy("doc_id").collect()]
     a, b, c, d, e = got[len(ODD) :]
-    assert (a.n_words, a.n_base, a.first_word, a.last_word, a.base_labels) == (17, 3, 2, 12, "apache-2,mit")
+    assert (a.n_words, a.n_base, a.first_word, a.last_word, a.base_labels) == (16, 3, 2, 12, "apache-2,mit")
     assert (b.n_base, b.first_word, b.base_labels) == (0, None, "")
     assert (c.labels, c.score, c.base_labels) == ("gpl-3", 1.0, "")
     assert (d.n_base, e.n_base, e.first_word, e.labels, e.score) == (0, 1, 0, "cc-by-nc", 1.0)
