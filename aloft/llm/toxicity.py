@@ -8,6 +8,7 @@ words and word beginnings, trained from document labels alone.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -53,21 +54,19 @@ def train(sample: list[tuple[str, int]], least: int = 5, features_kept: int = 40
     toxic = sum(y for _, y in sample)
     if not 0 < toxic < len(sample):
         return SentenceModel(-8.0, {})
-    docs = [[{f for w in set(WORD.findall(s)) for f in features(w)} for s in SENTENCE.findall(t.lower()) if not s.isspace()] for t, _ in sample]
-    seen = [Counter(), Counter()]
-    for sentences, (_, y) in zip(docs, sample):
-        seen[y].update(set().union(*sentences))
-    clean = len(sample) - toxic
-    lift = {f: np.log((n + 0.5) / toxic) - np.log((seen[0][f] + 0.5) / clean) for f, n in seen[1].items() if n >= least}
-    kept = sorted((f for f in lift if lift[f] > 0.7), key=lambda f: (-lift[f] * np.sqrt(seen[1][f]), f))[:features_kept]
+    sentences = lambda t: ({f for w in set(WORD.findall(s)) for f in features(w)} for s in SENTENCE.findall(t.lower()) if not s.isspace())
+    seen = Counter(f for t, y in sample if y for f in set().union(*sentences(t)))
+    seen = {f: n for f, n in seen.items() if n >= least}
+    others = Counter(f for t, y in sample if not y for f in set().union(*sentences(t)) & seen.keys())
+    lift = {f: np.log((n + 0.5) / toxic) - np.log((others[f] + 0.5) / (len(sample) - toxic)) for f, n in seen.items()}
+    kept = sorted((f for f in lift if lift[f] > 0.7), key=lambda f: (-lift[f] * np.sqrt(seen[f]), f))[:features_kept]
     at = {f: i for i, f in enumerate(kept)}
-    row, col, of = [], [], []
-    for d, sentences in enumerate(docs):
-        for s in sentences:
-            for f in s:
-                if f in at:
-                    row.append(len(of))
-                    col.append(at[f])
+    row, col, of = array("q"), array("q"), array("q")
+    for d, (text, _) in enumerate(sample):
+        for found in sentences(text):
+            for f in found & at.keys():
+                row.append(len(of))
+                col.append(at[f])
             of.append(d)
     row, col, of = (np.array(x, np.int64) for x in (row, col, of))
     y = np.array([y for _, y in sample], float)
