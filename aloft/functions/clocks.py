@@ -38,8 +38,10 @@ def is_clock_anomaly(c: str | Column) -> Column:
 
 def flight_date(year: str | Column = "year", month: str | Column = "month",
                 day: str | Column = "day_of_month") -> Column:
-    """The calendar date of a flight from its year, month and day columns."""
-    return F.make_date(_col(year), _col(month), _col(day))
+    """The calendar date of a flight from its year, month and day columns; null if there is no such day."""
+    y, m, d = _col(year), _col(month), _col(day)
+    date = F.date_add(F.when(y.between(1, 9999) & m.between(1, 12), F.make_date(y, m, F.lit(1))), F.when(d.between(1, 31), d - 1))
+    return F.when(F.month(date) == m, date)
 
 
 def utc_time_on_date(date: Column, minutes: Column) -> Column:

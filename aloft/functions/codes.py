@@ -34,9 +34,9 @@ def change_kind(c: str | Column = "change_kind") -> Column:
 
 def flag_is_one(c: str | Column) -> Column:
     """True where a 0/1 flag is 1; a null flag counts as 0."""
-    return F.coalesce(_col(c), F.lit(0)) == 1
+    return _col(c).isNotNull() & (_col(c) == 1)
 
 
 def flag_not_one(c: str | Column) -> Column:
     """True where a 0/1 flag is not 1; a null flag counts as 0."""
-    return F.coalesce(_col(c), F.lit(0)) != 1
+    return _col(c).isNull() | (_col(c) != 1)

@@ -34,7 +34,7 @@ def clock_to_minutes(df: DataFrame, columns: list[str] = CLOCK_COLUMNS) -> DataF
 
 def drop_cancelled(df: DataFrame) -> DataFrame:
     """Keep flights whose ``cancelled`` is 0 or null (null counts as flown); diverted flights stay."""
-    return df.where(F.coalesce(F.col("cancelled"), F.lit(0)) == 0)
+    return df.where(F.col("cancelled").isNull() | (F.col("cancelled") == 0))
 
 
 def drop_post_takeoff(df: DataFrame, columns: list[str] = POST_TAKEOFF_COLUMNS) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from aloft.functions.clocks import flight_date, hhmm_minutes
 from aloft.functions.codes import clean_tail, flag_is_one, flag_not_one, norm_code
-from aloft.operators.joins import join_reference
 from aloft.operators.ordered import with_segment_start, with_successor
 
 
@@ -165,7 +164,7 @@ def delay_by_origin_state(flights: DataFrame, airports: DataFrame) -> DataFrame:
                        F.sum(dep.cast("bigint")).alias("dep_sum"),
                        F.count(dep).alias("dep_n")))
     ref = airports.select("iata", F.lit(True).alias("_matched"), "state")
-    joined = join_reference(per_origin, ref, on="iata", how="left")
+    joined = per_origin.join(ref, on="iata", how="left")
     label = (F.when(F.col("_matched").isNull(), F.lit("(unknown airport)"))
              .when(F.col("state").isNull(), F.lit("(no state)"))
              .otherwise(F.col("state")))
@@ -183,7 +182,7 @@ def carrier_report_named(flights: DataFrame, carriers: DataFrame) -> DataFrame:
     per = (flights.groupBy(norm_code("unique_carrier").alias("carrier"))
            .agg(F.count(F.lit(1)).alias("flights"), F.avg(arr).alias("avg_arr_delay")))
     names = carriers.select(F.col("code").alias("carrier"), F.trim(F.col("description")).alias("name"))
-    joined = join_reference(per, names, on="carrier", how="left")
+    joined = per.join(names, on="carrier", how="left")
     return joined.select("carrier", "name", "flights", "avg_arr_delay")
 
 

@@ -15,7 +15,6 @@ from aloft.functions import metrics as M
 from aloft.functions.clocks import flight_date, scheduled_hour
 from aloft.functions.codes import norm_code
 from aloft.operators import cleaning, examples, linear, stats
-from aloft.operators.joins import join_reference
 from aloft.operators.linear import Candidate, LinearFit
 from aloft.schema import FEATURE_COLUMNS
 from aloft.sources import tables
@@ -284,13 +283,13 @@ def with_origin_hour_load(flights: DataFrame) -> DataFrame:
     """Flight records with ``origin_hour_load``: the congestion of their origin in their scheduled hour.
 
     The load table has one row per (airport, date, hour), so it grows with the
-    data: it is broadcast only behind a row-count check, and above the limit
-    the join is shuffled, where adaptive execution splits the partitions of
-    a hot airport-hour.
+    data: Spark broadcasts it only under its own size limit, and otherwise
+    shuffles the join, where adaptive execution splits the partitions of a hot
+    airport-hour.
     """
     keyed = flights.withColumns({"_origin": norm_code("origin"), "_date": flight_date(),
                                  "_hour": scheduled_hour()})
-    joined = join_reference(keyed, origin_hour_load(flights), on=["_origin", "_date", "_hour"], how="left")
+    joined = keyed.join(origin_hour_load(flights), on=["_origin", "_date", "_hour"], how="left")
     return joined.drop("_origin", "_date", "_hour")
 
 

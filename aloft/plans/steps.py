@@ -33,9 +33,7 @@ def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid data lines typed into the 29 columns with NA as zero (malformed lines are left out)."""
-    raw = tables.ontime_lines(spark, data_dir)
-    ok = lines.validate_lines(raw).where(F.col("status") == "ok").select("source_file", "line_no", "line")
-    return lines.parse_lines_strict(ok)
+    return lines.parse_valid_lines(tables.ontime_lines(spark, data_dir))
 
 
 def drop_post_takeoff(spark: SparkSession, data_dir: str) -> DataFrame:

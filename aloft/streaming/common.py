@@ -9,19 +9,23 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
+#: Keeps state on disk, not on the heap: deduplication never forgets a key.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
+
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files landing in ``folder`` with an explicit schema.
 
-    ``file_glob`` picks the files of one table when several share the folder;
+    ``file_glob`` picks one table when several share the folder, kept as one
+    file or as a folder of part files;
     ``max_files_per_trigger`` bounds the size of a micro-batch.
     """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    # the source takes one file only from a path with a pattern, so the last letter becomes one
+    return reader.parquet(f"{folder}/{file_glob[:-1]}[{file_glob[-1]}]" if file_glob else folder)
 
 
 def run(writer_builder: Callable[[], object], available_now: bool = True,
@@ -40,9 +44,11 @@ def run(writer_builder: Callable[[], object], available_now: bool = True,
     writer = writer_builder()
     if available_now:
         writer = writer.trigger(availableNow=True)
-    saved = {k: spark.conf.get(k, None) for k in query_conf or {}}
+    query_conf = STATE_STORE | (query_conf or {})
+    spark = spark or SparkSession.active()
+    saved = {k: spark.conf.get(k, None) for k in query_conf}
     try:
-        for k, v in (query_conf or {}).items():
+        for k, v in query_conf.items():
             spark.conf.set(k, v)
         query = writer.start()
     finally:
