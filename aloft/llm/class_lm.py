@@ -124,7 +124,15 @@ def fit(docs: DataFrame, text: str = "text", clustered: int = 1000, classes: int
     counts = word_counts(texts).checkpoint()
     kind = F.when(F.length("word") == 0, 0).otherwise(F.least(F.floor((F.length("word") + 1) / 2), F.lit(LENGTHS))).alias("kind")
     sums = {r.kind: (r.n, r.v) for r in counts.groupBy(kind).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
-    frequent = counts.where(F.length("word") > 0).orderBy(F.desc("n"), "word").limit(looked_up).toPandas()
+    level = F.floor(16 * F.log2("n"))  # a few hundred levels at most, whatever the corpus
+    least, held = None, 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        held += row["count"]
+        if held > looked_up:
+            break
+        least = row.level
+    frequent = counts.where((F.length("word") > 0) & (level >= F.lit(least))).select("word", "n").toPandas()
+    frequent = frequent.sort_values(["n", "word"], ascending=[False, True])
     top = [(bytes(w), int(n)) for w, n in zip(frequent.word, frequent.n)]
     clustered = min(clustered, len(top))
     known = {w: (i if i < clustered else clustered + min((len(w) + 1) // 2, LENGTHS), n) for i, (w, n) in enumerate(top)}

@@ -114,7 +114,10 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", phrases: dict
         least.cast("long").alias("first_word"), most.cast("long").alias("last_word"),
         F.array_compact(F.array(*(F.when(F.col(f"p{i}") > 0, F.lit(label)) for i, label in enumerate(phrases.values())))).alias("base"),
     )
-    more = matching_blocks(texts, templates, share).groupBy("key").agg(F.collect_set("label").alias("more"), F.max("contained").alias("contained"))
+    # notices of one family share most words: of a block's templates those that it holds best name it
+    matched = matching_blocks(texts, templates, share).groupBy("key", "block").agg(F.max("contained").alias("most"), F.collect_list(F.struct("contained", "label")).alias("all"))
+    named = F.transform(F.filter("all", lambda m: m["contained"] == F.col("most")), lambda m: m["label"])
+    more = matched.select("key", "most", F.explode(named).alias("label")).groupBy("key").agg(F.collect_set("label").alias("more"), F.max("most").alias("contained"))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return base.join(more, "key", "left").select(
         F.col("id").alias(key), "n_words", "n_base", "first_word", "last_word", joined(F.col("base")).alias("base_labels"),

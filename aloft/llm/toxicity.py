@@ -38,9 +38,11 @@ def features(word: str) -> list[str]:
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, rows: int, chars: int) -> list[tuple[str, int]]:
-    """Up to ``rows`` labelled texts of up to ``chars`` characters per class, chosen by a hash of the key."""
+    """About ``rows`` labelled texts of up to ``chars`` characters per class, chosen by a hash of the key."""
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
-    picked = [known.where(F.col("label") == value).orderBy(F.xxhash64("key"), "key").limit(rows) for value in (0, 1)]
+    turn = F.pmod(F.xxhash64("key"), F.lit(1_000_000))
+    share = {r.label: rows / r["count"] for r in known.groupBy("label").count().collect()}
+    picked = [known.where((F.col("label") == value) & (turn < share.get(value, 0.0) * 1_000_000)) for value in (0, 1)]
     found = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.length("text") <= chars)
     return [(r.text, r.label) for r in found.join(F.broadcast(picked[0].union(picked[1])), "key").orderBy("key").select("text", "label").collect()]
 
@@ -85,7 +87,7 @@ def train(sample: list[tuple[str, int]], least: int = 5, features_kept: int = 40
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", rows: int = 3000, chars: int = 20_000) -> SentenceModel:
-    """Train on a bounded sample: up to ``rows`` labelled documents per class of up to ``chars`` characters."""
+    """Train on a bounded sample: about ``rows`` labelled documents per class of up to ``chars`` characters."""
     return train(training_sample(docs, labels, key, text, label, rows, chars))
 
 
