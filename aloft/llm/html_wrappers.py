@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aloft.llm.texts import sized
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|iframe|svg|textarea|title)\b.*?(?:</\1\s*>|$)|<[!?][^>]*>"
@@ -173,7 +174,7 @@ def host_wrappers(pages: DataFrame, url: str, page: str, per_host: int) -> DataF
     """A wrapper for each host, from up to ``per_host`` of its pages, picked by a hash."""
     hosts = pages.select(F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[^/]*//([^/?#]+)", 1)).alias("host"), F.col(page).alias("html"), F.xxhash64(url).alias("at"))
     chosen = hosts.groupBy("host", F.pmod("at", F.lit(per_host)).alias("turn")).agg(F.min("at").alias("at"))
-    picked = hosts.join(chosen.select("host", "at"), ["host", "at"]).where("html is not null").dropDuplicates(["host", "at"])
+    picked = hosts.join(sized(chosen.select("host", "at"), F.length("host") + 8), ["host", "at"]).where("html is not null").dropDuplicates(["host", "at"])
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         w = infer(rows.sort_values("at").html.tolist())
@@ -189,7 +190,8 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str
     """
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[^/]*//([^/?#]+)", 1))
     rows = pages.select(F.col(key).alias("id"), F.col(url).alias("address"), F.col(page).cast("string").alias("html"), host.alias("host"))
-    rows = rows.join(host_wrappers(pages, url, page, per_host), "host", "left")
+    wrappers = host_wrappers(pages, url, page, per_host)
+    rows = rows.join(sized(wrappers, F.length("host") + F.length("region") + F.length(F.to_json("fixed"))), "host", "left")
 
     def read(batches):
         for batch in batches:

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aloft.plans.workspace import checkpoint_root
-
-BROADCAST_HASHES = 1_000_000  # 8 bytes each
+from aloft.llm.texts import sized
 
 def line_hashes(text: Column) -> Column:
     """A hash of every line, trimmed, in order."""
@@ -41,11 +39,7 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", text: str = "text",
     of whose lines go becomes empty. ``lines_dropped`` counts the lines that went.
     """
     found = boilerplate_lines(docs, host, text, ratio, least_pages).select(F.col(host).alias("_host"), F.col("boilerplate").alias("_boilerplate"))
-    checkpoint_root(docs.sparkSession)
-    found = found.checkpoint()
-    hashes = found.agg(F.sum(F.size("_boilerplate") + 1)).first()[0] or 0
-    # a small table goes to the documents; beyond that, documents and table meet by host
-    joined = docs.join(F.broadcast(found) if hashes <= BROADCAST_HASHES else found, F.col(host) == F.col("_host"), "left")
+    joined = docs.join(sized(found, 8 * F.size("_boilerplate") + F.length("_host")), F.col(host) == F.col("_host"), "left")
     lines = F.split(F.col(text), "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains("_boilerplate", F.xxhash64(F.trim(line))))
     some = F.arrays_overlap("_boilerplate", line_hashes(F.col(text)))

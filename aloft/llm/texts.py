@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from aloft.plans.workspace import checkpoint_root
+
+BROADCAST_BYTES = 16_000_000
+
 TextFunction = Callable[[list[str | None]], dict[str, list]]
 
 
@@ -59,6 +63,17 @@ def filter_texts(docs: DataFrame, text: str, make: Callable[[], Callable[[list[s
     return docs.mapInArrow(run, docs.schema)
 
 
+def sized(table: DataFrame, size: Column) -> DataFrame:
+    """The table, worked out once and marked for broadcast if it is small; else it is left to a shuffled join.
+
+    ``size`` gives the bytes of a row.
+    """
+    checkpoint_root(table.sparkSession)
+    table = table.checkpoint()
+    total = table.agg(F.sum(size.cast("long"))).first()[0] or 0
+    return F.broadcast(table) if total <= BROADCAST_BYTES else table
+
+
 def held_out(key: str, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the key, written as text, falls in the held-out fold; false for a null key."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == fold, F.lit(False))
