@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aloft.plans.workspace import checkpoint_root
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -86,9 +88,11 @@ def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
 def packed_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The pieces that :func:`pack` makes, each with its words, joined by spaces.
 
-    Rows are matched by position, so ``docs`` must come straight from storage.
+    Rows are numbered once and checkpointed with their numbers, since a scan
+    planned again after the loss of an executor may cut its input differently.
     """
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    checkpoint_root(docs.sparkSession)
+    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     pieces = pack(rows, "_row", text, **options)
     return (
         rows.select("_row", F.col(key), F.col(text).alias("_text"))

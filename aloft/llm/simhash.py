@@ -178,7 +178,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
     """The documents without near duplicates: of each component the document with the smallest key stays.
 
-    Rows with a null key stay.
+    Documents are told apart by key and text, so rows that share a key, or have
+    none, are judged each by its own text. Repeated rows, equal in both, stay or
+    go together.
     """
-    gone = near_duplicates(docs, key, text, shingle, radius).where(F.col(key) != F.col("component_id")).select(key)
-    return docs.join(gone, key, "left_anti").select(docs.columns)
+    named = docs.select("*", F.struct(F.col(f"`{key}`").alias("key"), F.xxhash64(F.col(f"`{text}`")).alias("text")).alias("_document"))
+    gone = near_duplicates(named, "_document", text, shingle, radius).where(F.col("_document") != F.col("component_id")).select("_document")
+    return named.join(gone, "_document", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

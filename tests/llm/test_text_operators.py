@@ -187,3 +187,11 @@ def test_empty_tables(spark):
     assert toxicity.score_documents(docs, toxicity.train([])).count() == 0
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert html_wrappers.extract(pages).count() == 0
+
+
+def test_near_duplicates_with_shared_or_missing_keys_are_judged_by_their_own_text(spark):
+    copy = "the quick brown fox jumps over the lazy dog near the river bank"
+    rows = [(3, copy), (5, copy), (5, "an altogether different text about trains and their timetables"), (None, copy), (None, "only here do we speak of gardens and rain")]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = [r.text for r in kept.collect()]
+    assert sorted(texts) == sorted({t for _, t in rows})
