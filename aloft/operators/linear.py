@@ -23,7 +23,6 @@ with ``b = 0`` without intercept. A feature with ``sd_j = 0`` gets weight 0.
 
 from __future__ import annotations
 
-import itertools
 import math
 from dataclasses import dataclass, field
 
@@ -202,40 +201,35 @@ class LinearFit:
             (n, float(w)) for n, w in zip(self.features, self.coefficients)]
 
 
-def _objective(Q: np.ndarray, q: np.ndarray, lam1: float, v: np.ndarray) -> float:
-    return 0.5 * float(v @ Q @ v) - float(q @ v) + lam1 * float(np.abs(v).sum())
-
-
 def _solve_l1(Q: np.ndarray, q: np.ndarray, lam1: float) -> np.ndarray:
-    """Exact minimiser of ``1/2 v'Qv - q'v + lam1 |v|_1`` for a small positive-definite ``Q``.
+    """Exact minimiser of ``1/2 v'Qv - q'v + lam1 |v|_1`` for a positive-definite ``Q``, by active sets.
 
-    Every active set and sign pattern is tried: on a fixed pattern the problem
-    is a linear system, a pattern is admissible when its solution has those
-    signs, and the strictly convex optimum is the admissible point with the
-    lowest objective. With p features that is 2^p systems, each with all its
-    sign patterns as right-hand sides.
+    The weight that improves the objective most joins the active set with the
+    sign of its slope. With signs fixed the problem is a linear system; on the
+    way to its solution, a weight that reaches zero leaves the set. Every round
+    lowers the objective, so no active set comes up twice.
     """
-    k = len(q)
-    best_v = np.zeros(k)
-    best_obj = _objective(Q, q, lam1, best_v)
-    for mask in itertools.product((False, True), repeat=k):
-        idx = np.flatnonzero(mask)
-        if idx.size == 0:
-            continue
-        signs = np.array(list(itertools.product((-1.0, 1.0), repeat=idx.size)))  # (m, |A|)
-        rhs = q[idx][None, :] - lam1 * signs
-        try:
-            sol = np.linalg.solve(Q[np.ix_(idx, idx)], rhs.T).T
-        except np.linalg.LinAlgError:
-            continue
-        ok = np.all(np.sign(sol) == signs, axis=1)
-        for vA in sol[ok]:
-            v = np.zeros(k)
-            v[idx] = vA
-            obj = _objective(Q, q, lam1, v)
-            if obj < best_obj:
-                best_obj, best_v = obj, v
-    return best_v
+    v = np.zeros(len(q))
+    signs = np.zeros(len(q))
+    tolerance = 1e-11 * max(1.0, float(np.abs(q).max(initial=0.0)))
+    while True:
+        slope = q - Q @ v
+        gain = np.where(signs == 0, np.abs(slope) - lam1, -np.inf)
+        joining = int(gain.argmax())
+        if gain[joining] <= tolerance:
+            return v
+        signs[joining] = np.sign(slope[joining])
+        while True:
+            on = np.flatnonzero(signs)
+            goal = np.linalg.solve(Q[np.ix_(on, on)], q[on] - lam1 * signs[on])
+            crossing = goal * signs[on] < 0
+            if not crossing.any():
+                v[on] = goal
+                break
+            share = np.where(crossing, v[on] / np.where(crossing, v[on] - goal, 1.0), np.inf)
+            v[on] += share.min() * (goal - v[on])
+            gone = on[share == share.min()]
+            v[gone] = signs[gone] = 0.0
 
 
 def solve_elastic_net(m: Moments, reg_param: float, elastic_net_param: float, fit_intercept: bool,
@@ -341,6 +335,25 @@ class CrossValidation:
         return spark.createDataFrame(rows, schema)
 
 
+def save_search(search: CrossValidation, spark: SparkSession, path: str) -> None:
+    """Save every candidate with its score and its model refitted on all training rows; refuses an existing path."""
+    total = merge_all(search.fold_moments.values())
+    fits = [fit_from_moments(total, c) for c in search.grid]
+    rows = [(i, c.reg_param, c.fit_intercept, c.elastic_net_param, float(search.avg_rmse[i]), i == search.best_index,
+             float(f.intercept), f.features, [float(w) for w in f.coefficients])
+            for i, (c, f) in enumerate(zip(search.grid, fits))]
+    schema = ("candidate int, reg_param double, fit_intercept boolean, elastic_net_param double, avg_rmse double, "
+              "is_best boolean, intercept double, features array<string>, coefficients array<double>")
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("errorifexists").parquet(path)
+
+
+def load_best(spark: SparkSession, path: str) -> LinearFit:
+    """The best model of a search saved by :func:`save_search`."""
+    r = spark.read.parquet(path).where("is_best").first()
+    return LinearFit(list(r.features), np.array(r.coefficients), r.intercept,
+                     Candidate(r.reg_param, r.fit_intercept, r.elastic_net_param))
+
+
 def cross_validate_exact(train: DataFrame, grid: list[Candidate] = DEFAULT_GRID,
                          features: list[str] = FEATURE_COLUMNS, label: str = "label",
                          fold_col: str = "fold") -> CrossValidation:

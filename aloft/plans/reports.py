@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aloft.operators import approx, records, reports
+from aloft.operators.drift import feature_drift
 from aloft.sources import tables
 
 
@@ -127,3 +128,8 @@ def dedup_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_flight_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.conflicting_flight_versions(_flights(spark, data_dir))
+
+
+def scoring_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the take-off requests have moved from the flights that the model is trained on."""
+    return feature_drift(tables.flight_records(spark, data_dir), tables.departures(spark, data_dir))

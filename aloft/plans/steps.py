@@ -33,7 +33,7 @@ def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid data lines typed into the 29 columns with NA as zero (malformed lines are left out)."""
-    return lines.parse_valid_lines(tables.ontime_lines(spark, data_dir))
+    return lines.parse_valid_lines(tables.ontime_lines(spark, data_dir), missing="zero")
 
 
 def drop_post_takeoff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ from aloft.operators.linear import DEFAULT_GRID, Candidate, CrossValidation
 from aloft.plans.workspace import new_folder
 from aloft.schema import FEATURE_COLUMNS
 from aloft.sources import lines, tables
+from aloft.sources.text_files import numbered_lines, placed_lines
 
 RIDGE = Candidate(0.01, True, 0.0)
 
@@ -48,13 +49,22 @@ def train_and_evaluate(flights: DataFrame, grid: list[Candidate] = DEFAULT_GRID,
     Examples are the flown flights (cancelled 0 or null) with nulls as 0 and
     clocks in minutes; diverted and repeated rows stay. The keyed split puts a
     row on the training side when its md5 bucket is below 60%, and in fold
-    ``bucket mod folds``. Scoring every candidate takes one aggregate pass
-    over the training side, so nothing is cached.
+    ``bucket mod folds``.
     """
     ex = examples.model_examples(flights, keep=(key,))
-    split = examples.keyed_split(ex, key=key, folds=folds, seed=seed)
-    train = split.where("is_train").select(*FEATURE_COLUMNS, "label", "fold")
-    cv = linear.cross_validate_exact(train, grid)
+    return tune_and_test(examples.keyed_split(ex, key=key, folds=folds, seed=seed), grid)
+
+
+def tune_and_test(split: DataFrame, grid: list[Candidate] = DEFAULT_GRID) -> TrainingRun:
+    """Tune on the rows with ``is_train``, by their ``fold``, and evaluate the winner on the others.
+
+    The training side is cached while the search reads it.
+    """
+    train = split.where("is_train").select(*FEATURE_COLUMNS, "label", "fold").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cv = linear.cross_validate_exact(train, grid)
+    finally:
+        train.unpersist()
     test = split.where(~F.col("is_train"))
     metrics = test.select("label", cv.best_fit.prediction().alias("prediction")).agg(
         *M.regression_metric_columns())
@@ -103,6 +113,78 @@ def train_and_evaluate_from_lines(spark: SparkSession, data_dir: str) -> DataFra
         F.lit(best.elastic_net_param).alias("elastic_net_param"), "*")
 
 
+def train_from_text(spark: SparkSession, input_path: str, output_path: str, landed_path: str,
+                    grid: list[Candidate] = DEFAULT_GRID, folds: int = 3) -> DataFrame:
+    """The whole job from on-time text files at ``input_path``: land, tune, evaluate, write the metrics row.
+
+    Typed flights and malformed lines (with their reason) land under
+    ``landed_path``. Sides and folds come from a hash of the line's text, so
+    file names and the order of lines do not matter. Neither output path may exist.
+    """
+    with numbered_lines(placed_lines(spark.read.text(input_path))) as raw:
+        dealt = examples.keyed_split(raw, key="line", folds=folds)
+        rows = lines.landing_rows(dealt, keep=("source_file", "line_no", "is_train", "fold"))
+        rows.write.partitionBy("outcome").mode("errorifexists").parquet(landed_path)
+    flights = spark.read.schema(rows.schema).parquet(landed_path).where(F.col("outcome") == "flights")
+    run = tune_and_test(examples.model_examples(flights, keep=("is_train", "fold")), grid)
+    run.metrics.write.mode("errorifexists").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
+def score_with_search(spark: SparkSession, model_path: str, requests_path: str, output_path: str) -> DataFrame:
+    """Score the take-off requests at ``requests_path`` with the best model of a saved search.
+
+    Writes ``request_id`` and ``prediction`` to ``output_path``, which must not exist, and returns them.
+    """
+    requests = examples.request_features(spark.read.parquet(requests_path))
+    scored = linear.load_best(spark, model_path).transform(requests).select("request_id", "prediction")
+    scored.write.mode("errorifexists").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
+def score_with_tuned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune on the flight records and save the search; then score all requests from the saved folder alone."""
+    out = new_folder(spark, "tuned-search")
+    search = train_and_evaluate(tables.flight_records(spark, data_dir)).cross_validation
+    linear.save_search(search, spark, f"{out}/search")
+    return score_with_search(spark, f"{out}/search", tables.table_path(data_dir, "departures"), f"{out}/predictions")
+
+
+def backtest(flights: DataFrame, candidate: Candidate = RIDGE) -> DataFrame:
+    """Error of a model retrained every month on all earlier months, for each month but the first.
+
+    One pass gives each month's moments; the model of a month comes from the
+    merged moments of those before it. A second pass scores every flight with
+    its month's model.
+    """
+    spark = flights.sparkSession
+    ex = examples.model_examples(flights, keep=("year", "month"))
+    names = [*FEATURE_COLUMNS, "label"]
+    months = linear.moments_frame(ex, names, ["year", "month"]).orderBy("year", "month").collect()  # one row per month
+    fits, past = [], None
+    for row in months:
+        if past is not None:
+            fit = linear.fit_from_moments(past, candidate)
+            fits.append((row.year, row.month, past.n, float(fit.intercept), [float(w) for w in fit.coefficients]))
+        now = linear.Moments.from_row(row, names)
+        past = now if past is None else past.merge(now)
+    models = spark.createDataFrame(fits, "year int, month int, train_rows long, intercept double, weights array<double>")
+    prediction = F.col("intercept")
+    for i, name in enumerate(FEATURE_COLUMNS):
+        prediction = prediction + F.col("weights")[i] * F.col(name)
+    error = prediction - F.col("label")
+    scored = ex.join(F.broadcast(models), ["year", "month"]).select("year", "month", "train_rows", error.alias("error"))
+    return scored.groupBy("year", "month").agg(
+        F.first("train_rows").alias("train_rows"), F.count(F.lit(1)).alias("test_rows"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"), F.avg(F.abs("error")).alias("mae"),
+        F.avg("error").alias("mean_error"))
+
+
+def backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a ridge model retrained every month would have done on the month that followed."""
+    return backtest(tables.flight_records(spark, data_dir))
+
+
 # --- MLlib path ---------------------------------------------------------------
 
 def assembled_split(flights: DataFrame, keep: tuple[str, ...] = ("flight_id",)) -> DataFrame:

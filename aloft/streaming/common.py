@@ -62,9 +62,3 @@ def run(writer_builder: Callable[[], object], available_now: bool = True,
         if query.exception() is not None:
             raise query.exception()
     return query
-
-
-def final_watermark(query: StreamingQuery) -> str | None:
-    """The event-time watermark a finished query reached (ISO text), if any."""
-    progress = query.lastProgress or {}
-    return (progress.get("eventTime") or {}).get("watermark")

@@ -1,11 +1,10 @@
 """Ingest on-time text files as they land in a folder.
 
-Files land under ``<watch>/source_file=<name>/``; each is read whole (a landed
-file is a bounded unit of about 15,000 lines), cut into numbered lines, and
-each micro-batch writes valid typed rows to the flights table and invalid lines
-to the quarantine table. The file source records every processed file in the
-checkpoint, and both writes go to a folder named by the micro-batch id that a
-replay overwrites, so a file's lines land exactly once across restarts.
+Files land under ``<watch>/source_file=<name>/``. Each micro-batch classifies
+its lines once and writes them once: valid lines as typed flights, the others to
+a quarantine. The file source records every processed file in the checkpoint,
+and the write goes to a folder named by the micro-batch id that a replay
+overwrites, so a file's lines land exactly once across restarts.
 """
 
 from __future__ import annotations
@@ -14,39 +13,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aloft.schema import ONTIME_COLUMNS
 from aloft.sources import lines as L
+from aloft.sources.text_files import numbered_lines, placed_lines
 from aloft.streaming.common import run
 
 LANDED_SCHEMA = T.StructType([T.StructField("value", T.StringType()), T.StructField("source_file", T.StringType())])
 
 
-def numbered_lines(files: DataFrame) -> DataFrame:
-    """``(source_file, line_no, line)`` from whole-file rows; the final line break ends the last line."""
-    body = F.regexp_replace("value", "\n$", "")
-    return (files.select("source_file", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-            .select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
-
-
-def ingest_files(spark: SparkSession, watch_dir: str, flights_root: str, quarantine_root: str, checkpoint: str,
+def ingest_files(spark: SparkSession, watch_dir: str, landed_root: str, checkpoint: str,
                  max_files: int | None = None, available_now: bool = True):
-    """Append typed rows of valid lines to ``flights_root`` and bad lines to ``quarantine_root``."""
+    """Append the lines of new files to ``landed_root``; see :func:`landed_flights` and :func:`quarantined_lines`."""
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    landed = numbered_lines(reader.text(watch_dir, wholetext=True))
+    placed = placed_lines(reader.text(watch_dir))
 
-    def land(df: DataFrame, batch_id: int) -> None:
-        batch = df.persist()
-        try:
-            L.parse_valid_lines(batch).write.mode("overwrite").parquet(f"{flights_root}/batch={batch_id}")
-            L.quarantine_lines(batch).write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
-        finally:
-            batch.unpersist()
+    def land(batch: DataFrame, batch_id: int) -> None:
+        with numbered_lines(batch) as numbered:
+            L.landing_rows(numbered).write.partitionBy("outcome").mode("overwrite").parquet(f"{landed_root}/batch={batch_id}")
 
-    return run(lambda: landed.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint),
+    return run(lambda: placed.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint),
                available_now)
 
 
-def landed_table(spark: SparkSession, root: str) -> DataFrame:
-    """All rows a file-ingest job has written under ``root`` (the batch folders unioned)."""
-    return spark.read.parquet(root).drop("batch")
+def landed_flights(spark: SparkSession, landed_root: str) -> DataFrame:
+    """All typed flights that a file-ingest job has written."""
+    landed = spark.read.parquet(landed_root).where(F.col("outcome") == "flights")
+    return landed.select("source_file", "line_no", *ONTIME_COLUMNS)
+
+
+def quarantined_lines(spark: SparkSession, landed_root: str) -> DataFrame:
+    """All malformed lines that a file-ingest job has set aside, with their reason."""
+    landed = spark.read.parquet(landed_root).where(F.col("outcome") == "quarantine")
+    return landed.select("source_file", "line_no", "line", "reason")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aloft.operators import changes
 from aloft.schema import ONTIME_COLUMNS, departures_schema, flight_records_schema, flight_updates_schema
+from aloft.sources.snapshots import SnapshotTable
 from aloft.streaming import departures as D
 from aloft.streaming import updates as U
 
@@ -135,8 +136,7 @@ def test_departure_counts_drop_late_requests_and_count_flights_once(spark, scrat
     land = os.path.join(scratch, "land")
     src.write.mode("append").parquet(land)
     D.departure_counts_by_origin(spark, land, f"{scratch}/out", f"{scratch}/ckpt")
-    emitted = spark.read.parquet(f"{scratch}/out")
-    final = D.complete_open_groups(emitted, D.count_departures(D.departure_events(src)), ["origin", "window_start"])
+    final = SnapshotTable(spark, f"{scratch}/out").read()
     assert {(r["origin"], r["window_start"]): r["flights"] for r in final.collect()} == batch
 
 
@@ -185,3 +185,16 @@ def test_merge_on_read_table_replays_and_remerges_without_change(spark, scratch)
     for other in (again, compacted):
         assert first.exceptAll(other).count() == 0 and other.exceptAll(first).count() == 0
     assert {r["flight_id"]: r["arr_delay"] for r in changes.current_flights(compacted).collect()} == EXPECTED
+
+
+def test_windows_and_sessions_take_in_requests_that_land_last_but_were_made_first(spark, scratch):
+    reqs = [_request(i, 5, "N10AB", flight=i, dep=dep, day=day)
+            for i, (dep, day) in enumerate([(905, 9), (1200, 9), (805, 3), (950, 3), (800, 9), (810, 9), (855, 3)])]
+    land = os.path.join(scratch, "land")
+    for picks in ([0, 1], [2, 3], [4, 5, 6]):
+        _land(spark, reqs, departures_schema(), land, picks)
+        D.departure_counts_by_origin(spark, land, f"{scratch}/counts", f"{scratch}/counts-ckpt")
+        D.departure_sessions_by_aircraft(spark, land, f"{scratch}/sessions", f"{scratch}/sessions-ckpt")
+    src = spark.createDataFrame(reqs, departures_schema())
+    for name, expected in (("counts", D.count_departures(D.departure_events(src))), ("sessions", D.aircraft_sessions_batch(src))):
+        assert sorted(SnapshotTable(spark, f"{scratch}/{name}").read().collect()) == sorted(expected.collect())
