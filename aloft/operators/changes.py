@@ -46,28 +46,38 @@ def initial_state(flights: DataFrame) -> DataFrame:
 
 
 def apply_changes(state: DataFrame, latest: DataFrame) -> DataFrame:
-    """Apply per-flight winning changes to a versioned flights table (one full outer join on flight_id).
+    """Apply per-flight winning changes to a versioned flights table.
 
     A change replaces the row only when it is newer than the version already
     applied; a delete leaves a tombstone so that an older upsert arriving
     later cannot bring the flight back.
+
+    The table is only ever the left side of a join with the changes, so a small
+    feed is broadcast to it and the table is not shuffled. Flights it lacks are
+    added from the changes; finding them reads the table's ids alone.
     """
     s = state.alias("s")
     c = latest.alias("c")
-    j = s.join(c, F.col("s.flight_id") == F.col("c.flight_id"), "full_outer")
     applied = F.struct(F.col("s._received_at"), F.col("s._update_id"))
     incoming = F.struct(F.col("c.received_at"), F.col("c.update_id"))
     newer = F.col("c.update_id").isNotNull() & (F.col("s._update_id").isNull() | (incoming > applied))
-    is_delete = F.col("c.kind") == "delete"
-    cols = [F.coalesce(F.col("s.flight_id"), F.col("c.flight_id")).alias("flight_id")]
-    for name in ONTIME_COLUMNS:
-        cols.append(F.when(newer, F.when(~is_delete, F.col(f"c.{name}"))).otherwise(F.col(f"s.{name}")).alias(name))
-    cols += [
+    is_delete = F.col("kind") == "delete"
+    kept = s.join(c, F.col("s.flight_id") == F.col("c.flight_id"), "left").select(
+        F.col("s.flight_id"),
+        *(F.when(newer, F.when(~is_delete, F.col(f"c.{n}"))).otherwise(F.col(f"s.{n}")).alias(n) for n in ONTIME_COLUMNS),
         F.when(newer, F.col("c.received_at")).otherwise(F.col("s._received_at")).alias("_received_at"),
         F.when(newer, F.col("c.update_id")).otherwise(F.col("s._update_id")).alias("_update_id"),
         F.when(newer, is_delete).otherwise(F.coalesce(F.col("s._deleted"), F.lit(False))).alias("_deleted"),
-    ]
-    return j.select(*cols)
+    )
+    known = state.select("flight_id").join(latest.select("flight_id"), "flight_id", "left_semi")
+    added = latest.join(known, "flight_id", "left_anti").where("update_id is not null").select(
+        "flight_id",
+        *(F.when(~is_delete, F.col(n)).alias(n) for n in ONTIME_COLUMNS),
+        F.col("received_at").alias("_received_at"),
+        F.col("update_id").alias("_update_id"),
+        is_delete.alias("_deleted"),
+    )
+    return kept.unionByName(added)
 
 
 def current_flights(state: DataFrame) -> DataFrame:
