@@ -1,10 +1,12 @@
 """Class-based bigram language model after Brown et al., with classes from exchange clustering.
 
-P(word | previous word) = P(class | previous class) · P(word | class). The most
-frequent words are clustered by exchange: each moves to the class that raises
-the likelihood of the corpus most, until few moves are left. Rarer words have a
-class by their length. Word counts cover the whole corpus: frequent words are
-looked up in a table of bounded size, the others by a join.
+P(word | previous word) = P(class | previous class) · P(word | class). Every word
+of the training texts has a class found by exchange: words move to the class that
+raises the likelihood of the corpus most. The most frequent ones start, one at a
+time; then all words move in rounds, in tasks that know how often each word
+stands beside each class. Only words never seen in training have a class by
+their length. Frequent words are looked up in a table of bounded size, the
+others by a join.
 """
 
 from __future__ import annotations
@@ -14,21 +16,26 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aloft.llm.texts import words
+from aloft.llm.texts import sized, words
 from aloft.plans.workspace import checkpoint_root
 
 END = b""  # no word is empty
-LENGTHS = 8  # classes of words outside the clustered vocabulary
+LENGTHS = 8  # classes of words never seen in training
 ADDED = 0.1  # to every word count
 
 
 def name(word: bytes) -> int:
-    """A word's 64-bit hash, by which words are counted and joined."""
-    return xxhash.xxh64_intdigest(word) - 2**63
+    """A number for a word, by which words are counted and joined: its hash, with its length class in the last four bits."""
+    return (xxhash.xxh64_intdigest(word) - 2**63) & ~15 | min((len(word) + 1) // 2, LENGTHS)
+
+
+def entropy(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -61,7 +68,6 @@ def exchange(pairs: np.ndarray, movable: int, classes: int, rounds: int = 8) ->
     member[np.arange(units), of] = 1
     right, left = pairs @ member, pairs.T @ member  # of each unit, by the class of its neighbour
     table = member.T @ right
-    h = lambda x: x * np.log(np.maximum(x, 1))
     for _ in range(rounds):
         moved = 0
         for w in range(movable):
@@ -73,10 +79,10 @@ def exchange(pairs: np.ndarray, movable: int, classes: int, rounds: int = 8) ->
             table[a, a] -= own
             rows, columns = table.sum(axis=1), table.sum(axis=0)
             some = table[:classes]
-            gain = (h(some + r) - h(some)).sum(axis=1) + (h(table[:, :classes].T + l) - h(table[:, :classes].T)).sum(axis=1)
+            gain = (entropy(some + r) - entropy(some)).sum(axis=1) + (entropy(table[:, :classes].T + l) - entropy(table[:, :classes].T)).sum(axis=1)
             corner = np.diag(table)[:classes]  # row and column cross there
-            gain += h(corner + r[:classes] + l[:classes] + own) + h(corner) - h(corner + r[:classes]) - h(corner + l[:classes])
-            gain -= h(rows[:classes] + r.sum() + own) - h(rows[:classes]) + h(columns[:classes] + l.sum() + own) - h(columns[:classes])
+            gain += entropy(corner + r[:classes] + l[:classes] + own) + entropy(corner) - entropy(corner + r[:classes]) - entropy(corner + l[:classes])
+            gain -= entropy(rows[:classes] + r.sum() + own) - entropy(rows[:classes]) + entropy(columns[:classes] + l.sum() + own) - entropy(columns[:classes])
             b = int(gain.argmax())
             table[b] += r
             table[:, b] += l
@@ -92,17 +98,114 @@ def exchange(pairs: np.ndarray, movable: int, classes: int, rounds: int = 8) ->
     return of
 
 
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """``a``, ``b`` and ``n`` of every distinct pair of neighbouring tokens, by name; each text lies between end tokens."""
+
+    def count(batches):
+        for batch in batches:
+            for start in range(0, len(batch), 2000):
+                number = {END: 0}
+                found = [0]
+                for text in batch.text.iloc[start : start + 2000]:
+                    found += [number.setdefault(w, len(number)) for w in words(text)]
+                    found.append(0)
+                at = np.array(found)
+                pairs, n = np.unique(at[:-1] * len(number) + at[1:], return_counts=True)
+                names = np.array([name(w) for w in number])
+                yield pd.DataFrame({"a": names[pairs // len(number)], "b": names[pairs % len(number)], "n": n})
+
+    return texts.mapInPandas(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+
+
+def neighbour_classes(pairs: DataFrame, placed: DataFrame, k: int) -> DataFrame:
+    """``name``, ``own`` class, and ``slots`` with their ``counts``: how often each class follows the word (slot: the class) or precedes it (k more)."""
+    side = lambda word, other, at: F.struct(F.col(word).alias("name"), F.col(other).alias("other"), F.lit(at).alias("side"))
+    beside = pairs.select(F.explode(F.array(side("a", "b", 0), side("b", "a", k))).alias("s"), "n").select("s.name", "s.other", "s.side", "n")
+    classes = placed.select(F.col("name").alias("other"), "class")
+    summed = beside.join(classes, "other").groupBy("name", (F.col("side") + F.col("class")).alias("slot")).agg(F.sum("n").alias("n"))
+    own = placed.select("name", (-1 - F.col("class")).alias("slot"), F.lit(0).cast("long").alias("n"))  # spares a join
+    lists = summed.union(own).groupBy("name").agg(F.collect_list(F.struct("slot", "n")).alias("all"))
+    found = F.filter("all", lambda x: x["slot"] >= 0)
+    return lists.select("name", (-1 - F.array_min("all")["slot"]).alias("own"), found["slot"].alias("slots"), found["n"].alias("counts"))
+
+
+def class_pairs(beside: DataFrame, k: int) -> np.ndarray:
+    """How often each class follows each."""
+
+    def add(batches):
+        total = np.zeros(k * k, np.int64)
+        for batch in batches:
+            slots, counts = (batch.column(c).flatten().to_numpy() for c in ("slots", "counts"))
+            own = np.repeat(batch.column("own").to_numpy(), np.diff(batch.column("slots").offsets.to_numpy()))
+            after = slots < k
+            np.add.at(total, own[after] * k + slots[after], counts[after])
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"pair": pa.array(at, pa.int64()), "n": pa.array(total[at], pa.int64())})
+
+    table = np.zeros(k * k)
+    for row in beside.mapInArrow(add, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        table[row.pair] = row.n
+    return table.reshape(k, k)
+
+
+def best_classes(own: np.ndarray, starts: np.ndarray, slots: np.ndarray, counts: np.ndarray, table: np.ndarray, classes: int) -> np.ndarray:
+    """The class, of the first ``classes``, in which each word raises the likelihood most while all others stay.
+
+    A word's slots begin at its place in ``starts``. What a word adds to its own
+    class is taken out before classes are compared.
+    """
+    beside = np.vstack([table[:classes].T, table[:, :classes]])  # by slot and class
+    word = np.repeat(np.arange(len(own)), np.diff(np.r_[starts, len(slots)]))
+    held = beside[slots]
+    here = np.flatnonzero(own[word] < classes)
+    held[here, own[word[here]]] -= counts[here]
+    held = np.maximum(held, 0)
+    gain = np.add.reduceat(entropy(held + counts[:, None]) - entropy(held), starts)
+    after = slots < len(table)
+    for total, side in ((table.sum(axis=1), after), (table.sum(axis=0), ~after)):
+        n = np.bincount(word[side], counts[side], len(own))
+        whole = np.repeat(total[None, :classes], len(own), axis=0)
+        inside = np.flatnonzero(own < classes)
+        whole[inside, own[inside]] -= n[inside]
+        gain -= entropy(whole + n[:, None]) - entropy(whole)
+    return gain.argmax(axis=1)
+
+
+def moved(beside: DataFrame, table: np.ndarray, classes: int, turn: int) -> DataFrame:
+    """``name`` and new ``class`` of every word. Words without a learned class move, and half of the others, or neighbours would move past each other."""
+
+    def move(batches):
+        for batch in batches:
+            names, own = (batch.column(c).to_numpy() for c in ("name", "own"))
+            new = own.copy()
+            offsets = batch.column("slots").offsets.to_numpy()
+            offsets = offsets - offsets[0]
+            slots, counts = (batch.column(c).flatten().to_numpy() for c in ("slots", "counts"))
+            for i in range(0, len(own), 500):
+                j = min(i + 500, len(own))
+                part = slice(offsets[i], offsets[j])
+                new[i:j] = best_classes(own[i:j], offsets[i:j] - offsets[i], slots[part], counts[part], table, classes)
+            stay = (own == classes) | (own < classes) & ((names >> 4) % 2 != turn % 2)  # the end token has a class of its own
+            yield pa.RecordBatch.from_pydict({"name": batch.column("name"), "class": pa.array(np.where(stay, own, new), pa.int32())})
+
+    return beside.mapInArrow(move, "name long, class int")
+
+
+def likelihood(table: np.ndarray) -> float:
+    return float(entropy(table).sum() - entropy(table.sum(axis=0)).sum() - entropy(table.sum(axis=1)).sum())
+
+
 @dataclass(frozen=True)
 class ClassModel:
     """The trained model.
 
-    ``known``: unit and count of frequent words; ``unit_class``; ``transitions``:
-    log10 P(class | class); ``emissions``: log10 of each class's word total;
-    ``tokens``, ``distinct``: of the training texts; ``counts``: all word counts.
+    ``known``: class and count of frequent words and the end token;
+    ``transitions``: log10 P(class | class); ``emissions``: log10 of each class's
+    word total; ``tokens``, ``distinct``: of the training texts; ``counts``:
+    name, count and class of all words.
     """
 
     known: dict[bytes, tuple[int, int]]
-    unit_class: np.ndarray
     transitions: np.ndarray
     emissions: np.ndarray
     tokens: int
@@ -110,22 +213,20 @@ class ClassModel:
     counts: DataFrame
 
 
-def units_of(found: list[bytes], known: dict[bytes, tuple[int, int]], clustered: int) -> list[int]:
-    """Each word's unit: its own, or that of its length."""
-    return [known[w][0] if w in known else clustered + min((len(w) + 1) // 2, LENGTHS) for w in found]
-
-
-def fit(docs: DataFrame, text: str = "text", clustered: int = 1000, classes: int = 50, looked_up: int = 50_000) -> ClassModel:
-    """Count words and class pairs over all documents; cluster the ``clustered`` most frequent words into ``classes``.
+def fit(docs: DataFrame, text: str = "text", clustered: int = 1000, classes: int = 50, looked_up: int = 50_000, rounds: int = 6) -> ClassModel:
+    """Count words and their pairs over all documents, and cluster all words into ``classes``.
 
-    ``looked_up`` bounds the table of frequent words that tasks hold; it changes
-    the speed alone. A null text is a text without words.
+    The ``clustered`` most frequent words are exchanged one at a time to start
+    with. Then all words move, up to ``rounds`` times, until the likelihood gains
+    less than a thousandth; the likeliest clustering is kept. ``looked_up``
+    bounds the table of frequent words that tasks hold; it changes the speed
+    alone. A null text is a text without words.
     """
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
+    checkpoint_root(spark)
     texts = docs.select(F.col(text).cast("string").alias("text"))
     counts = word_counts(texts).checkpoint()
-    kind = F.when(F.length("word") == 0, 0).otherwise(F.least(F.floor((F.length("word") + 1) / 2), F.lit(LENGTHS))).alias("kind")
-    sums = {r.kind: (r.n, r.v) for r in counts.groupBy(kind).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     level = F.floor(16 * F.log2("n"))  # a few hundred levels at most, whatever the corpus
     least, held = None, 0
     for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
@@ -133,41 +234,52 @@ def fit(docs: DataFrame, text: str = "text", clustered: int = 1000, classes: int
         if held > looked_up:
             break
         least = row.level
-    frequent = counts.where((F.length("word") > 0) & (level >= F.lit(least))).select("word", "n").toPandas()
+    frequent = counts.where((F.length("word") == 0) | (level >= F.lit(least))).select("name", "word", "n").toPandas()
     frequent = frequent.sort_values(["n", "word"], ascending=[False, True])
-    top = [(bytes(w), int(n)) for w, n in zip(frequent.word, frequent.n)]
-    clustered = min(clustered, len(top))
-    known = {w: (i if i < clustered else clustered + min((len(w) + 1) // 2, LENGTHS), n) for i, (w, n) in enumerate(top)}
-    units = clustered + LENGTHS + 1  # the end token has the first unit behind the clustered words
+    top = [(int(i), bytes(w), int(n)) for i, w, n in zip(frequent.name, frequent.word, frequent.n)]
+    first = [i for i, w, _ in top if w != END][:clustered]
+    clustered = len(first)
+    k = classes + LENGTHS + 1  # the end token has the first class behind the learned ones
+    pairs = pair_counts(texts).checkpoint()
 
-    def pairs(batches):
-        seen = np.zeros(units * units, np.int64)
-        for batch in batches:
-            for t in batch.text:
-                u = np.array([clustered, *units_of(words(t), known, clustered), clustered])
-                np.add.at(seen, u[:-1] * units + u[1:], 1)
-        at = np.flatnonzero(seen)
-        yield pd.DataFrame({"pair": at, "n": seen[at]})
-
-    table = np.zeros(units * units)
-    for row in texts.mapInPandas(pairs, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas().itertuples():
-        table[row.pair] = row.n
-    table = table.reshape(units, units)
-    unit_class = exchange(table, clustered, classes)
-    k = classes + LENGTHS + 1
-    member = np.zeros((units, k))
-    member[np.arange(units), unit_class] = 1
-    between = member.T @ table @ member
+    units = clustered + LENGTHS + 1
+    unit = F.broadcast(spark.createDataFrame(list(zip(first, range(clustered))), "name long, unit int"))
+    of = lambda side: F.coalesce(f"{side}_unit", clustered + F.col(side).bitwiseAND(F.lit(15))).cast("int")
+    numbered = pairs
+    for side in ("a", "b"):
+        numbered = numbered.join(unit.select(F.col("name").alias(side), F.col("unit").alias(f"{side}_unit")), side, "left")
+    table = np.zeros((units, units))
+    seen = numbered.groupBy(of("a").alias("x"), of("b").alias("y")).agg(F.sum("n").alias("n")).toPandas()
+    table[seen.x, seen.y] = seen.n
+    start = exchange(table, clustered, classes)[:clustered].tolist()
+
+    begun = F.broadcast(spark.createDataFrame(list(zip(first, start)), "name long, begun int"))
+    by_length = classes + F.col("name").bitwiseAND(F.lit(15))
+    placed = counts.select("name").join(begun, "name", "left").select("name", F.coalesce("begun", by_length).cast("int").alias("class"))
+    for turn in range(rounds + 1):
+        placed = sized(placed, F.lit(12))
+        beside = neighbour_classes(pairs, placed, k).checkpoint()
+        now = class_pairs(beside, k)
+        value = likelihood(now)
+        gain = value - likelihood(between) if turn > 1 else np.inf  # the first turn gives every word a learned class
+        if gain > 0:
+            kept, between = placed, now
+        if gain < abs(value) / 1000:
+            break
+        placed = moved(beside, now, classes, turn)
+
+    counts = sized(counts.join(kept, "name").select("name", "n", "class"), F.lit(20))
     overall = (between.sum(axis=0) + 1) / (between.sum() + k)
     transitions = np.log10((between + 10 * overall) / (between.sum(axis=1, keepdims=True) + 10))
-    sizes = np.bincount(unit_class[:clustered], minlength=k) + 0.0
-    totals = np.bincount(unit_class[:clustered], [n for _, n in top[:clustered]], k) if clustered else np.zeros(k)
-    for i in range(LENGTHS + 1):
-        inside = [n for w, n in top[:clustered] if min((len(w) + 1) // 2, LENGTHS) == i]
-        n, v = sums.get(i, (0, 0))
-        totals[classes + i], sizes[classes + i] = n - sum(inside), v - len(inside) + 1  # one more for words never seen
-    tokens, distinct = (sum(x[i] for x in sums.values()) for i in (0, 1))
-    return ClassModel(known, unit_class, transitions, np.log10(np.maximum(totals + ADDED * sizes, ADDED)), tokens, distinct, counts)
+    totals, sizes = np.zeros(k), np.zeros(k)
+    sizes[classes:] = 1  # for words never seen
+    for row in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
+        totals[row["class"]] += row.n
+        sizes[row["class"]] += row.v
+    looked = spark.createDataFrame([(i,) for i, _, _ in top], "name long")
+    class_of = {r.name: r["class"] for r in counts.join(F.broadcast(looked), "name").collect()}
+    known = {w: (class_of[i], n) for i, w, n in top}
+    return ClassModel(known, transitions, np.log10(np.maximum(totals + ADDED * sizes, ADDED)), tokens, distinct, counts)
 
 
 def score(docs: DataFrame, model: ClassModel, key: str = "doc_id", text: str = "text", extra: dict[str, Column] | None = None) -> DataFrame:
@@ -179,40 +291,46 @@ def score(docs: DataFrame, model: ClassModel, key: str = "doc_id", text: str = "
     text is an empty one: an end token alone.
     """
     extra = extra or {}
-    known, unit_class, transitions, emissions = model.known, model.unit_class, model.transitions, model.emissions
-    clustered = len(unit_class) - LENGTHS - 1
+    known, transitions, emissions = model.known, model.transitions, model.emissions
+    k = len(emissions)
+    classes = k - LENGTHS - 1
     logs = {w: float(np.log10(n + ADDED)) for w, (_, n) in known.items()}
-    least = float(np.log10(ADDED))
+    class_of = {w: c for w, (c, _) in known.items()}
 
     def rows(batches):
         for batch in batches:
             for start in range(0, len(batch), 500):
                 out = []
                 for row, t in zip(batch.row.iloc[start : start + 500], batch.text.iloc[start : start + 500]):
-                    found = words(t)
-                    c = unit_class[[clustered, *units_of(found, known, clustered), clustered]]
-                    rare = Counter(w for w in found if w not in known)
-                    total = sum(logs[w] for w in found if w in known)
-                    places = transitions[c[:-1], c[1:]].sum() - emissions[c[1:]].sum()
-                    out.append((row, name(str(row).encode()), 0, len(found) + 1, len(found) - sum(rare.values()), total, float(places)))
-                    out += [(row, name(w), n, 0, 0, 0.0, 0.0) for w, n in rare.items()]
-                yield pd.DataFrame(out, columns=["row", "name", "times", "n_tokens", "n_known", "logs", "places"])
+                    found = [END, *words(t), END]
+                    c = np.array([class_of.get(w, -1) for w in found])
+                    rare = c < 0
+                    alone = name(b" %d" % row)  # no word has a space, so this joins nothing
+                    open_pairs = rare[:-1] | rare[1:]
+                    own = c[1:][~rare[1:]]
+                    places = transitions[c[:-1], c[1:]][~open_pairs].sum() - emissions[own].sum()
+                    total = sum(logs[w] for w in found[1:] if w in logs)
+                    out.append((row, alone, alone, 0, 0, 0, len(found) - 1, len(own), total, float(places)))
+                    for (a, b), n in Counter((found[i], found[i + 1]) for i in np.flatnonzero(open_pairs).tolist()).items():
+                        sides = [(alone, class_of[w]) if w in class_of else (name(w), -1) for w in (a, b)]
+                        out.append((row, sides[0][0], sides[1][0], sides[0][1], sides[1][1], n, 0, 0, 0.0, 0.0))
+                yield pd.DataFrame(out, columns=["row", "a", "b", "a_known", "b_known", "times", "n_tokens", "n_known", "logs", "places"])
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), F.col(text).cast("string").alias("text"), *(c.alias(n) for n, c in extra.items()))
-    parts = numbered.select("row", "text").mapInPandas(rows, "row long, name long, times int, n_tokens long, n_known long, logs double, places double")
-    end = model.counts.where(F.length("word") == 0).select("n").first()
-    ends = end.n if end else 0
-    rarer = model.counts.select("name", "n")
-    seen = F.coalesce("n", F.lit(0))
-    sums = (
-        parts.join(rarer, "name", "left")
-        .groupBy("row")
-        .agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            (F.sum("n_known") + F.sum(F.when(seen > 0, F.col("times")).otherwise(0)) + int(ends > 0)).alias("n_known"),
-            (F.sum("logs") + F.sum(F.col("times") * F.log10(seen + ADDED)) + (float(np.log10(ends + ADDED)) if ends else least)).alias("logs"),
-            F.sum("places").alias("places"),
-        )
+    fields = "row long, a long, b long, a_known int, b_known int, times int, n_tokens long, n_known long, logs double, places double"
+    parts = numbered.select("row", "text").mapInPandas(rows, fields)
+    for side in ("a", "b"):  # words outside the table
+        parts = parts.join(model.counts.select(F.col("name").alias(side), F.col("n").alias(f"{side}_n"), F.col("class").alias(f"{side}_class")), side, "left")
+    numbers = lambda values: F.split(F.lit(",".join(map(repr, values.ravel().tolist()))), ",").cast("array<double>")
+    at = lambda side: F.when(F.col(f"{side}_known") >= 0, F.col(f"{side}_known")).otherwise(F.coalesce(f"{side}_class", classes + F.col(side).bitwiseAND(F.lit(15)))).cast("int")
+    seen = F.coalesce("b_n", F.lit(0))
+    looked = F.when(F.col("b_known") < 0, F.col("times")).otherwise(0)
+    sums = parts.groupBy("row").agg(
+        F.sum("n_tokens").alias("n_tokens"),
+        (F.sum("n_known") + F.sum(F.when(seen > 0, looked).otherwise(0))).alias("n_known"),
+        (F.sum("logs") + F.sum(looked * F.log10(seen + ADDED))).alias("logs"),
+        # a looked-up word's count over its class total is part of logs and places
+        (F.sum("places") + F.sum(F.col("times") * F.get(numbers(transitions), at("a") * k + at("b")) - looked * F.get(numbers(emissions), at("b")))).alias("places"),
     )
     base = float(np.log10(model.tokens + ADDED * (model.distinct + 1)))
     return (

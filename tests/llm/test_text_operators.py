@@ -88,6 +88,15 @@ def test_class_model_predicts_order_better_than_single_words(spark):
     assert sum(r.score for r in rows) > 0.6 * sum(r.base_score for r in rows)  # ideal is near one half
 
 
+def test_class_model_learns_a_class_for_every_word(spark):
+    draw = random.Random(6)
+    kinds = [[prose(100 * k + i, 1) for i in range(40)] for k in range(3)]
+    texts = [" ".join(draw.choice(k) for _ in range(30) for k in kinds) for _ in range(60)]
+    rows = class_lm.score(table(spark, texts), class_lm.fit(table(spark, texts), clustered=9, classes=3)).collect()
+    gained = sum(r.score - r.base_score for r in rows) / sum(r.n_tokens for r in rows)
+    assert gained > 0.9 * math.log10(3)  # the word before tells which third of the words comes next
+
+
 def test_benchmark_passages_are_found_even_if_reworded(spark):
     items = [prose(s, 40, "abcdefghijkl") + ". " + prose(s + 50, 8, "abcdefghijkl") + "." for s in range(5)]
     words = items[1].split()
