@@ -12,7 +12,7 @@ def line_hashes(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda line: F.xxhash64(F.trim(line)))
 
 
-def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.1, least_pages: int = 5) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.06, least_pages: int = 5) -> DataFrame:
     """``host`` and ``boilerplate``: hashes of the lines on over ``ratio`` of its pages, and on ``least_pages`` at least.
 
     Pages of a host with the same text count as one, or copies of one page would
@@ -32,7 +32,7 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
     return often.join(total, "host").where(F.col("n") > ratio * F.col("total")).groupBy("host").agg(F.collect_list("line").alias("boilerplate")).withColumnRenamed("host", host)
 
 
-def drop_boilerplate(docs: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.1, least_pages: int = 5) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.06, least_pages: int = 5) -> DataFrame:
     """The documents with all their columns, and ``text`` without its host's boilerplate lines.
 
     Blank lines stay. Rows with a null host or text stay as they are; a text all

@@ -121,6 +121,12 @@ def test_boilerplate_lines_go_and_copies_of_a_page_count_once(spark):
         assert got[i].lines_dropped == (i < 40)
 
 
+def test_a_line_on_a_twelfth_of_a_sites_pages_is_boilerplate_and_one_on_a_fiftieth_is_not(spark):
+    texts = [f"{'Follow us' if i % 25 < 2 else 'x'}{'' if i % 25 < 2 else i}\n{'Chapter one' if i % 50 == 5 else i}\n{prose(i, 9)}" for i in range(300)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(table(spark, texts)).collect()}
+    assert all(got[i] == t.replace("Follow us\n", "") for i, t in enumerate(texts))
+
+
 def test_license_evidence(spark):
     texts = [*ODD, "Use it Under THE\n MIT-license, or Apache License, Version 2.0. Under the MIT license", "under the mit licenses",
              "x. This work is licensed under the GNU General Public License, version 3. y", "licensed K cc by—nc", "CC BY-NC"]
