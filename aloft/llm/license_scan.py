@@ -54,10 +54,17 @@ def either(words: list[str]) -> str:
     return f"(?i)(?<![^{WORD_CHARS}])({'|'.join(words)})(?![^{WORD_CHARS}])"
 
 
+def text_blocks(text: Column) -> Column:
+    """Sentences and lines, then sentences that go on over line ends, up to a line without words."""
+    sentence = r"(?<=[.!?])(?<!\b[vV]\.)\s+"  # not after the "v." of a version
+    wrapped = F.split(text, rf"\n[{WORD_CHARS}]*\n|{sentence}")
+    return F.concat(F.split(text, rf"\n+|{sentence}"), F.filter(wrapped, lambda b: F.contains(F.trim(b), F.lit("\n"))))
+
+
 def matching_blocks(texts: DataFrame, templates: dict[str, str], share: float) -> DataFrame:
     """``key``, ``block``, ``label`` and ``contained`` of every block that holds ``share`` of a template's words.
 
-    ``texts`` has ``key`` and ``text``. Blocks are sentences and lines.
+    ``texts`` has ``key`` and ``text``. Blocks are those of :func:`text_blocks`.
     """
     spark = texts.sparkSession
     sets = {label: sorted(set(t.split())) for label, t in templates.items()}
@@ -73,7 +80,7 @@ def matching_blocks(texts: DataFrame, templates: dict[str, str], share: float) -
     places = F.create_map(*(F.lit(x) for pair in rank.items() for x in pair))
     blocks = (
         texts.where(F.regexp_like("text", first))
-        .select("key", F.posexplode(F.split("text", r"\n+|(?<=[.!?])\s+")).alias("block", "body"))
+        .select("key", F.posexplode(text_blocks(F.col("text"))).alias("block", "body"))
         .where(F.regexp_like("body", first))
         .select("key", "block", F.array_distinct(lower_words(F.col("body"))).alias("words"))
     )

@@ -139,6 +139,20 @@ def test_license_evidence(spark):
     assert [(r.n_words, r.labels, r.score) for r in got[:3]] == [(0, "", 0.0)] * 3
 
 
+def test_notices_wrapped_over_lines_are_found(spark):
+    bsd = """# Copyright the authors.
+#
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:"""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+    narrow = "Permission is hereby granted,\nfree of charge, to any\nperson obtaining a copy\nof this software"
+    apart = "Redistribution and use in source and binary forms, with or without\n\nmodification, are permitted"
+    got = license_scan.scan(table(spark, [bsd, mpl, narrow, apart])).orderBy("doc_id").collect()
+    assert [(r.labels, r.score) for r in got] == [("bsd", 1.0), ("mpl-2", 1.0), ("mit-text", 1.0), ("", 0.0)]
+
+
 def test_license_join_finds_the_blocks_that_a_plain_comparison_finds(spark):
     draw = random.Random(4)
     texts = []
