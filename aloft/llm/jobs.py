@@ -18,8 +18,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed training sequences."""
-    return packing.pack(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in the packed training sequences, none of which holds near duplicates."""
+    docs = simhash.with_groups(read_table(spark, data_dir, "documents"), "near_duplicates")
+    return packing.pack(docs.checkpoint(), cluster="near_duplicates")
 
 
 def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

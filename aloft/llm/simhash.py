@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aloft.llm.texts import map_texts, words
@@ -175,6 +175,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     )
 
 
+def document(key: str, text: str) -> Column:
+    """What tells documents apart where rows share a key or have none: the key and a hash of the text."""
+    return F.struct(F.col(f"`{key}`").alias("key"), F.xxhash64(F.col(f"`{text}`")).alias("text"))
+
+
+def with_groups(docs: DataFrame, into: str, key: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
+    """The documents with their group of near duplicates in column ``into``; null where the text has no words."""
+    named = docs.withColumn("_document", document(key, text))
+    groups = near_duplicates(named, "_document", text, shingle, radius).where(F.col("fingerprint") != "0" * 16)
+    groups = groups.select("_document", F.col("component_id").alias(into)).dropDuplicates(["_document"])
+    return named.join(groups, "_document", "left").drop("_document")
+
+
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
     """The documents without near duplicates: of each component the document with the smallest key stays.
 
@@ -182,6 +195,6 @@ def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", shingl
     none, are judged each by its own text. Repeated rows, equal in both, stay or
     go together.
     """
-    named = docs.select("*", F.struct(F.col(f"`{key}`").alias("key"), F.xxhash64(F.col(f"`{text}`")).alias("text")).alias("_document"))
+    named = docs.withColumn("_document", document(key, text))
     gone = near_duplicates(named, "_document", text, shingle, radius).where(F.col("_document") != F.col("component_id")).select("_document")
     return named.join(gone, "_document", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from aloft.llm import packing, topk_search
+from aloft.llm import jobs, packing, topk_search
 
 
 def test_top_k_equals_sorting_all_scores(spark):
@@ -64,3 +64,13 @@ def test_sequences_keep_all_words_capacity_and_conflicts(spark):
         assert " ".join(x for _, x in sorted(pieces[i])) == (t or "")
     assert len(pieces[702]) == 2
     assert packing.pack(docs.limit(0)).count() == 0
+
+
+def test_no_sequence_holds_near_copies_from_different_sources(spark, scratch):
+    page = " ".join(f"w{i}" for i in range(300))
+    copies = [page, page.upper(), page.replace(" ", "\n")]
+    rows = [(i, t, f"s{i}") for i, t in enumerate([*copies, "", None])] + [(None, "other words here", "s8"), (9, "yet another text", "s9"), (9, "yet another text", "s9")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    got = jobs.packed_sequences(spark, scratch).collect()
+    assert len(got) == len(rows)
+    assert len({r.sequence_id for r in got if r.doc_id in (0, 1, 2)}) == 3
