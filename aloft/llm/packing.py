@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from aloft.plans.workspace import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACE = " \t\n\v\f\r"
 
 
 def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity: int) -> list[int]:
@@ -86,7 +87,7 @@ def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
 
 
 def packed_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The pieces that :func:`pack` makes, each with its words, joined by spaces.
+    """The pieces that :func:`pack` makes, each with its part of the text from its first word to its last, white space inside it as it is.
 
     Rows are numbered once and checkpointed with their numbers, since a scan
     planned again after the loss of an executor may cut its input differently.
@@ -97,6 +98,6 @@ def packed_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", **opt
     return (
         rows.select("_row", F.col(key), F.col(text).alias("_text"))
         .join(pieces, "_row")
-        .withColumn("_words", F.regexp_extract_all(F.coalesce("_text", F.lit("")), F.lit(WORD), F.lit(0)))
-        .select("sequence_id", key, "piece", "n_words", F.array_join(F.slice("_words", F.col("first_word") + 1, F.col("n_words")), " ").alias(text))
+        .withColumn("_words", F.regexp_extract_all(F.coalesce("_text", F.lit("")), F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0)))
+        .select("sequence_id", key, "piece", "n_words", F.rtrim(F.array_join(F.slice("_words", F.col("first_word") + 1, F.col("n_words")), ""), F.lit(SPACE)).alias(text))
     )

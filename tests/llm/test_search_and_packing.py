@@ -74,3 +74,12 @@ def test_no_sequence_holds_near_copies_from_different_sources(spark, scratch):
     got = jobs.packed_sequences(spark, scratch).collect()
     assert len(got) == len(rows)
     assert len({r.sequence_id for r in got if r.doc_id in (0, 1, 2)}) == 3
+
+
+def test_packed_texts_keep_line_breaks_and_indentation(spark):
+    code = "def f(x):\n    if x:\n\t\treturn 1\n\n    return 2\n"
+    docs = spark.createDataFrame([(1, "\n" + code, "s")], "doc_id long, text string, source string")
+    whole = packing.packed_texts(docs).collect()
+    assert [r.text for r in whole] == [code.strip()]
+    cut = sorted((r.piece, r.text) for r in packing.packed_texts(docs, capacity=4).collect())
+    assert cut == [(0, "def f(x):\n    if x:"), (1, "return 1\n\n    return 2")]
