@@ -111,6 +111,15 @@ def test_benchmark_passages_are_found_even_if_reworded(spark):
     assert decontaminate.contamination(docs, decontaminate.fit(docs, benchmark.limit(0))).where("contaminated").count() == 0
 
 
+def test_every_benchmark_item_in_a_text_is_reported(spark):
+    items = [prose(s, 40, "abcdefghijkl") for s in range(4)] + ["Which river is longest?"]
+    texts = [f"{prose(7, 300)} {items[0]} {prose(8, 300)} {items[2]} {prose(9, 50)} which river is longest", "is which river longest", *(prose(100 + s, 200, "abcdefghijkl") for s in range(30))]
+    docs = table(spark, texts)
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    got = decontaminate.contamination(docs, decontaminate.fit(docs, benchmark)).where("contaminated").collect()
+    assert [(r.doc_id, {i.item: i.share for i in r["items"]}) for r in got] == [(0, {"0": 1.0, "2": 1.0, "4": 1.0})]
+
+
 def test_boilerplate_lines_go_and_copies_of_a_page_count_once(spark):
     pages = [f"Menu\n{prose(s, 9)}\n\nEnd {s}" for s in range(40)] + ["a copied\npage"] * 30 + [None, ""]
     sources = ["a"] * 72
