@@ -31,11 +31,16 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Elements that are never part of an article's text.
 OUTSIDE = frozenset("nav footer aside form button select menu dialog head".split())
-#: Parts of class, id and role names that mark what surrounds an article.
+#: Class, id and role names that mark what surrounds an article.
 AROUND = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer masthead menu nav navbar "
     "navigation newsletter notice notices popup promo related share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: What such a name may be joined with, as in "share-buttons" or "site-footer". Others, as in "has-sidebar", say something else.
+JOINED = frozenset(
+    "area bar block bottom box buttons container form global header icons inner items left links list main menu page panel posts primary right secondary "
+    "section signup site slot top unit wrap wrapper".split()
+)
 
 
 @dataclass
@@ -57,36 +62,62 @@ class Wrapper:
     fixed: frozenset = field(default_factory=frozenset)
 
 
-def surrounds(tag: str, attributes: str, inside: bool) -> bool:
-    """Whether an element surrounds the article; a header inside an article may hold its title."""
-    if tag in OUTSIDE or tag == "header" and not inside:
-        return True
-    return bool(attributes) and tag not in ("html", "body", "article", "main") and any(
-        part in AROUND for m in NAMED.finditer(attributes) for part in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())
-    )
+def set_apart(tag: str, inside: bool) -> bool:
+    """Whether an element surrounds the article by its kind; a header inside an article may hold its title."""
+    return tag in OUTSIDE or tag == "header" and not inside
+
+
+def named_around(tag: str, attributes: str) -> bool:
+    """Whether one of the element's whole names says that it surrounds the article."""
+    if not attributes or tag in ("html", "body", "article", "main"):
+        return False
+    names = (n for m in NAMED.finditer(attributes) for n in "".join(filter(None, m.groups())).lower().split())
+    return any(not AROUND.isdisjoint(parts) and parts <= AROUND | JOINED for n in names if (parts := set(re.split(r"[^a-z]+", n)) - {""}))
 
 
-def blocks(page: str) -> list[tuple[str, str]]:
-    """The page's blocks of text outside surrounding elements, each with its element's path, decoded and trimmed."""
+def blocks(page: str, shown: frozenset[int] = frozenset()) -> list[tuple[str, str]]:
+    """The page's blocks of text outside surrounding elements, each with its element's path, decoded and trimmed.
+
+    An element that holds most of the text is no surrounding one, whatever its
+    name; the page is read again with the places of such elements in ``shown``.
+    """
     found: list[tuple[str, str]] = []
-    stack: list[tuple[str, bool]] = []  # tag (with its names), and whether it surrounds
+    stack: list[tuple[str, bool, bool]] = []  # tag, whether it surrounds, and whether by its name
     names: list[str] = []
     parts: list[str] = []
     hidden, last = 0, 0
+    apart = 0  # open elements that surround by their kind
+    named: list[int] = []  # places of the open ones that surround by name
+    sizes: Counter = Counter()  # of the text in each of them, by place
+    total = 0  # size of all text but that in elements that surround by their kind
 
     def close_block() -> None:
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
             found.append(("/".join(n for n in names if n.split(".")[0] not in INLINE), text))
         parts.clear()
 
+    def count(text: str) -> None:
+        nonlocal total
+        if not apart and (size := len(text.strip())):
+            total += size
+            if named:
+                sizes[named[-1]] += size
+
     def leave() -> None:
-        nonlocal hidden
-        hidden -= stack.pop()[1]
+        nonlocal hidden, apart
+        _, around, by_name = stack.pop()
+        hidden -= around
+        apart -= around and not by_name
+        if by_name:
+            at = named.pop()
+            if named:
+                sizes[named[-1]] += sizes[at]
         names.pop()
 
     for m in TOKEN.finditer(page):
         if not hidden:
             parts.append(page[last : m.start()])
+        count(page[last : m.start()])
         last = m.end()
         closing, tag, attributes = m.group(2), (m.group(3) or "").lower(), m.group(4)
         if not tag:
@@ -96,27 +127,35 @@ def blocks(page: str) -> list[tuple[str, str]]:
                 parts.append(" ")
             if tag in VOID or not (AROUND and (closing or attributes)):
                 continue
-            if not closing and not surrounds(tag, attributes, True) or closing and not any(t == tag for t, _ in stack):
+            if not closing and not named_around(tag, attributes) or closing and not any(t == tag for t, *_ in stack):
                 continue
         else:
             close_block()
         if closing:
-            if any(t == tag for t, _ in stack):
+            if any(t == tag for t, *_ in stack):
                 while stack[-1][0] != tag:
                     leave()
                 leave()
         elif tag not in VOID and not attributes.endswith("/"):
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack and stack[-1][0] == tag:
                 leave()  # its end tag may be left out
-            around = surrounds(tag, attributes, any(t in ("article", "main") for t, _ in stack))
+            kind = set_apart(tag, any(t in ("article", "main") for t, *_ in stack))
+            by_name = not kind and m.start() not in shown and named_around(tag, attributes)
             label = ".".join([tag, *sorted(x for k in NAMED.finditer(attributes) for x in "".join(filter(None, k.groups())).split())][:3])
-            stack.append((tag, around))
+            stack.append((tag, kind or by_name, by_name))
             names.append(label)
-            hidden += around
+            hidden += kind or by_name
+            apart += kind
+            if by_name:
+                named.append(m.start())
     if not hidden:
         parts.append(page[last:])
+    count(page[last:])
     close_block()
-    return found
+    while stack:
+        leave()
+    most = frozenset(at for at, n in sizes.items() if 2 * n > total)
+    return blocks(page, most) if most else found
 
 
 def folded(page: str) -> list[Node]:

@@ -215,6 +215,17 @@ def test_main_text_of_pages(spark):
     assert len(got) == len(pages)
 
 
+def test_names_that_only_mention_a_surrounding_part_hide_nothing():
+    text = lambda page: html_wrappers.main_text(page, html_wrappers.Wrapper())
+    long, short = prose(1, 60), prose(2, 5)
+    for names in ("container has-sidebar", "elementor-widget", "no-comments", "widget"):  # the last holds most of the text
+        assert text(f"<body><article><div class='{names}'><p>{long}</p></div><p>{short}</p></article></body>") == f"{long}\n\n{short}"
+    assert text(f"<article><div class='has-sidebar'><p>{short}</p></div><p>{long}</p></article>") == f"{short}\n\n{long}"
+    assert text("<div class='widget'>" * 3000 + long) == long
+    for names in ("ad", "share-buttons", "x sidebar", "site-footer", "related_posts"):
+        assert text(f"<article><p>{long}</p><div class='{names}'><p>{short}</p></div></article>") == long
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).limit(0)
     assert simhash.near_duplicates(docs).count() == 0
