@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aloft.llm import class_lm, decontaminate, html_wrappers, language_id, license_scan, line_dedup, packing, simhash, topk_search, toxicity
+from aloft.llm import class_lm, decontaminate, html_wrappers, language_id, license_scan, line_dedup, mixing, packing, resampling, simhash, topk_search, toxicity, vector_codes
 from aloft.llm.texts import held_out
+from aloft.plans.workspace import checkpoint_root
 from aloft.sources.tables import read_table
 
 
@@ -71,3 +72,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit(docs, read_table(spark, data_dir, "labels").where(~out))
     found = toxicity.score_documents(docs, model)
     return found.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "sentence_no", "sentence")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which sources weigh 1, 2 and 3 in turn; fuller texts are preferred."""
+    checkpoint_root(spark)
+    size = mixing.n_words(F.col("text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", size.alias("size"))
+    taken = mixing.copies(docs.withColumn("preference", mixing.bit_length(F.col("size"))).checkpoint())
+    return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight towards the benchmark's word runs, and its rank in a 5% sample drawn by it."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as four bytes, with the error that this makes."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vector_codes.encode(vectors, vector_codes.fit(vectors))
