@@ -15,6 +15,7 @@ from aloft.functions import metrics as M
 from aloft.functions.clocks import flight_date, scheduled_hour
 from aloft.functions.codes import norm_code
 from aloft.operators import cleaning, examples, linear, stats
+from aloft.operators import coded as coding
 from aloft.operators.linear import Candidate, LinearFit
 from aloft.schema import FEATURE_COLUMNS
 from aloft.sources import tables
@@ -325,3 +326,24 @@ def origin_hourly_load_effect(spark: SparkSession, data_dir: str) -> DataFrame:
                                F.col(f"{name}_r2").alias("r2"),
                                F.lit(coef).cast("double").alias("load_coefficient")))
     return row.select(F.inline(F.array(*models)))
+
+
+CODES = ("unique_carrier", "origin", "dest", "month", "day_of_week")
+
+
+def categorical_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ridge model with and without carrier, airport and calendar codes, on the same training and test sides."""
+    flights = _flights(spark, data_dir)
+    coded = flights.withColumns(dict(zip(CODES, coding.code_values(CODES))))
+    split = split_examples(coded, keep=CODES)
+    train, test = split.where("is_train"), split.where(~F.col("is_train"))
+    plain = linear.fit_exact(train, RIDGE)
+    with_codes = coding.fit_coded(train, RIDGE, list(CODES), FEATURE_COLUMNS)
+    scored = with_codes.transform(test, "with_codes").select("label", plain.prediction().alias("numeric"), "with_codes")
+    rows = {"numeric": (len(FEATURE_COLUMNS), plain.extra["train_rmse"]),
+            "with_codes": (len(FEATURE_COLUMNS) + len(with_codes.weights), with_codes.train_rmse)}
+    measured = scored.agg(*(F.struct(M.rmse("label", name).alias("rmse"), M.mae("label", name).alias("mae"), M.r2("label", name).alias("r2")).alias(name)
+                            for name in rows))
+    found = [F.struct(F.lit(name).alias("feature_set"), F.lit(n).cast("long").alias("features"), F.lit(float(rmse)).alias("train_rmse"), f"{name}.*")
+             for name, (n, rmse) in rows.items()]
+    return measured.select(F.inline(F.array(*found)))

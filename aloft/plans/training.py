@@ -28,7 +28,7 @@ from aloft.operators.linear import DEFAULT_GRID, Candidate, CrossValidation
 from aloft.plans.workspace import new_folder
 from aloft.schema import FEATURE_COLUMNS
 from aloft.sources import lines, tables
-from aloft.sources.text_files import numbered_lines, placed_lines
+from aloft.sources.text_files import numbered_lines, placed_lines, read_text
 
 RIDGE = Candidate(0.01, True, 0.0)
 
@@ -121,7 +121,7 @@ def train_from_text(spark: SparkSession, input_path: str, output_path: str, land
     ``landed_path``. Sides and folds come from a hash of the line's text, so
     file names and the order of lines do not matter. Neither output path may exist.
     """
-    with numbered_lines(placed_lines(spark.read.text(input_path))) as raw:
+    with numbered_lines(placed_lines(read_text(spark, input_path))) as raw:
         dealt = examples.keyed_split(raw, key="line", folds=folds)
         rows = lines.landing_rows(dealt, keep=("source_file", "line_no", "is_train", "fold"))
         rows.write.partitionBy("outcome").mode("errorifexists").parquet(landed_path)
@@ -278,18 +278,26 @@ def save_ridge_model(spark: SparkSession, data_dir: str, path: str, training: st
     mllib.save_model(model, path)
 
 
+def score_test_side(spark: SparkSession, model_path: str, flights_path: str, output_path: str) -> DataFrame:
+    """Score the keyed test side of the flights at ``flights_path`` with a saved ridge model.
+
+    Writes ``flight_id`` and ``prediction`` to ``output_path``, which must not exist, and returns them.
+    """
+    test = assembled_split(spark.read.parquet(flights_path)).where(~F.col("is_train"))
+    scored = mllib.load_model(model_path).transform(test.select("flight_id", "features"))
+    scored.select("flight_id", "prediction").write.mode("errorifexists").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the ridge model, reload it from storage, and check it scores the test side bit for bit alike."""
-    path = new_folder(spark, "ridge-model")
+    """Save the ridge model, score the test side from the saved folder alone, and check it against the model before saving."""
+    out = new_folder(spark, "ridge-model")
     data = assembled_split(tables.flight_records(spark, data_dir))
     model = fit_ridge_mllib(data.where("is_train").select("features", "label"))
-    mllib.save_model(model, path)
-    loaded = mllib.load_model(path)
-    test = data.where(~F.col("is_train")).select("flight_id", "features")
-    before = model.copy().setPredictionCol("prediction_before")
-    scored = loaded.transform(before.transform(test))
-    return scored.select("flight_id", "prediction",
-                         (F.col("prediction") == F.col("prediction_before")).alias("same"))
+    mllib.save_model(model, f"{out}/model")
+    after = score_test_side(spark, f"{out}/model", tables.table_path(data_dir, "flight_records"), f"{out}/predictions")
+    before = model.transform(data.where(~F.col("is_train"))).select("flight_id", F.col("prediction").alias("before"))
+    return after.join(before, "flight_id").select("flight_id", "prediction", (F.col("prediction") == F.col("before")).alias("same"))
 
 
 def score_requests(model: LinearRegressionModel, requests: DataFrame,
@@ -299,9 +307,18 @@ def score_requests(model: LinearRegressionModel, requests: DataFrame,
     return model.transform(feats).select(*keep, "prediction")
 
 
+def score_with_ridge(spark: SparkSession, model_path: str, requests_path: str, output_path: str) -> DataFrame:
+    """Score the take-off requests at ``requests_path`` with a saved ridge model.
+
+    Writes ``request_id`` and ``prediction`` to ``output_path``, which must not exist, and returns them.
+    """
+    scored = score_requests(mllib.load_model(model_path), spark.read.parquet(requests_path))
+    scored.write.mode("errorifexists").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the ridge model on all flown flights, save it, load it back and score every take-off request."""
-    path = new_folder(spark, "ridge-model-all")
-    save_ridge_model(spark, data_dir, path, training="all")
-    model = mllib.load_model(path)
-    return score_requests(model, tables.departures(spark, data_dir))
+    """Save the ridge model fitted on all flown flights; then score all requests from the saved folder alone."""
+    out = new_folder(spark, "ridge-model-all")
+    save_ridge_model(spark, data_dir, f"{out}/model", training="all")
+    return score_with_ridge(spark, f"{out}/model", tables.table_path(data_dir, "departures"), f"{out}/predictions")

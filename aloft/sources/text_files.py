@@ -11,12 +11,23 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aloft.plans.workspace import new_folder
 
 
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """The text files at ``path``; values in folder names stay text, so that a file named ``007`` keeps its name."""
+    setting = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    saved = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        return spark.read.text(path)
+    finally:
+        spark.conf.set(setting, saved)
+
+
 def placed_lines(files: DataFrame) -> DataFrame:
     """``source_file``, ``file``, ``block`` and ``line`` of a batch or streaming text source.
 

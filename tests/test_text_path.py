@@ -44,6 +44,21 @@ def test_loading_a_folder_twice_changes_nothing(spark, sf_small, text_folder, sc
         assert loaded.count() == expected.count() and loaded.exceptAll(expected).isEmpty()
 
 
+def test_a_load_that_failed_is_repeated_and_file_names_stay_text(spark, sf_small, scratch):
+    some = tables.ontime_lines(spark, sf_small).where("line_no <= 40 and source_file like '%0000.csv'").selectExpr("'007' as source_file", "line_no", "line")
+    some = some.dropDuplicates(["line_no"]).coalesce(1).sortWithinPartitions("line_no")
+    some.selectExpr("source_file", "line as value").write.partitionBy("source_file").text(f"{scratch}/input")
+    whole = text.load_text_folder(spark, f"{scratch}/input", f"{scratch}/whole")
+    right = lines.parse_valid_lines(some)
+    assert right.count() > 5 and sorted(whole.collect()) == sorted(right.collect())
+    # what a load leaves behind that stopped while it wrote: some of its files, and no mark
+    part = spark.read.parquet(f"{scratch}/whole/load={text.completed_loads(spark, f'{scratch}/whole')[0]}").limit(5)
+    part.write.partitionBy("outcome", "year", "month").parquet(f"{scratch}/table/load=stopped")
+    for _ in range(2):
+        loaded = text.load_text_folder(spark, f"{scratch}/input", f"{scratch}/table")
+        assert sorted(loaded.collect()) == sorted(right.collect())
+
+
 def test_training_from_text_equals_a_plain_fit(spark, text_folder, scratch):
     got = training.train_from_text(spark, text_folder, f"{scratch}/metrics", f"{scratch}/landed", grid=[linear.Candidate(0.0, True, 0.0)]).first()
     landed = spark.read.parquet(f"{scratch}/landed").where("outcome = 'flights'")
@@ -57,16 +72,38 @@ def test_training_from_text_equals_a_plain_fit(spark, text_folder, scratch):
     assert list(got) == pytest.approx(expected, rel=1e-6)
 
 
+def in_another_process(job: str, *paths: str) -> None:
+    """Run a scoring job in a Spark session of its own, which has nothing but the paths."""
+    code = (f"import sys; from pyspark.sql import SparkSession; from aloft.plans.training import {job}; "
+            f"{job}(SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate(), *sys.argv[1:])")
+    subprocess.run([sys.executable, "-c", code, *paths], check=True, timeout=120, cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
+
 def test_a_saved_search_scores_alike_in_another_process(spark, sf_small, scratch):
     search = training.train_and_evaluate(tables.flight_records(spark, sf_small)).cross_validation
     linear.save_search(search, spark, f"{scratch}/search")
     with pytest.raises(AnalysisException):
         linear.save_search(search, spark, f"{scratch}/search")
     requests = tables.table_path(sf_small, "departures")
-    code = ("import sys; from pyspark.sql import SparkSession; from aloft.plans.training import score_with_search; "
-            "score_with_search(SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate(), *sys.argv[1:])")
-    subprocess.run([sys.executable, "-c", code, f"{scratch}/search", requests, f"{scratch}/scored"], check=True, timeout=120,
-                   cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    in_another_process("score_with_search", f"{scratch}/search", requests, f"{scratch}/scored")
     features = training.examples.request_features(spark.read.parquet(requests))
     expected = search.best_fit.transform(features).select("request_id", "prediction")
     assert sorted(spark.read.parquet(f"{scratch}/scored").collect()) == sorted(expected.collect())
+
+
+def test_a_saved_ridge_model_scores_requests_in_another_process(spark, sf_small, scratch):
+    training.save_ridge_model(spark, sf_small, f"{scratch}/model", training="all")
+    requests = tables.table_path(sf_small, "departures")
+    in_another_process("score_with_ridge", f"{scratch}/model", requests, f"{scratch}/scored")
+    fit = linear.fit_exact(training.examples.model_examples(tables.flight_records(spark, sf_small)), training.RIDGE)
+    expected = fit.transform(training.examples.request_features(spark.read.parquet(requests)))
+    right = {r.request_id: r.prediction for r in expected.collect()}
+    got = {r.request_id: r.prediction for r in spark.read.parquet(f"{scratch}/scored").collect()}
+    assert got == pytest.approx(right, rel=1e-6, abs=1e-6)
+
+
+def test_a_reloaded_model_scores_the_test_side_as_before(spark, sf_small):
+    got = training.model_roundtrip(spark, sf_small).collect()
+    split = training.examples.keyed_split(training.examples.model_examples(tables.flight_records(spark, sf_small)))
+    assert {r.flight_id for r in got} == {r.flight_id for r in split.where("not is_train").collect()}
+    assert all(r.same for r in got)
