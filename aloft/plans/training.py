@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from aloft.functions import metrics as M
 from aloft.functions.keys import DEFAULT_SEED
-from aloft.operators import examples, linear, mllib
+from aloft.operators import boosted, examples, linear, mllib
 from aloft.operators.linear import DEFAULT_GRID, Candidate, CrossValidation
 from aloft.plans.workspace import new_folder
 from aloft.schema import FEATURE_COLUMNS
@@ -220,6 +220,24 @@ def cv_scores_frame(spark: SparkSession, cv_model) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees against the tuned linear model: settings, cross-validation RMSE and errors on the same test side."""
+    data = assembled_split(tables.flight_records(spark, data_dir))
+    train = data.where("is_train").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        search = linear.cross_validate_exact(train)
+        trees = boosted.tune(train, search)
+    finally:
+        train.unpersist()
+    test = trees.transform(data.where(~F.col("is_train")), "boosted_trees").withColumn("linear", search.best_fit.prediction())
+    settings = {"linear": (0, 0, search.avg_rmse[search.best_index]), "boosted_trees": (trees.depth, trees.n_trees, trees.avg_rmse)}
+    pairs = [F.struct(F.lit(name).alias("model"), F.lit(depth).alias("depth"), F.lit(n).alias("trees"), F.lit(float(rmse)).alias("avg_rmse"),
+                      F.col(name).alias("prediction")) for name, (depth, n, rmse) in settings.items()]
+    scored = test.select("label", F.inline(F.array(*pairs)))
+    return scored.groupBy("model", "depth", "trees", "avg_rmse").agg(
+        F.count(F.lit(1)).alias("test_rows"), M.rmse().alias("rmse"), M.mae().alias("mae"), M.r2().alias("r2"))
+
+
 def fit_elastic_net_capped(spark: SparkSession, data_dir: str, max_iter: int = mllib.DEFAULT_MAX_ITER) -> DataFrame:
     """MLlib fits of the L1 candidates (elastic net and lasso) stopped after ``max_iter`` iterations."""
     data = assembled_split(tables.flight_records(spark, data_dir))
