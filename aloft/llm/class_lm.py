@@ -3,10 +3,10 @@
 P(word | previous word) = P(class | previous class) · P(word | class). Every word
 of the training texts has a class found by exchange: words move to the class that
 raises the likelihood of the corpus most. The most frequent ones start, one at a
-time; then all words move in rounds, in tasks that know how often each word
-stands beside each class. Only words never seen in training have a class by
-their length. Frequent words are looked up in a table of bounded size, the
-others by a join.
+time; then all others are placed, in tasks that know how often each word stands
+beside each class. Only words never seen in training have a class by their
+length. Frequent words are looked up in a table of bounded size, the others by a
+join.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from aloft.plans.workspace import checkpoint_root
 END = b""  # no word is empty
 LENGTHS = 8  # classes of words never seen in training
 ADDED = 0.1  # to every word count
+FEW = 8  # neighbours in a slot; fewer than these change a class little
 
 
 def name(word: bytes) -> int:
@@ -98,69 +99,95 @@ def exchange(pairs: np.ndarray, movable: int, classes: int, rounds: int = 8) ->
     return of
 
 
-def pair_counts(texts: DataFrame) -> DataFrame:
-    """``a``, ``b`` and ``n`` of every distinct pair of neighbouring tokens, by name; each text lies between end tokens."""
+class Codes(dict):
+    """A number for each word of a bounded table; any other word has that of its length, from ``free`` on."""
+
+    def __init__(self, known: dict[bytes, int], free: int) -> None:
+        super().__init__(known)
+        self.free = free
+
+    def __missing__(self, word: bytes) -> int:
+        return self.free + min((len(word) + 1) // 2, LENGTHS)
+
+    def of(self, found: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, found), np.int64, len(found))
+
+
+def code_pairs(texts: DataFrame, codes: Codes) -> np.ndarray:
+    """How often each code follows each, where texts lie between end tokens."""
+    k = codes.free + LENGTHS + 1
 
     def count(batches):
-        for batch in batches:
-            for start in range(0, len(batch), 2000):
-                number = {END: 0}
-                found = [0]
-                for text in batch.text.iloc[start : start + 2000]:
-                    found += [number.setdefault(w, len(number)) for w in words(text)]
-                    found.append(0)
-                at = np.array(found)
-                pairs, n = np.unique(at[:-1] * len(number) + at[1:], return_counts=True)
-                names = np.array([name(w) for w in number])
-                yield pd.DataFrame({"a": names[pairs // len(number)], "b": names[pairs % len(number)], "n": n})
-
-    return texts.mapInPandas(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
-
-
-def neighbour_classes(pairs: DataFrame, placed: DataFrame, k: int) -> DataFrame:
-    """``name``, ``own`` class, and ``slots`` with their ``counts``: how often each class follows the word (slot: the class) or precedes it (k more)."""
-    side = lambda word, other, at: F.struct(F.col(word).alias("name"), F.col(other).alias("other"), F.lit(at).alias("side"))
-    beside = pairs.select(F.explode(F.array(side("a", "b", 0), side("b", "a", k))).alias("s"), "n").select("s.name", "s.other", "s.side", "n")
-    classes = placed.select(F.col("name").alias("other"), "class")
-    summed = beside.join(classes, "other").groupBy("name", (F.col("side") + F.col("class")).alias("slot")).agg(F.sum("n").alias("n"))
-    own = placed.select("name", (-1 - F.col("class")).alias("slot"), F.lit(0).cast("long").alias("n"))  # spares a join
-    lists = summed.union(own).groupBy("name").agg(F.collect_list(F.struct("slot", "n")).alias("all"))
-    found = F.filter("all", lambda x: x["slot"] >= 0)
-    return lists.select("name", (-1 - F.array_min("all")["slot"]).alias("own"), found["slot"].alias("slots"), found["n"].alias("counts"))
-
-
-def class_pairs(beside: DataFrame, k: int) -> np.ndarray:
-    """How often each class follows each."""
-
-    def add(batches):
         total = np.zeros(k * k, np.int64)
         for batch in batches:
-            slots, counts = (batch.column(c).flatten().to_numpy() for c in ("slots", "counts"))
-            own = np.repeat(batch.column("own").to_numpy(), np.diff(batch.column("slots").offsets.to_numpy()))
-            after = slots < k
-            np.add.at(total, own[after] * k + slots[after], counts[after])
+            for text in batch.text:
+                at = codes.of([END, *words(text), END])
+                pairs = at[:-1] * k + at[1:]
+                if len(pairs) < k:
+                    np.add.at(total, pairs, 1)
+                else:
+                    total += np.bincount(pairs, minlength=k * k)
         at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"pair": pa.array(at, pa.int64()), "n": pa.array(total[at], pa.int64())})
+        yield pd.DataFrame({"pair": at, "n": total[at]})
 
+    found = texts.mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()  # at most k * k rows
     table = np.zeros(k * k)
-    for row in beside.mapInArrow(add, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
-        table[row.pair] = row.n
+    table[found["pair"].to_numpy()] = found["n"].to_numpy()
     return table.reshape(k, k)
 
 
-def best_classes(own: np.ndarray, starts: np.ndarray, slots: np.ndarray, counts: np.ndarray, table: np.ndarray, classes: int) -> np.ndarray:
+def neighbour_classes(texts: DataFrame, codes: Codes, settled: set[bytes]) -> DataFrame:
+    """``name`` of every word that isn't ``settled``, with ``slots`` and ``counts``: how often each class follows it (slot: the class) or precedes it (k more).
+
+    Counted in tasks by word and class, so a frequent word sends a few rows from each.
+    """
+    k = codes.free + LENGTHS + 1
+
+    def count(batches):
+        for batch in batches:
+            found = [END]
+            for text in batch.text:
+                found += words(text)
+                found.append(END)
+            number: dict[bytes, int] = {}
+            at = np.fromiter((-1 if w in settled else number.setdefault(w, len(number)) for w in found), np.int64, len(found))
+            if not number:
+                continue
+            near = codes.of(found)
+            right, left = np.flatnonzero(at[:-1] >= 0), np.flatnonzero(at[1:] >= 0) + 1
+            cells, n = np.unique(np.r_[at[right] * 2 * k + near[right + 1], at[left] * 2 * k + k + near[left - 1]], return_counts=True)
+            names = np.array([name(w) for w in number])
+            yield pd.DataFrame({"name": names[cells // (2 * k)], "slot": (cells % (2 * k)).astype(np.int32), "n": n})
+
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # as many as set, since placing words takes longer than their size suggests
+    rows = texts.mapInPandas(count, "name long, slot int, n long").repartition(tasks, "name")  # both groupings follow from this shuffle
+    lists = rows.groupBy("name", "slot").agg(F.sum("n").alias("n")).groupBy("name").agg(F.collect_list(F.struct("slot", "n")).alias("all"))  # 2k slots at most
+    return lists.select("name", F.col("all.slot").alias("slots"), F.col("all.n").alias("counts"))
+
+
+def small_gains(table: np.ndarray, classes: int) -> np.ndarray:
+    """What 0, 1, 2 ... further neighbours in a slot add to N log N of each class's cell, by number, slot and class."""
+    beside = np.vstack([table[:classes].T, table[:, :classes]])
+    return np.array([entropy(beside + n) - entropy(beside) for n in range(FEW)])
+
+
+def best_classes(own: np.ndarray, starts: np.ndarray, slots: np.ndarray, counts: np.ndarray, table: np.ndarray, small: np.ndarray, classes: int) -> np.ndarray:
     """The class, of the first ``classes``, in which each word raises the likelihood most while all others stay.
 
     A word's slots begin at its place in ``starts``. What a word adds to its own
-    class is taken out before classes are compared.
+    class is taken out before classes are compared, but for ``small`` counts,
+    whose gains are looked up.
     """
-    beside = np.vstack([table[:classes].T, table[:, :classes]])  # by slot and class
     word = np.repeat(np.arange(len(own)), np.diff(np.r_[starts, len(slots)]))
-    held = beside[slots]
-    here = np.flatnonzero(own[word] < classes)
-    held[here, own[word[here]]] -= counts[here]
+    gain = small[np.minimum(counts, FEW - 1), slots]
+    many = np.flatnonzero(counts >= FEW)
+    after = slots[many] < len(table)
+    held = np.where(after[:, None], table[:classes, np.where(after, slots[many], 0)].T, table[np.where(after, 0, slots[many] - len(table)), :classes])
+    here = np.flatnonzero(own[word[many]] < classes)
+    held[here, own[word[many[here]]]] -= counts[many[here]]
     held = np.maximum(held, 0)
-    gain = np.add.reduceat(entropy(held + counts[:, None]) - entropy(held), starts)
+    gain[many] = entropy(held + counts[many, None]) - entropy(held)
+    gain = np.add.reduceat(gain, starts)
     after = slots < len(table)
     for total, side in ((table.sum(axis=1), after), (table.sum(axis=0), ~after)):
         n = np.bincount(word[side], counts[side], len(own))
@@ -171,28 +198,30 @@ def best_classes(own: np.ndarray, starts: np.ndarray, slots: np.ndarray, counts:
     return gain.argmax(axis=1)
 
 
-def moved(beside: DataFrame, table: np.ndarray, classes: int, turn: int) -> DataFrame:
-    """``name`` and new ``class`` of every word. Words without a learned class move, and half of the others, or neighbours would move past each other."""
+def placed(beside: DataFrame, table: np.ndarray, own: dict[int, int], classes: int) -> DataFrame:
+    """``name`` and best ``class`` of every word. ``own`` holds the classes under which words of the bounded table were counted."""
+    names = np.array(sorted(own), np.int64)
+    known = np.array([own[i] for i in names.tolist()], np.int64)
 
-    def move(batches):
+    def place(batches):
+        small = small_gains(table, classes)
         for batch in batches:
-            names, own = (batch.column(c).to_numpy() for c in ("name", "own"))
-            new = own.copy()
+            of = batch.column("name").to_numpy()
+            held = classes + (of & 15)
+            if len(names):
+                at = np.minimum(np.searchsorted(names, of), len(names) - 1)
+                held = np.where(names[at] == of, known[at], held)
+            new = np.zeros(len(of), np.int32)
             offsets = batch.column("slots").offsets.to_numpy()
             offsets = offsets - offsets[0]
             slots, counts = (batch.column(c).flatten().to_numpy() for c in ("slots", "counts"))
-            for i in range(0, len(own), 500):
-                j = min(i + 500, len(own))
+            for i in range(0, len(of), 500):
+                j = min(i + 500, len(of))
                 part = slice(offsets[i], offsets[j])
-                new[i:j] = best_classes(own[i:j], offsets[i:j] - offsets[i], slots[part], counts[part], table, classes)
-            stay = (own == classes) | (own < classes) & ((names >> 4) % 2 != turn % 2)  # the end token has a class of its own
-            yield pa.RecordBatch.from_pydict({"name": batch.column("name"), "class": pa.array(np.where(stay, own, new), pa.int32())})
-
-    return beside.mapInArrow(move, "name long, class int")
+                new[i:j] = best_classes(held[i:j], offsets[i:j] - offsets[i], slots[part], counts[part], table, small, classes)
+            yield pa.RecordBatch.from_pydict({"name": batch.column("name"), "class": pa.array(new)})
 
-
-def likelihood(table: np.ndarray) -> float:
-    return float(entropy(table).sum() - entropy(table.sum(axis=0)).sum() - entropy(table.sum(axis=1)).sum())
+    return beside.mapInArrow(place, "name long, class int")
 
 
 @dataclass(frozen=True)
@@ -213,62 +242,52 @@ class ClassModel:
     counts: DataFrame
 
 
-def fit(docs: DataFrame, text: str = "text", clustered: int = 1000, classes: int = 50, looked_up: int = 50_000, rounds: int = 6) -> ClassModel:
-    """Count words and their pairs over all documents, and cluster all words into ``classes``.
+def frequent_words(counts: DataFrame, most: int) -> list[tuple[int, bytes, int]]:
+    """Name, word and count of the end token and of about the ``most`` most frequent words, in order."""
+    level = F.floor(16 * F.log2("n"))  # a few hundred levels at most, whatever the corpus
+    least, held = None, 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        held += row["count"]
+        if held > most:
+            break
+        least = row.level
+    found = counts.where((F.length("word") == 0) | (level >= F.lit(least))).select("name", "word", "n").toArrow().to_pylist()
+    return sorted(((r["name"], r["word"], r["n"]) for r in found), key=lambda r: (-r[2], r[1]))
+
+
+def fit(docs: DataFrame, text: str = "text", clustered: int = 1000, classes: int = 100, looked_up: int = 200_000, rounds: int = 2) -> ClassModel:
+    """Count all words over all documents, and cluster all of them into ``classes``.
 
-    The ``clustered`` most frequent words are exchanged one at a time to start
-    with. Then all words move, up to ``rounds`` times, until the likelihood gains
-    less than a thousandth; the likeliest clustering is kept. ``looked_up``
-    bounds the table of frequent words that tasks hold; it changes the speed
-    alone. A null text is a text without words.
+    The ``clustered`` most frequent words are exchanged one at a time, until few
+    move. Then every other word takes the class in which it raises the likelihood
+    most, ``rounds`` times, while the tables follow. Tasks hold the classes of the
+    ``looked_up`` most frequent words; a rarer neighbour counts by its length. A
+    null text is a text without words.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     texts = docs.select(F.col(text).cast("string").alias("text"))
     counts = word_counts(texts).checkpoint()
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    level = F.floor(16 * F.log2("n"))  # a few hundred levels at most, whatever the corpus
-    least, held = None, 0
-    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
-        held += row["count"]
-        if held > looked_up:
-            break
-        least = row.level
-    frequent = counts.where((F.length("word") == 0) | (level >= F.lit(least))).select("name", "word", "n").toPandas()
-    frequent = frequent.sort_values(["n", "word"], ascending=[False, True])
-    top = [(int(i), bytes(w), int(n)) for i, w, n in zip(frequent.name, frequent.word, frequent.n)]
-    first = [i for i, w, _ in top if w != END][:clustered]
-    clustered = len(first)
+    top = frequent_words(counts, looked_up)
+    first = [w for _, w, _ in top if w != END][:clustered]
     k = classes + LENGTHS + 1  # the end token has the first class behind the learned ones
-    pairs = pair_counts(texts).checkpoint()
-
-    units = clustered + LENGTHS + 1
-    unit = F.broadcast(spark.createDataFrame(list(zip(first, range(clustered))), "name long, unit int"))
-    of = lambda side: F.coalesce(f"{side}_unit", clustered + F.col(side).bitwiseAND(F.lit(15))).cast("int")
-    numbered = pairs
-    for side in ("a", "b"):
-        numbered = numbered.join(unit.select(F.col("name").alias(side), F.col("unit").alias(f"{side}_unit")), side, "left")
-    table = np.zeros((units, units))
-    seen = numbered.groupBy(of("a").alias("x"), of("b").alias("y")).agg(F.sum("n").alias("n")).toPandas()
-    table[seen.x, seen.y] = seen.n
-    start = exchange(table, clustered, classes)[:clustered].tolist()
-
-    begun = F.broadcast(spark.createDataFrame(list(zip(first, start)), "name long, begun int"))
-    by_length = classes + F.col("name").bitwiseAND(F.lit(15))
-    placed = counts.select("name").join(begun, "name", "left").select("name", F.coalesce("begun", by_length).cast("int").alias("class"))
-    for turn in range(rounds + 1):
-        placed = sized(placed, F.lit(12))
-        beside = neighbour_classes(pairs, placed, k).checkpoint()
-        now = class_pairs(beside, k)
-        value = likelihood(now)
-        gain = value - likelihood(between) if turn > 1 else np.inf  # the first turn gives every word a learned class
-        if gain > 0:
-            kept, between = placed, now
-        if gain < abs(value) / 1000:
-            break
-        placed = moved(beside, now, classes, turn)
 
-    counts = sized(counts.join(kept, "name").select("name", "n", "class"), F.lit(20))
+    start = exchange(code_pairs(texts, Codes({w: i for i, w in enumerate(first)}, len(first))), len(first), classes)
+    learned = dict(zip(first, start.tolist()))
+    settled = {*first, END}
+    others = F.broadcast(spark.createDataFrame([(i,) for i, w, _ in top if w not in settled], "name long"))
+    of_first = spark.createDataFrame([(name(w), learned[w]) for w in first], "name long, class int")
+    words_of = {i: w for i, w, _ in top}
+    for _ in range(rounds):
+        codes = Codes(learned, classes)
+        own = {name(w): c for w, c in learned.items()}
+        rest = placed(neighbour_classes(texts, codes, settled), code_pairs(texts, codes), own, classes).checkpoint()
+        learned |= {words_of[r.name]: r["class"] for r in rest.join(others, "name").collect()}  # at most the looked-up words
+    end = spark.createDataFrame([(name(END), classes)], "name long, class int")
+    counts = sized(counts.join(rest.union(of_first).union(end), "name").select("name", "n", "class"), F.lit(20))
+
+    between = spread(code_pairs(texts, Codes(learned, classes)), rare_classes(counts, [i for i, _, _ in top], k), classes)
     overall = (between.sum(axis=0) + 1) / (between.sum() + k)
     transitions = np.log10((between + 10 * overall) / (between.sum(axis=1, keepdims=True) + 10))
     totals, sizes = np.zeros(k), np.zeros(k)
@@ -276,12 +295,29 @@ def fit(docs: DataFrame, text: str = "text", clustered: int = 1000, classes: int
     for row in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
         totals[row["class"]] += row.n
         sizes[row["class"]] += row.v
-    looked = spark.createDataFrame([(i,) for i, _, _ in top], "name long")
-    class_of = {r.name: r["class"] for r in counts.join(F.broadcast(looked), "name").collect()}
-    known = {w: (class_of[i], n) for i, w, n in top}
+    known = {w: (learned.get(w, classes), n) for _, w, n in top}
     return ClassModel(known, transitions, np.log10(np.maximum(totals + ADDED * sizes, ADDED)), tokens, distinct, counts)
 
 
+def rare_classes(counts: DataFrame, top: list[int], k: int) -> np.ndarray:
+    """How many tokens of each class come from words outside the table, by their length class."""
+    held = F.broadcast(counts.sparkSession.createDataFrame([(i,) for i in top], "name long"))
+    length = F.col("name").bitwiseAND(F.lit(15))
+    out = np.zeros((LENGTHS + 1, k))
+    for row in counts.join(held, "name", "left_anti").groupBy(length.alias("length"), "class").agg(F.sum("n").alias("n")).collect():
+        out[row.length, row["class"]] = row.n
+    return out
+
+
+def spread(pairs: np.ndarray, rare: np.ndarray, classes: int) -> np.ndarray:
+    """The pair counts with each length class, under which rare words were counted, dealt to the classes that these words have."""
+    deal = np.eye(len(pairs))
+    total = rare.sum(axis=1)
+    some = np.flatnonzero(total)
+    deal[classes + some] = rare[some] / total[some, None]
+    return deal.T @ pairs @ deal
+
+
 def score(docs: DataFrame, model: ClassModel, key: str = "doc_id", text: str = "text", extra: dict[str, Column] | None = None) -> DataFrame:
     """Log10 probabilities of every text, with ``key`` and the ``extra`` columns.
 
