@@ -11,6 +11,7 @@ join.
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
 from dataclasses import dataclass
 
@@ -27,7 +28,7 @@ from aloft.plans.workspace import checkpoint_root
 END = b""  # no word is empty
 LENGTHS = 8  # classes of words never seen in training
 ADDED = 0.1  # to every word count
-FEW = 8  # neighbours in a slot; fewer than these change a class little
+FEW = 8  # counts below it are looked up
 
 
 def name(word: bytes) -> int:
@@ -136,92 +137,87 @@ def code_pairs(texts: DataFrame, codes: Codes) -> np.ndarray:
     return table.reshape(k, k)
 
 
-def neighbour_classes(texts: DataFrame, codes: Codes, settled: set[bytes]) -> DataFrame:
-    """``name`` of every word that isn't ``settled``, with ``slots`` and ``counts``: how often each class follows it (slot: the class) or precedes it (k more).
+def neighbour_classes(texts: DataFrame, codes: Codes) -> DataFrame:
+    """``name`` of every word outside the table, with ``slots`` and ``counts``: how often each code follows it (slot: the code) or precedes it (``width`` more).
 
-    Counted in tasks by word and class, so a frequent word sends a few rows from each.
+    A word has one row from each million or so tokens.
     """
-    k = codes.free + LENGTHS + 1
-
-    def count(batches):
+    width = codes.free + LENGTHS + 1
+
+    def count(found):
+        number: dict[bytes, int] = {}
+        at = np.fromiter((-1 if w in codes else number.setdefault(w, len(number)) for w in found), np.int64, len(found))
+        near = codes.of(found)
+        right, left = np.flatnonzero(at[:-1] >= 0), np.flatnonzero(at[1:] >= 0) + 1
+        cells, n = np.unique(np.r_[at[right] * 2 * width + near[right + 1], at[left] * 2 * width + width + near[left - 1]], return_counts=True)
+        offsets = pa.array(np.searchsorted(cells, np.arange(len(number) + 1) * 2 * width), pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(values, pa.int32())) for values in (cells % (2 * width), n)]
+        return pa.RecordBatch.from_arrays([pa.array([name(w) for w in number], pa.int64()), *lists], names=["name", "slots", "counts"])
+
+    def run(batches):
+        found = [END]
         for batch in batches:
-            found = [END]
-            for text in batch.text:
-                found += words(text)
+            for text in batch.column(0):
+                found += words(text.as_py())
                 found.append(END)
-            number: dict[bytes, int] = {}
-            at = np.fromiter((-1 if w in settled else number.setdefault(w, len(number)) for w in found), np.int64, len(found))
-            if not number:
-                continue
-            near = codes.of(found)
-            right, left = np.flatnonzero(at[:-1] >= 0), np.flatnonzero(at[1:] >= 0) + 1
-            cells, n = np.unique(np.r_[at[right] * 2 * k + near[right + 1], at[left] * 2 * k + k + near[left - 1]], return_counts=True)
-            names = np.array([name(w) for w in number])
-            yield pd.DataFrame({"name": names[cells // (2 * k)], "slot": (cells % (2 * k)).astype(np.int32), "n": n})
-
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # as many as set, since placing words takes longer than their size suggests
-    rows = texts.mapInPandas(count, "name long, slot int, n long").repartition(tasks, "name")  # both groupings follow from this shuffle
-    lists = rows.groupBy("name", "slot").agg(F.sum("n").alias("n")).groupBy("name").agg(F.collect_list(F.struct("slot", "n")).alias("all"))  # 2k slots at most
-    return lists.select("name", F.col("all.slot").alias("slots"), F.col("all.n").alias("counts"))
-
+                if len(found) > 1_000_000:
+                    yield count(found)
+                    found = [END]
+        yield count(found)
 
-def small_gains(table: np.ndarray, classes: int) -> np.ndarray:
-    """What 0, 1, 2 ... further neighbours in a slot add to N log N of each class's cell, by number, slot and class."""
-    beside = np.vstack([table[:classes].T, table[:, :classes]])
-    return np.array([entropy(beside + n) - entropy(beside) for n in range(FEW)])
+    return texts.mapInArrow(run, "name long, slots array<int>, counts array<int>")
 
 
-def best_classes(own: np.ndarray, starts: np.ndarray, slots: np.ndarray, counts: np.ndarray, table: np.ndarray, small: np.ndarray, classes: int) -> np.ndarray:
+def best_classes(word: np.ndarray, slots: np.ndarray, counts: np.ndarray, table: np.ndarray, few: np.ndarray, classes: int) -> np.ndarray:
     """The class, of the first ``classes``, in which each word raises the likelihood most while all others stay.
 
-    A word's slots begin at its place in ``starts``. What a word adds to its own
-    class is taken out before classes are compared, but for ``small`` counts,
-    whose gains are looked up.
+    ``word`` rises from 0 without gaps. ``table`` holds the count of each class
+    beside each slot, ``few`` what 0, 1, 2 ... more there add to its N log N.
     """
-    word = np.repeat(np.arange(len(own)), np.diff(np.r_[starts, len(slots)]))
-    gain = small[np.minimum(counts, FEW - 1), slots]
-    many = np.flatnonzero(counts >= FEW)
-    after = slots[many] < len(table)
-    held = np.where(after[:, None], table[:classes, np.where(after, slots[many], 0)].T, table[np.where(after, 0, slots[many] - len(table)), :classes])
-    here = np.flatnonzero(own[word[many]] < classes)
-    held[here, own[word[many[here]]]] -= counts[many[here]]
-    held = np.maximum(held, 0)
-    gain[many] = entropy(held + counts[many, None]) - entropy(held)
-    gain = np.add.reduceat(gain, starts)
-    after = slots < len(table)
-    for total, side in ((table.sum(axis=1), after), (table.sum(axis=0), ~after)):
-        n = np.bincount(word[side], counts[side], len(own))
-        whole = np.repeat(total[None, :classes], len(own), axis=0)
-        inside = np.flatnonzero(own < classes)
-        whole[inside, own[inside]] -= n[inside]
-        gain -= entropy(whole + n[:, None]) - entropy(whole)
+    gain = few[np.minimum(counts, len(few) - 1), slots]
+    many = np.flatnonzero(counts >= len(few))
+    gain[many] = entropy(table[slots[many]] + counts[many, None]) - entropy(table[slots[many]])
+    gain = np.add.reduceat(gain, np.flatnonzero(np.diff(word, prepend=-1)))
+    half = len(table) // 2
+    for total, side in ((table[:half].sum(axis=0), slots < half), (table[half:].sum(axis=0), slots >= half)):
+        n = np.bincount(word[side], counts[side], len(gain))[:, None]
+        gain -= entropy(total + n) - entropy(total)
     return gain.argmax(axis=1)
 
 
-def placed(beside: DataFrame, table: np.ndarray, own: dict[int, int], classes: int) -> DataFrame:
-    """``name`` and best ``class`` of every word. ``own`` holds the classes under which words of the bounded table were counted."""
-    names = np.array(sorted(own), np.int64)
-    known = np.array([own[i] for i in names.tolist()], np.int64)
+def placed(beside: DataFrame, pairs: np.ndarray, classes: int) -> DataFrame:
+    """``name`` and best ``class`` of every word of :func:`neighbour_classes`, by the pair counts of classes.
+
+    A word's rows are sorted next to each other and added up as they come.
+    """
+    table = np.vstack([pairs[:classes].T, pairs[:, :classes]])  # by slot and class
+    tasks = int(beside.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # placing words takes longer than their size suggests
 
     def place(batches):
-        small = small_gains(table, classes)
-        for batch in batches:
-            of = batch.column("name").to_numpy()
-            held = classes + (of & 15)
-            if len(names):
-                at = np.minimum(np.searchsorted(names, of), len(names) - 1)
-                held = np.where(names[at] == of, known[at], held)
+        few = np.array([entropy(table + n) - entropy(table) for n in range(FEW)])
+        carried = [np.zeros(0, np.int64)] * 3
+        for batch in itertools.chain(batches, [None]):
+            names, slots, counts = carried
+            if batch is not None:
+                lengths = np.diff(batch.column("slots").offsets.to_numpy())
+                names = np.r_[names, np.repeat(batch.column("name").to_numpy(), lengths)]
+                slots, counts = (np.r_[old, batch.column(c).flatten().to_numpy()] for old, c in ((slots, "slots"), (counts, "counts")))
+            if not len(names):
+                continue
+            of, word = np.unique(names, return_inverse=True)
+            cells, at = np.unique(word * len(table) + slots, return_inverse=True)
+            word, slots, counts = cells // len(table), cells % len(table), np.bincount(at, counts).astype(np.int64)
+            if batch is not None:  # the last word may go on in the next batch
+                last = word == len(of) - 1
+                carried = [of[word[last]], slots[last], counts[last]]
+                of, word, slots, counts = of[:-1], word[~last], slots[~last], counts[~last]
             new = np.zeros(len(of), np.int32)
-            offsets = batch.column("slots").offsets.to_numpy()
-            offsets = offsets - offsets[0]
-            slots, counts = (batch.column(c).flatten().to_numpy() for c in ("slots", "counts"))
-            for i in range(0, len(of), 500):
-                j = min(i + 500, len(of))
-                part = slice(offsets[i], offsets[j])
-                new[i:j] = best_classes(held[i:j], offsets[i:j] - offsets[i], slots[part], counts[part], table, small, classes)
-            yield pa.RecordBatch.from_pydict({"name": batch.column("name"), "class": pa.array(new)})
+            for i in range(0, len(of), 2000):
+                a, b = np.searchsorted(word, [i, i + 2000])
+                new[i : i + 2000] = best_classes(word[a:b] - i, slots[a:b], counts[a:b], table, few, classes)
+            yield pa.RecordBatch.from_pydict({"name": pa.array(of), "class": pa.array(new)})
 
-    return beside.mapInArrow(place, "name long, class int")
+    return beside.repartition(tasks, "name").sortWithinPartitions("name").mapInArrow(place, "name long, class int")
 
 
 @dataclass(frozen=True)
@@ -255,14 +251,14 @@ def frequent_words(counts: DataFrame, most: int) -> list[tuple[int, bytes, int]]
     return sorted(((r["name"], r["word"], r["n"]) for r in found), key=lambda r: (-r[2], r[1]))
 
 
-def fit(docs: DataFrame, text: str = "text", clustered: int = 1000, classes: int = 100, looked_up: int = 200_000, rounds: int = 2) -> ClassModel:
+def fit(docs: DataFrame, text: str = "text", clustered: int = 2000, classes: int = 100, looked_up: int = 200_000) -> ClassModel:
     """Count all words over all documents, and cluster all of them into ``classes``.
 
     The ``clustered`` most frequent words are exchanged one at a time, until few
     move. Then every other word takes the class in which it raises the likelihood
-    most, ``rounds`` times, while the tables follow. Tasks hold the classes of the
-    ``looked_up`` most frequent words; a rarer neighbour counts by its length. A
-    null text is a text without words.
+    most, by its neighbours' classes; other neighbours than the frequent ones count
+    by their length. Tasks hold the classes of the ``looked_up`` most frequent
+    words. A null text is a text without words.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -273,17 +269,17 @@ def fit(docs: DataFrame, text: str = "text", clustered: int = 1000, classes: int
     first = [w for _, w, _ in top if w != END][:clustered]
     k = classes + LENGTHS + 1  # the end token has the first class behind the learned ones
 
-    start = exchange(code_pairs(texts, Codes({w: i for i, w in enumerate(first)}, len(first))), len(first), classes)
+    codes = Codes({w: i for i, w in enumerate(first)}, len(first))
+    pairs = code_pairs(texts, codes)
+    start = exchange(pairs, len(first), classes)
+    member = np.eye(k)[np.r_[start[: len(first)], np.arange(classes, k)]]
     learned = dict(zip(first, start.tolist()))
-    settled = {*first, END}
-    others = F.broadcast(spark.createDataFrame([(i,) for i, w, _ in top if w not in settled], "name long"))
-    of_first = spark.createDataFrame([(name(w), learned[w]) for w in first], "name long, class int")
+    end_too = Codes(learned | {END: classes}, classes)
+    rest = placed(neighbour_classes(texts, end_too), member.T @ pairs @ member, classes).checkpoint()
+    others = F.broadcast(spark.createDataFrame([(i,) for i, w, _ in top if w not in end_too], "name long"))
     words_of = {i: w for i, w, _ in top}
-    for _ in range(rounds):
-        codes = Codes(learned, classes)
-        own = {name(w): c for w, c in learned.items()}
-        rest = placed(neighbour_classes(texts, codes, settled), code_pairs(texts, codes), own, classes).checkpoint()
-        learned |= {words_of[r.name]: r["class"] for r in rest.join(others, "name").collect()}  # at most the looked-up words
+    learned |= {words_of[r["name"]]: r["class"] for r in rest.join(others, "name").toArrow().to_pylist()}  # at most the looked-up words
+    of_first = spark.createDataFrame([(name(w), learned[w]) for w in first], "name long, class int")
     end = spark.createDataFrame([(name(END), classes)], "name long, class int")
     counts = sized(counts.join(rest.union(of_first).union(end), "name").select("name", "n", "class"), F.lit(20))
 
