@@ -19,18 +19,35 @@ WORD = f"[^{WORD_CHARS}]+"
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Usual short notices, by label.
+#: Usual short notices. What follows a slash tells apart several notices of one label.
 TEMPLATES = {
     "agpl-3": "licensed under the gnu affero general public license version 3",
     "apache-2": "licensed under the apache license version 2",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
+    "bsd/sentence": "licensed under the bsd license",
+    "cc-by": "licensed under cc by 4 0",
+    "cc-by/sentence": "licensed under a creative commons attribution 4 0 international license",
     "cc-by-nc": "licensed under cc by nc 4 0",
     "cc-by-sa": "licensed under cc by sa 4 0",
-    "gpl-3": "this work is licensed under the gnu general public license version 3",
+    "cc0": "released under cc0 1 0 universal",
+    "epl-2": "licensed under the eclipse public license version 2",
+    "gpl-2": "licensed under the gnu general public license version 2",
+    "gpl-3": "licensed under the gnu general public license version 3",
+    "isc": "licensed under the isc license",
+    "isc/text": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "lgpl-2.1": "licensed under the gnu lesser general public license version 2 1",
     "lgpl-3": "licensed under the gnu lesser general public license version 3",
     "mit": "released under the mit license",
     "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "mpl-2/sentence": "licensed under the mozilla public license version 2",
+}
+
+#: Words without which a notice is not that of the license, however many of its words are there.
+TELLING = {
+    "agpl-3": "affero 3", "apache-2": "apache 2", "bsd/sentence": "bsd", "cc-by": "cc by 4", "cc-by/sentence": "creative commons attribution", "cc-by-nc": "cc by nc",
+    "cc-by-sa": "cc by sa", "cc0": "cc0", "epl-2": "eclipse 2", "gpl-2": "gnu general 2", "gpl-3": "gnu general 3", "isc": "isc", "isc/text": "fee", "lgpl-2.1": "lesser 2 1",
+    "lgpl-3": "lesser 3", "mit": "mit", "mpl-2": "mozilla 2", "mpl-2/sentence": "mozilla 2",
 }
 
 
@@ -61,8 +78,8 @@ def text_blocks(text: Column) -> Column:
     return F.concat(F.split(text, rf"\n+|{sentence}"), F.filter(wrapped, lambda b: F.contains(F.trim(b), F.lit("\n"))))
 
 
-def matching_blocks(texts: DataFrame, templates: dict[str, str], share: float) -> DataFrame:
-    """``key``, ``block``, ``label`` and ``contained`` of every block that holds ``share`` of a template's words.
+def matching_blocks(texts: DataFrame, templates: dict[str, str], share: float, telling: dict[str, str] | None = None) -> DataFrame:
+    """``key``, ``block``, ``label`` and ``contained`` of every block that holds ``share`` of a template's words, and all its ``telling`` ones.
 
     ``texts`` has ``key`` and ``text``. Blocks are those of :func:`text_blocks`.
     """
@@ -74,8 +91,9 @@ def matching_blocks(texts: DataFrame, templates: dict[str, str], share: float) -
     rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w)))}
     ordered = {label: sorted(ws, key=rank.get) for label, ws in sets.items()}
     need = {label: math.ceil(share * len(ws) - 1e-9) for label, ws in ordered.items()}
-    prefix = [(w, label, ws, need[label], i) for label, ws in ordered.items() for i, w in enumerate(ws[: len(ws) - need[label] + 1])]
-    index = F.broadcast(spark.createDataFrame(prefix, "word string, label string, template array<string>, need int, place int"))
+    must = {label: (telling or {}).get(label, "").split() for label in sets}
+    prefix = [(w, label, ws, need[label], i, must[label]) for label, ws in ordered.items() for i, w in enumerate(ws[: len(ws) - need[label] + 1])]
+    index = F.broadcast(spark.createDataFrame(prefix, "word string, label string, template array<string>, need int, place int, telling array<string>"))
     first = F.lit(either(sorted({p[0] for p in prefix})))
     places = F.create_map(*(F.lit(x) for pair in rank.items() for x in pair))
     blocks = (
@@ -92,11 +110,13 @@ def matching_blocks(texts: DataFrame, templates: dict[str, str], share: float) -
         .where(F.size("known") >= F.col("need"))
         .where(F.least(F.size("known") - F.col("at"), F.size("template") - F.col("place")) + F.least("at", "place") >= F.col("need"))
     )
-    common = F.size(F.array_intersect(F.transform("known", lambda k: k["word"]), "template"))
-    return candidates.where(common >= F.col("need")).select("key", "block", "label", (common / F.size("template")).alias("contained")).distinct()
+    own = F.transform("known", lambda k: k["word"])
+    common = F.size(F.array_intersect(own, "template"))
+    named = F.size(F.array_except("telling", own)) == 0
+    return candidates.where((common >= F.col("need")) & named).select("key", "block", "label", (common / F.size("template")).alias("contained")).distinct()
 
 
-def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", phrases: dict[str, str] | None = None, templates: dict[str, str] | None = None, share: float = 0.8) -> DataFrame:
+def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", phrases: dict[str, str] | None = None, templates: dict[str, str] | None = None, share: float = 0.8, telling: dict[str, str] | None = None) -> DataFrame:
     """License evidence of every row.
 
     ``key``, ``n_words``, ``n_base`` (places of a phrase), ``first_word`` and
@@ -105,7 +125,7 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", phrases: dict
     joined by commas) and ``score``: 1 with a phrase, else the largest share of a
     template in a block, or 0. A null text counts as empty.
     """
-    phrases, templates = phrases or PHRASES, templates or TEMPLATES
+    phrases, telling, templates = phrases or PHRASES, telling or ({} if templates else TELLING), templates or TEMPLATES
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     texts = docs.select(F.col(key).alias("id"), whole.alias("text"), F.xxhash64(key, whole).alias("key"))
     places = {p: F.regexp_count("text", F.lit(phrase_pattern(p))) for p in phrases}
@@ -121,10 +141,14 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", phrases: dict
         least.cast("long").alias("first_word"), most.cast("long").alias("last_word"),
         F.array_compact(F.array(*(F.when(F.col(f"p{i}") > 0, F.lit(label)) for i, label in enumerate(phrases.values())))).alias("base"),
     )
-    # notices of one family share most words: of a block's templates those that it holds best name it
-    matched = matching_blocks(texts, templates, share).groupBy("key", "block").agg(F.max("contained").alias("most"), F.collect_list(F.struct("contained", "label")).alias("all"))
-    named = F.transform(F.filter("all", lambda m: m["contained"] == F.col("most")), lambda m: m["label"])
-    more = matched.select("key", "most", F.explode(named).alias("label")).groupBy("key").agg(F.collect_set("label").alias("more"), F.max("most").alias("contained"))
+    # notices of one family share most words: one whose words all lie in another that matches too is not meant
+    sets = {label: set(t.split()) for label, t in templates.items()}
+    wider = F.create_map(*(x for label, ws in sets.items() for x in (F.lit(label), F.array(*(F.lit(o) for o in sets if ws < sets[o])).cast("array<string>"))))
+    matched = matching_blocks(texts, templates, share, telling).groupBy("key", "block").agg(F.collect_set("label").alias("all"), F.max("contained").alias("most"))
+    meant = F.filter("all", lambda label: ~F.arrays_overlap("all", F.element_at(wider, label)))
+    more = matched.select("key", "most", F.explode(meant).alias("label")).groupBy("key").agg(
+        F.collect_set(F.substring_index("label", "/", 1)).alias("more"), F.max("most").alias("contained")
+    )
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return base.join(more, "key", "left").select(
         F.col("id").alias(key), "n_words", "n_base", "first_word", "last_word", joined(F.col("base")).alias("base_labels"),

@@ -162,6 +162,31 @@ def test_notices_wrapped_over_lines_are_found(spark):
     assert [(r.labels, r.score) for r in got] == [("bsd", 1.0), ("mpl-2", 1.0), ("mit-text", 1.0), ("", 0.0)]
 
 
+def test_a_sentence_names_its_license_and_no_other(spark):
+    right = {
+        "Foo is licensed under the GNU General Public License version 3.": "gpl-3",
+        "Foo is licensed under the GNU General Public License, version 2.": "gpl-2",
+        "Foo is licensed under the GNU Affero General Public License version 3.": "agpl-3",
+        "Foo is licensed under the GNU Lesser General Public License version 3.": "lgpl-3",
+        "Foo is licensed under the GNU Lesser General Public License version 2.1.": "lgpl-2.1",
+        "Licensed under the Apache License, Version 2.0.": "apache-2",
+        "Licensed under the Eclipse Public License version 2.": "epl-2",
+        "Licensed under the Mozilla Public License, version 2.0.": "mpl-2",
+        "Foo is released under the MIT License.": "mit",
+        "Foo is licensed under the ISC license.": "isc",
+        "Foo is licensed under the BSD license.": "bsd",
+        "The text is licensed under CC BY 4.0.": "cc-by",
+        "The text is licensed under CC BY-SA 4.0.": "cc-by-sa",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "Released under CC0 1.0 Universal.": "cc0",
+        "Foo is licensed under the Umbrella Public License version 2.": "",
+        "Foo is licensed under the general terms of version 3.": "",
+        "Licensed under the MIT License or the Apache License, version 2.": "apache-2,mit",
+    }
+    got = license_scan.scan(table(spark, list(right))).orderBy("doc_id").collect()
+    assert {t: r.labels for t, r in zip(right, got)} == right
+
+
 def test_license_join_finds_the_blocks_that_a_plain_comparison_finds(spark):
     draw = random.Random(4)
     texts = []
