@@ -4,12 +4,13 @@ A few pages of each host are aligned token by token into one union-free regular
 expression: equal tags and texts stay, differing texts become slots, a run that
 repeats becomes a repeated group and tags without a partner an optional one. The
 wrapper tells a host's fixed texts from its content and names the element that
-holds the content. Every page is then read in full through its host's wrapper.
+holds all of the content. Every page is then read in full through its host's wrapper.
 """
 
 from __future__ import annotations
 
 import html
+import itertools
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 from aloft.llm.texts import sized
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|iframe|svg|textarea|title)\b.*?(?:</\1\s*>|$)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|iframe|svg|textarea|title)\b.*?(?:</\1\s*>|$)|<[!?][^<>]*>"
+    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>",  # without a way back, so that unclosed tags take linear time
     re.S | re.I,
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -31,11 +32,14 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Elements that are never part of an article's text.
 OUTSIDE = frozenset("nav footer aside form button select menu dialog head".split())
-#: Class, id and role names that mark what surrounds an article.
-AROUND = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer masthead menu nav navbar "
-    "navigation newsletter notice notices popup promo related share sharing sidebar social sponsor sponsored subscribe widget".split()
+#: Class, id and role names of what is never part of an article, however long.
+APART = frozenset(
+    "ad ads advert advertisement banner comment comments consent cookie cookies newsletter notice notices popup promo related share sharing social sponsor "
+    "sponsored subscribe".split()
 )
+#: Names of a page's layout. An element that holds most of the text is no surrounding one for all that.
+LAYOUT = frozenset("breadcrumb breadcrumbs footer masthead menu nav navbar navigation sidebar widget".split())
+AROUND = APART | LAYOUT
 #: What such a name may be joined with, as in "share-buttons" or "site-footer". Others, as in "has-sidebar", say something else.
 JOINED = frozenset(
     "area bar block bottom box buttons container form global header icons inner items left links list main menu page panel posts primary right secondary "
@@ -43,6 +47,9 @@ JOINED = frozenset(
 )
 
 
+DEPTH = 512  # elements nested deeper count as part of the one above them
+
+
 @dataclass
 class Node:
     """A token of a wrapper: an element's block of text at a place, fixed or a slot."""
@@ -67,33 +74,35 @@ def set_apart(tag: str, inside: bool) -> bool:
     return tag in OUTSIDE or tag == "header" and not inside
 
 
-def named_around(tag: str, attributes: str) -> bool:
-    """Whether one of the element's whole names says that it surrounds the article."""
+def named_around(tag: str, attributes: str, names: frozenset[str] = AROUND) -> bool:
+    """Whether one of the element's whole names says that it surrounds the article, by one of ``names``."""
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    names = (n for m in NAMED.finditer(attributes) for n in "".join(filter(None, m.groups())).lower().split())
-    return any(not AROUND.isdisjoint(parts) and parts <= AROUND | JOINED for n in names if (parts := set(re.split(r"[^a-z]+", n)) - {""}))
+    own = (n for m in NAMED.finditer(attributes) for n in "".join(filter(None, m.groups())).lower().split())
+    return any(not names.isdisjoint(parts) and parts <= AROUND | JOINED for n in own if (parts := set(re.split(r"[^a-z]+", n)) - {""}))
 
 
 def blocks(page: str, shown: frozenset[int] = frozenset()) -> list[tuple[str, str]]:
     """The page's blocks of text outside surrounding elements, each with its element's path, decoded and trimmed.
 
-    An element that holds most of the text is no surrounding one, whatever its
-    name; the page is read again with the places of such elements in ``shown``.
+    An element that holds most of the text is no surrounding one if only a layout
+    name says so; the page is read again with the places of such elements in
+    ``shown``. Comments, notices and adverts stay out whatever their size.
     """
     found: list[tuple[str, str]] = []
-    stack: list[tuple[str, bool, bool]] = []  # tag, whether it surrounds, and whether by its name
-    names: list[str] = []
+    stack: list[tuple[str, bool, bool]] = []  # tag, whether it surrounds, and whether by a layout name
+    opened: Counter = Counter()  # tags in the stack
+    paths = [""]  # of the elements in the stack
     parts: list[str] = []
     hidden, last = 0, 0
-    apart = 0  # open elements that surround by their kind
-    named: list[int] = []  # places of the open ones that surround by name
+    apart = 0  # open elements that surround whatever their size
+    named: list[int] = []  # places of the open ones that surround by a layout name
     sizes: Counter = Counter()  # of the text in each of them, by place
-    total = 0  # size of all text but that in elements that surround by their kind
+    total = 0  # size of all text but that in elements that surround whatever their size
 
     def close_block() -> None:
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
-            found.append(("/".join(n for n in names if n.split(".")[0] not in INLINE), text))
+            found.append((paths[-1], text))
         parts.clear()
 
     def count(text: str) -> None:
@@ -105,14 +114,15 @@ def blocks(page: str, shown: frozenset[int] = frozenset()) -> list[tuple[str, st
 
     def leave() -> None:
         nonlocal hidden, apart
-        _, around, by_name = stack.pop()
+        tag, around, by_layout = stack.pop()
+        opened[tag] -= 1
         hidden -= around
-        apart -= around and not by_name
-        if by_name:
+        apart -= around and not by_layout
+        if by_layout:
             at = named.pop()
             if named:
                 sizes[named[-1]] += sizes[at]
-        names.pop()
+        paths.pop()
 
     for m in TOKEN.finditer(page):
         if not hidden:
@@ -125,28 +135,29 @@ def blocks(page: str, shown: frozenset[int] = frozenset()) -> list[tuple[str, st
         if tag in INLINE:
             if tag == "br" and not hidden:
                 parts.append(" ")
-            if tag in VOID or not (AROUND and (closing or attributes)):
+            if tag in VOID or not (closing or attributes):
                 continue
-            if not closing and not named_around(tag, attributes) or closing and not any(t == tag for t, *_ in stack):
+            if not closing and not named_around(tag, attributes) or closing and not opened[tag]:
                 continue
         else:
             close_block()
         if closing:
-            if any(t == tag for t, *_ in stack):
+            if opened[tag]:
                 while stack[-1][0] != tag:
                     leave()
                 leave()
-        elif tag not in VOID and not attributes.endswith("/"):
+        elif tag not in VOID and not attributes.endswith("/") and len(stack) < DEPTH:
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack and stack[-1][0] == tag:
                 leave()  # its end tag may be left out
-            kind = set_apart(tag, any(t in ("article", "main") for t, *_ in stack))
-            by_name = not kind and m.start() not in shown and named_around(tag, attributes)
+            always = set_apart(tag, opened["article"] + opened["main"] > 0) or named_around(tag, attributes, APART)
+            by_layout = not always and m.start() not in shown and named_around(tag, attributes, LAYOUT)
             label = ".".join([tag, *sorted(x for k in NAMED.finditer(attributes) for x in "".join(filter(None, k.groups())).split())][:3])
-            stack.append((tag, kind or by_name, by_name))
-            names.append(label)
-            hidden += kind or by_name
-            apart += kind
-            if by_name:
+            stack.append((tag, always or by_layout, by_layout))
+            opened[tag] += 1
+            paths.append(paths[-1] if tag in INLINE else f"{paths[-1]}/{label}".lstrip("/"))
+            hidden += always or by_layout
+            apart += always
+            if by_layout:
                 named.append(m.start())
     if not hidden:
         parts.append(page[last:])
@@ -155,7 +166,7 @@ def blocks(page: str, shown: frozenset[int] = frozenset()) -> list[tuple[str, st
     while stack:
         leave()
     most = frozenset(at for at, n in sizes.items() if 2 * n > total)
-    return blocks(page, most) if most else found
+    return blocks(page, shown | most) if most else found
 
 
 def folded(page: str) -> list[Node]:
@@ -181,6 +192,12 @@ def align(wrapper: list[Node], page: list[Node]) -> list[Node]:
     return out
 
 
+def common_ancestor(paths: list[str]) -> str:
+    """The path of the lowest element that holds all the given ones; empty for none."""
+    together = zip(*(p.split("/") for p in paths))
+    return "/".join(level[0] for level in itertools.takewhile(lambda level: len(set(level)) == 1, together))
+
+
 def infer(pages: list[str]) -> Wrapper:
     """The wrapper of a host's pages. Fixed texts need three differing pages that all share them."""
     seen = [f for f in map(folded, dict.fromkeys(pages)) if f]
@@ -190,22 +207,33 @@ def infer(pages: list[str]) -> Wrapper:
     for page in seen[1:]:
         wrapper = align(wrapper, page)
     size: Counter = Counter()
+    titles = set()
     for node in wrapper:
         if node.text is None or len(seen) < 3:
-            size[node.path.rpartition("/")[0]] += node.size
-    region = max(size, key=lambda p: (size[p], p), default="")
+            parent, _, element = node.path.rpartition("/")
+            size[parent] += node.size
+            if element.split(".")[0] == "h1":
+                titles.add(parent)
+    large = [p for p, n in size.items() if 10 * n >= max(size.values())]
+    region = common_ancestor([*large, *titles])
     fixed = frozenset((n.path, n.text) for n in wrapper if n.text is not None and not n.optional) if len(seen) >= 3 else frozenset()
     return Wrapper(region, fixed)
 
 
 def main_text(page: str | None, wrapper: Wrapper) -> str:
-    """The article: the blocks in an ``article`` or ``main`` element, or else in the wrapper's region less its fixed texts."""
+    """The article: an ``article`` or ``main`` element that holds most of the text, or else the wrapper's region less its fixed texts.
+
+    An ``article`` element with little of the page's text is a card or a teaser.
+    """
     found = blocks(page or "")
-    for name in ("article", "main"):
-        if own := [t for p, t in found if any(part.split(".")[0] == name for part in p.split("/"))]:
-            return "\n\n".join(own)
     own = [(p, t) for p, t in found if (p, t) not in wrapper.fixed]
-    inside = [t for p, t in own if p == wrapper.region or p.startswith(f"{wrapper.region}/")]
+    inside = [t for p, t in own if not wrapper.region or p == wrapper.region or p.startswith(f"{wrapper.region}/")]
+    size = lambda texts: sum(map(len, texts))
+    for name in ("article", "main"):
+        within = {p for p in {p for p, _ in found} if any(part.split(".")[0] == name for part in p.split("/"))}
+        held = [t for p, t in found if p in within]
+        if held and 2 * size(held) >= size(t for _, t in own):
+            return "\n\n".join(held)
     return "\n\n".join(inside or [t for _, t in own])
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -225,6 +226,29 @@ def test_toxic_documents_and_their_sentence(spark):
     assert [r.score for r in odd[:3]] == [0.0] * 3 and len(odd) == len(ODD)
 
 
+def test_the_story_is_told_from_cards_comments_and_notices(spark):
+    story, other = prose(1, 100), prose(2, 400)
+    text = lambda page: html_wrappers.main_text(page, html_wrappers.infer([page]))
+    assert text(f"<body><div class=story><p>{story}</p></div><article class=card><p>Other post</p></article></body>").startswith(story)
+    assert text(f"<body><article><p>{story}</p><div class=comments><p>{other}</p></div></article></body>") == story
+    assert text(f"<body><div class='cookie-notice'>{other}</div><main><p>{story}</p></main></body>") == story
+    assert text(f"<body><div class='ad'>{other}</div><div class=sidebar><p>{story}</p></div></body>") == story
+
+
+def test_title_and_all_sections_are_kept_without_an_article_element(spark):
+    page = lambda i: f"<body><p class=legal>All rights reserved</p><div class=page><h1>Title {i}</h1><div class=a><p>{prose(i, 90)}</p></div><div class=b><p>{prose(i + 50, 60)}</p></div></div></body>"
+    pages = spark.createDataFrame([(i, f"http://host.test/{i}", page(i)) for i in range(8)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_wrappers.extract(pages).collect()}
+    assert got == {i: f"Title {i}\n\n{prose(i, 90)}\n\n{prose(i + 50, 60)}" for i in range(8)}
+
+
+def test_malformed_pages_take_linear_time():
+    for part in ("<a ", "<div>a", "<!a ", '<a "', '<p class="', "<td>x</tr>"):
+        start = time.process_time()
+        html_wrappers.main_text(part * (1_000_000 // len(part)), html_wrappers.Wrapper())
+        assert time.process_time() - start < 20  # minutes if each tag read on to the end
+
+
 def test_main_text_of_pages(spark):
     known = "<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href='/a'>Menu</a></li></ul></nav>" \
             "<header>Site</header><div class=\"ad\">Buy</div><article><h1>Head &amp; title</h1><p><b>One\n two.<br><p>a &lt; b&nbsp;c</p>" \
