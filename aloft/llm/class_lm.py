@@ -326,25 +326,32 @@ def score(docs: DataFrame, model: ClassModel, key: str = "doc_id", text: str = "
     known, transitions, emissions = model.known, model.transitions, model.emissions
     k = len(emissions)
     classes = k - LENGTHS - 1
-    logs = {w: float(np.log10(n + ADDED)) for w, (_, n) in known.items()}
-    class_of = {w: c for w, (c, _) in known.items()}
+    places_of = {w: i for i, w in enumerate(known)}
+    class_at = np.array([c for c, _ in known.values()] + [-1])  # the last place is for words outside the table
+    log_at = np.array([np.log10(n + ADDED) for _, n in known.values()] + [0.0])
 
     def rows(batches):
         for batch in batches:
             for start in range(0, len(batch), 500):
                 out = []
+                names: dict[bytes, int] = {}
                 for row, t in zip(batch.row.iloc[start : start + 500], batch.text.iloc[start : start + 500]):
                     found = [END, *words(t), END]
-                    c = np.array([class_of.get(w, -1) for w in found])
-                    rare = c < 0
+                    at = np.fromiter((places_of.get(w, -1) for w in found), np.int64, len(found))
+                    c = class_at[at]
+                    rare = at < 0
                     alone = name(b" %d" % row)  # no word has a space, so this joins nothing
                     open_pairs = rare[:-1] | rare[1:]
                     own = c[1:][~rare[1:]]
                     places = transitions[c[:-1], c[1:]][~open_pairs].sum() - emissions[own].sum()
-                    total = sum(logs[w] for w in found[1:] if w in logs)
-                    out.append((row, alone, alone, 0, 0, 0, len(found) - 1, len(own), total, float(places)))
-                    for (a, b), n in Counter((found[i], found[i + 1]) for i in np.flatnonzero(open_pairs).tolist()).items():
-                        sides = [(alone, class_of[w]) if w in class_of else (name(w), -1) for w in (a, b)]
+                    out.append((row, alone, alone, 0, 0, 0, len(found) - 1, len(own), float(log_at[at[1:]].sum()), float(places)))
+                    for i in np.flatnonzero(rare).tolist():
+                        if found[i] not in names:
+                            names[found[i]] = name(found[i])
+                    of = c.tolist()
+                    pairs = Counter((found[i] if of[i] < 0 else of[i], found[i + 1] if of[i + 1] < 0 else of[i + 1]) for i in np.flatnonzero(open_pairs).tolist())
+                    for (a, b), n in pairs.items():
+                        sides = [(alone, w) if isinstance(w, int) else (names[w], -1) for w in (a, b)]
                         out.append((row, sides[0][0], sides[1][0], sides[0][1], sides[1][1], n, 0, 0, 0.0, 0.0))
                 yield pd.DataFrame(out, columns=["row", "a", "b", "a_known", "b_known", "times", "n_tokens", "n_known", "logs", "places"])
 
