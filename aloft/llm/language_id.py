@@ -19,6 +19,7 @@ from aloft.llm.texts import TextFunction, map_texts
 
 DIMENSIONS = 1024
 BATCH = 128
+SLICE = 8192  # letter triples bound at a time
 UNKNOWN = "und"
 
 
@@ -69,14 +70,18 @@ class Letters:
         keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
         if not len(keys):
             return np.zeros((len(texts), self.dimensions), np.float32)
-        counts = np.zeros((len(texts), len(keys)), np.float32)
-        counts[np.repeat(np.arange(len(texts)), [len(k) for k, _ in found]), at] = np.concatenate([n for _, n in found])
+        order = np.argsort(at, kind="stable")
+        of = np.repeat(np.arange(len(texts)), [len(k) for k, _ in found])[order]
+        at, times = at[order], np.concatenate([n for _, n in found])[order]
         total = np.zeros((len(texts), self.dimensions), np.float32)
         low = (1 << 21) - 1
-        for start in range(0, len(keys), 8192):
-            k = keys[start : start + 8192]
+        for start in range(0, len(keys), SLICE):
+            k = keys[start : start + SLICE]
+            some = slice(*np.searchsorted(at, [start, start + SLICE]))
+            counts = np.zeros((len(texts), len(k)), np.float32)
+            counts[of[some], at[some] - start] = times[some]
             bound = self.vectors[k >> 42, 0] * self.vectors[k >> 21 & low, 1] * self.vectors[k & low, 2]
-            total += counts[:, start : start + 8192] @ bound.astype(np.float32)
+            total += counts @ bound.astype(np.float32)
         return total
 
 
