@@ -20,8 +20,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences, none of which holds near duplicates."""
-    docs = simhash.with_groups(read_table(spark, data_dir, "documents"), "near_duplicates")
-    return packing.pack(docs.checkpoint(), cluster="near_duplicates")
+    checkpoint_root(spark)
+    docs = read_table(spark, data_dir, "documents")
+    rows = simhash.with_groups(docs, "near_duplicates", [F.col("doc_id"), F.col("source"), packing.n_words("text").alias("words")])
+    return packing.pack(rows.checkpoint(), cluster="near_duplicates", words="words")
 
 
 def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aloft.llm.texts import sized
+from aloft.llm.texts import sized, unused
+
 
 def line_hashes(text: Column) -> Column:
     """A hash of every line, trimmed, in order."""
@@ -32,17 +33,20 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
     return often.join(total, "host").where(F.col("n") > ratio * F.col("total")).groupBy("host").agg(F.collect_list("line").alias("boilerplate")).withColumnRenamed("host", host)
 
 
-def drop_boilerplate(docs: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.06, least_pages: int = 5) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.06, least_pages: int = 5, count: str | None = "lines_dropped") -> DataFrame:
     """The documents with all their columns, and ``text`` without its host's boilerplate lines.
 
     Blank lines stay. Rows with a null host or text stay as they are; a text all
-    of whose lines go becomes empty. ``lines_dropped`` counts the lines that went.
+    of whose lines go becomes empty. The column that ``count`` names, if any,
+    counts the lines that went, and replaces one of that name.
     """
-    found = boilerplate_lines(docs, host, text, ratio, least_pages).select(F.col(host).alias("_host"), F.col("boilerplate").alias("_boilerplate"))
-    joined = docs.join(sized(found, 8 * F.size("_boilerplate") + F.length("_host")), F.col(host) == F.col("_host"), "left")
+    site, often = (unused(name, docs.columns) for name in ("site", "boilerplate"))
+    found = boilerplate_lines(docs, host, text, ratio, least_pages).select(F.col(host).alias(site), F.col("boilerplate").alias(often))
+    joined = docs.join(sized(found, 8 * F.size(often) + F.length(site)), F.col(host) == F.col(site), "left")
     lines = F.split(F.col(text), "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("_boilerplate", F.xxhash64(F.trim(line))))
-    some = F.arrays_overlap("_boilerplate", line_hashes(F.col(text)))
+    kept = F.filter(lines, lambda line: ~F.array_contains(often, F.xxhash64(F.trim(line))))
+    some = F.arrays_overlap(often, line_hashes(F.col(text)))
     cleaned = F.when(some, F.array_join(kept, "\n")).otherwise(F.col(text))
     dropped = F.when(some, F.size(lines) - F.size(kept)).otherwise(F.lit(0))
-    return joined.select(*(cleaned.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns), dropped.alias("lines_dropped"))
+    columns = [cleaned.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c != count]
+    return joined.select(*columns, *([dropped.alias(count)] if count else []))

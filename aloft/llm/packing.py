@@ -11,7 +11,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aloft.plans.workspace import checkpoint_root
@@ -45,12 +45,18 @@ def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity
     return placed
 
 
-def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", cluster: str | None = None, capacity: int = 1024, group_rows: int = 4096) -> DataFrame:
+def n_words(text: str) -> Column:
+    """How many runs of anything but ASCII white space the text column holds; null for a null text."""
+    return F.regexp_count(text, F.lit(WORD))
+
+
+def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", cluster: str | None = None, words: str | None = None, capacity: int = 1024, group_rows: int = 4096) -> DataFrame:
     """One row per piece of a document: ``key``, ``piece``, ``first_word``, ``n_words``, ``sequence_id``.
 
     Texts over ``capacity`` words are cut into full sequences and a rest; only
     rests share sequences. ``cluster`` names the column of duplicate clusters
-    (default: equal texts). Rows are packed in groups of about ``group_rows``,
+    (default: equal texts) and ``words`` that of word counts, if they are known;
+    with both, no text is needed. Rows are packed in groups of about ``group_rows``,
     dealt by position, so a hot source or cluster spreads over all groups; no
     text enters a group. Null sources and clusters conflict with nothing; a null
     or empty text is one piece of no words.
@@ -59,7 +65,7 @@ def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     group = F.col(cluster) if cluster else F.col(text)
     items = docs.select(
         F.col(key).alias("id"),
-        F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).alias("words"),
+        F.coalesce(F.col(words) if words else n_words(text), F.lit(0)).alias("words"),
         F.xxhash64(source).alias("source"),
         F.col(source).isNull().alias("no_source"),
         F.xxhash64(group).alias("cluster"),

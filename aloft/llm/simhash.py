@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aloft.llm.texts import map_texts, words
+from aloft.llm.texts import map_texts, unused, words
 from aloft.plans.workspace import checkpoint_root
 
 SEED = 42
@@ -180,12 +180,15 @@ def document(key: str, text: str) -> Column:
     return F.struct(F.col(f"`{key}`").alias("key"), F.xxhash64(F.col(f"`{text}`")).alias("text"))
 
 
-def with_groups(docs: DataFrame, into: str, key: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
-    """The documents with their group of near duplicates in column ``into``; null where the text has no words."""
-    named = docs.withColumn("_document", document(key, text))
-    groups = near_duplicates(named, "_document", text, shingle, radius).where(F.col("fingerprint") != "0" * 16)
-    groups = groups.select("_document", F.col("component_id").alias(into)).dropDuplicates(["_document"])
-    return named.join(groups, "_document", "left").drop("_document")
+def with_groups(docs: DataFrame, into: str, keep: list[Column], text: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
+    """What ``keep`` gives of every row, and a number for its group of near duplicates in column ``into``.
+
+    The number is null where the text has no words. The kept values travel with
+    the fingerprints, so texts are read once and never shuffled; keep them small.
+    """
+    rows = docs.select(F.struct(*keep).alias("row"), F.col(f"`{text}`").alias("text"))
+    group = F.when(F.col("fingerprint") != "0" * 16, F.xxhash64("component_id"))
+    return near_duplicates(rows, "row", "text", shingle, radius).select("row.*", group.alias(into))
 
 
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
@@ -195,6 +198,7 @@ def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", shingl
     none, are judged each by its own text. Repeated rows, equal in both, stay or
     go together.
     """
-    named = docs.withColumn("_document", document(key, text))
-    gone = near_duplicates(named, "_document", text, shingle, radius).where(F.col("_document") != F.col("component_id")).select("_document")
-    return named.join(gone, "_document", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    name = unused("document", docs.columns)
+    named = docs.withColumn(name, document(key, text))
+    gone = near_duplicates(named, name, text, shingle, radius).where(F.col(name) != F.col("component_id")).select(name)
+    return named.join(gone, name, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

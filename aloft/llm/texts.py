@@ -63,6 +63,14 @@ def filter_texts(docs: DataFrame, text: str, make: Callable[[], Callable[[list[s
     return docs.mapInArrow(run, docs.schema)
 
 
+def unused(name: str, columns: list[str]) -> str:
+    """The name, with underscores before it until no column has it."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def sized(table: DataFrame, size: Column) -> DataFrame:
     """The table, worked out once and marked for broadcast if it is small; else it is left to a shuffled join.
 
