@@ -14,28 +14,28 @@ from aloft.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the sentence model, trained on labelled documents, finds toxic."""
+    """Drop documents that the sentence model, trained on labelled documents, finds toxic; null and empty texts stay."""
     labels = read_table(spark, sf_dir, "labels").where(~held_out("doc_id", 3, 1))
     return toxicity.without_toxic(docs, toxicity.fit(docs, labels))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that recur across a source's documents."""
-    return line_dedup.drop_boilerplate(docs).select(docs.columns)
+    """Cut lines that recur across a source's documents; null and empty texts stay as they are."""
+    return line_dedup.drop_boilerplate(docs, count=None)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates; texts without words are one group."""
     return simhash.one_of_each(docs, shingle=3, radius=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark; null and empty texts stay."""
     return decontaminate.without_benchmark(docs, decontaminate.fit(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the texts into training sequences."""
+    """Pack the texts into training sequences; a null or empty text is one piece of no words."""
     return packing.packed_texts(docs)
 
 
