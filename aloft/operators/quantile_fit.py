@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aloft.operators.linear import LinearFit, collect_moments
+from aloft.operators.linear import Candidate, LinearFit, collect_moments, fit_from_moments
 from aloft.schema import FEATURE_COLUMNS
 
 
@@ -57,7 +57,7 @@ def fit_quantiles(train: DataFrame, quantiles: list[float], features: list[str]
                   tolerance: float = 2e-4, passes: int = 80) -> list[LinearFit]:
     """A model with intercept for each quantile, with a mean loss on ``train`` within about ``tolerance`` of the least possible.
 
-    Starts from the constant model. Each model keeps the best point it has met.
+    Starts from least squares. Each model keeps the best point it has met.
     Cache ``train``: it is read up to ``passes`` times. An empty table gives
     models that predict 0.
     """
@@ -68,10 +68,10 @@ def fit_quantiles(train: DataFrame, quantiles: list[float], features: list[str]
     centre, scale = moments.mean[:-1], np.where(spread[:-1] > 0, spread[:-1], 1.0)
     rows = train.select(*features, label)
     size, models = len(features) + 1, range(len(quantiles))
-    base = np.zeros((len(quantiles), size))
-    base[:, 0] = moments.mean[-1]
+    start = fit_from_moments(moments, Candidate(0.0, True, 0.0))
+    base = np.tile(np.r_[start.intercept + start.coefficients @ centre, start.coefficients * scale], (len(quantiles), 1))
     points, best = base.copy(), base.copy()
-    widths = np.full(len(quantiles), max(spread[-1], 1e-9))
+    widths = np.full(len(quantiles), max(start.extra["train_rmse"], 1e-9))
     least, reached, done = (np.full(len(quantiles), v) for v in (np.inf, np.inf, False))
     for _ in range(passes):
         for i, sums in zip(models, pass_sums(rows, centre, scale, quantiles, points, widths) / moments.n):
@@ -83,7 +83,7 @@ def fit_quantiles(train: DataFrame, quantiles: list[float], features: list[str]
                 continue
             base[i], reached[i] = points[i], loss + rounding
             step = np.linalg.pinv(curvature, rcond=1e-10, hermitian=True) @ slope
-            if slope @ step > max(tolerance * loss, 0.1 * rounding):
+            if slope @ step > max(tolerance * loss, 0.3 * rounding):
                 points[i] = base[i] + step
             elif rounding > tolerance * loss and widths[i] > 1e-9 * spread[-1]:
                 widths[i], reached[i] = widths[i] / 4, np.inf
