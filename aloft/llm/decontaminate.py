@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +24,7 @@ from aloft.llm.texts import TextFunction, filter_texts, map_texts
 BLOCK = 8  # words; items of up to three blocks are sought in windows of two, longer ones in windows of four
 PASSAGE = 64  # words
 SLICE = 1024  # passages or windows of a text held at a time
+PIECE = 64  # words of the benchmark whose counts are added up together
 LEAST = 8  # words; shorter items must stand in the text word for word
 MARKS = bytes(range(33, 48)) + bytes(range(58, 65)) + bytes(range(91, 97)) + bytes(range(123, 127))
 
@@ -58,64 +59,67 @@ def read_items(benchmark: DataFrame, item: str = "item_id", text: str = "text")
     return Items(ids, words, answers)
 
 
-def passages_with(docs: DataFrame, vocabulary: dict[bytes, int]) -> np.ndarray:
-    """How many passages of all documents hold each word of the vocabulary, then how many there are."""
-    size = len(vocabulary)
+def words_together(docs: DataFrame, vocabulary: dict[bytes, int], draw: np.ndarray) -> np.ndarray:
+    """What the passages of all documents say of each word of the vocabulary, a row each.
+
+    The first columns are C·``draw``, where C holds how often words stand in the
+    same passage; the last counts the passages with the word. One more row ends
+    in the number of passages. With whole numbers in ``draw`` all sums are exact,
+    so they don't depend on how the documents are dealt to tasks.
+    """
+    size, width = draw.shape
 
     def count(batches):
-        seen = np.zeros(size + 1)
-        for text in (t for batch in batches for t in batch.text):
+        total = np.zeros((size + 1, width + 1))
+        for text in (t for batch in batches for t in batch.column(0).to_pylist()):
             found = np.array([vocabulary.get(w, -1) for w in plain_words(text)], np.int64)
-            known = np.flatnonzero(found >= 0)
-            seen[:-1] += np.bincount(np.unique(known // PASSAGE * size + found[known]) % size, minlength=size)
-            seen[-1] += -(-len(found) // PASSAGE)
-        yield pd.DataFrame({"seen": [seen.tolist()]})
-
-    rows = docs.mapInPandas(count, "seen array<double>").select(F.posexplode("seen").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n"))
-    out = np.zeros(size + 1)
-    for row in rows.collect():
-        out[row["at"]] = row.n
+            total[-1, -1] += -(-len(found) // PASSAGE)
+            for some in (found[i : i + SLICE * PASSAGE] for i in range(0, len(found), SLICE * PASSAGE)):
+                at = np.flatnonzero(some >= 0)
+                if len(at):
+                    terms, column = np.unique(some[at], return_inverse=True)
+                    shape = (len(some) // PASSAGE + 1, len(terms))
+                    passages = np.bincount(at // PASSAGE * len(terms) + column, minlength=shape[0] * shape[1]).reshape(shape).astype(np.float32)
+                    total[terms, :-1] += passages.T @ (passages @ draw[terms])
+                    total[terms, -1] += np.count_nonzero(passages, axis=0)
+        for start in range(0, size + 1, PIECE):
+            yield piece(start, total[start : start + PIECE])
+
+    def piece(start: int, rows: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"start": pa.array([start], pa.int32()), "part": pa.array([rows.ravel()], pa.list_(pa.float64()))})
+
+    def add(batches):
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for start, part in zip(batch.column("start").to_pylist(), batch.column("part")):
+                totals[start] = totals.get(start, 0) + part.values.to_numpy()
+        for start, rows in totals.items():
+            yield piece(start, rows)
+
+    fields = "start int, part array<double>"
+    out = np.zeros((size + 1, width + 1))
+    for row in docs.mapInArrow(count, fields).repartition("start").mapInArrow(add, fields).toLocalIterator():  # the size of the table, whatever that of the corpus
+        out[row.start : row.start + PIECE] = np.reshape(row.part, (-1, width + 1))
     return out
 
 
-def latent_space(docs: DataFrame, items: Items, text: str = "text", dimensions: int = 128, sample_docs: int = 4000, seed: int = 7) -> np.ndarray:
+def latent_space(docs: DataFrame, items: Items, text: str = "text", dimensions: int = 128, seed: int = 7) -> np.ndarray:
     """A row of weights for each word of the benchmark: its IDF times its place in the latent space.
 
-    IDF counts the passages of all documents. The singular vectors are fitted on
-    about ``sample_docs`` documents, picked by a hash of their text: tasks sketch
-    the passages' word-by-word matrix C as C·G for a random G, and the leading
-    eigenvectors follow from the sketch alone (Nystroem's method). Each is
-    weighted by the inverse root of its singular value, since the strongest ones
-    only tell languages apart.
+    Both come from the passages of all documents: tasks sketch the passages'
+    word-by-word matrix C as C·G for a random G, and the leading eigenvectors
+    follow from the sketch alone (Nystroem's method); C of a few words is kept whole. Each is weighted by the
+    inverse root of its singular value, since the strongest ones only tell
+    languages apart.
     """
     vocabulary = items.vocabulary
     size = len(vocabulary)
-    width = min(dimensions + 32, size)
+    width = dimensions + 32
+    draw = np.eye(size, dtype=np.float32) if size <= width else np.random.default_rng(seed).choice(np.array([-1, 1], np.float32), (size, width))
     known = docs.select(F.col(text).cast("string").alias("text")).where("text is not null")
-    counts = passages_with(known, vocabulary)
-    share = min(1.0, sample_docs / max(docs.count(), 1))
-    picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).repartition(8)
-
-    def sketch(batches):
-        draw = np.random.default_rng(seed).standard_normal((size, width)).astype(np.float32)
-        total = np.zeros((size, width))
-        for text in (t for batch in batches for t in batch.text):
-            found = np.array([vocabulary.get(w, -1) for w in plain_words(text)], np.int64)
-            for some in (found[i : i + SLICE * PASSAGE] for i in range(0, len(found), SLICE * PASSAGE)):
-                at = np.flatnonzero(some >= 0)
-                if len(at):
-                    terms, column = np.unique(some[at], return_inverse=True)
-                    passages = np.zeros((len(some) // PASSAGE + 1, len(terms)), np.float32)
-                    np.add.at(passages, (at // PASSAGE, column), 1)
-                    total[terms] += passages.T @ (passages @ draw[terms])
-        yield pd.DataFrame({"part": [total.ravel().tolist()]})
-
-    total = np.zeros(size * width)
-    for row in picked.mapInPandas(sketch, "part array<double>").toLocalIterator():
-        total += np.array(row.part)
-    draw = np.random.default_rng(seed).standard_normal((size, width)).astype(np.float32)
-    idf = np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1e-3
-    sketched = idf[:, None] * total.reshape(size, width)  # C applied to draw / idf
+    found = words_together(known, vocabulary, draw)
+    idf = np.log((1 + found[-1, -1]) / (1 + found[:-1, -1])) + 1e-3
+    sketched = idf[:, None] * found[:-1, :-1]  # C, weighted by IDF on both sides, applied to draw / idf
     core = (draw / idf[:, None]).T @ sketched
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     good = values > max(values.max(), 1e-9) * 1e-7

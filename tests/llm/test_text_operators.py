@@ -8,6 +8,7 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -112,6 +113,19 @@ def test_benchmark_passages_are_found_even_if_reworded(spark):
     assert decontaminate.contamination(docs, decontaminate.fit(docs, benchmark.limit(0))).where("contaminated").count() == 0
 
 
+def test_the_latent_space_comes_from_the_passages_of_all_documents(spark):
+    draw = random.Random(4)
+    words = [f"w{i}" for i in range(20)]
+    texts = [" ".join(draw.choices([*words, "other"], range(1, 22), k=draw.randint(1, 90))) for _ in range(6000)]
+    items = decontaminate.Items([0], [[w.encode() for w in words]], [0])
+    space = decontaminate.latent_space(table(spark, [*texts, None, ""]).repartition(5), items)
+    order = sorted(words, key=str.encode)
+    passages = np.array([[p.count(w) for w in order] for t in texts for p in (t.split()[:64], t.split()[64:]) if p], float)
+    idf = np.log((1 + len(passages)) / (1 + (passages > 0).sum(axis=0))) + 1e-3
+    values, vectors = np.linalg.eigh(idf[:, None] * (passages.T @ passages) * idf)
+    np.testing.assert_allclose(space @ space.T, idf[:, None] * (vectors / np.sqrt(values)) @ vectors.T * idf, rtol=1e-3, atol=1e-6)
+
+
 def test_every_benchmark_item_in_a_text_is_reported(spark):
     items = [prose(s, 40, "abcdefghijkl") for s in range(4)] + ["Which river is longest?"]
     texts = [f"{prose(7, 300)} {items[0]} {prose(8, 300)} {items[2]} {prose(9, 50)} which river is longest", "is which river longest", *(prose(100 + s, 200, "abcdefghijkl") for s in range(30))]
