@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from aloft.llm import class_lm, decontaminate, html_wrappers, language_id, license_scan, line_dedup, simhash, toxicity
 
 SCHEMA = "doc_id long, text string, source string, word string, fingerprint string"
@@ -126,6 +127,14 @@ def test_the_latent_space_comes_from_the_passages_of_all_documents(spark):
     np.testing.assert_allclose(space @ space.T, idf[:, None] * (vectors / np.sqrt(values)) @ vectors.T * idf, rtol=1e-3, atol=1e-6)
 
 
+def test_the_pipeline_drops_leaks_whose_words_stand_in_no_other_document(spark, tmp_path):
+    items = [" ".join(f"w{i}x{k}" for k in range(16)) for i in range(30)]
+    spark.createDataFrame([*enumerate(items)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = [prose(s, 12) for s in range(6000)]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, table(spark, [*clean, *(f"{prose(i, 20)} {t}" for i, t in enumerate(items))]), str(tmp_path))
+    assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == list(range(len(clean)))
+
+
 def test_every_benchmark_item_in_a_text_is_reported(spark):
     items = [prose(s, 40, "abcdefghijkl") for s in range(4)] + ["Which river is longest?"]
     texts = [f"{prose(7, 300)} {items[0]} {prose(8, 300)} {items[2]} {prose(9, 50)} which river is longest", "is which river longest", *(prose(100 + s, 200, "abcdefghijkl") for s in range(30))]
