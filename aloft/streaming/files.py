@@ -27,14 +27,21 @@ def ingest_files(spark: SparkSession, watch_dir: str, landed_root: str, checkpoi
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    placed = placed_lines(reader.text(watch_dir))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         with numbered_lines(batch) as numbered:
             L.landing_rows(numbered).write.partitionBy("outcome").mode("overwrite").parquet(f"{landed_root}/batch={batch_id}")
 
-    return run(lambda: placed.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint),
-               available_now)
+    # each landed file has a folder of its own, which Spark would list in a task of its own
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    saved = spark.conf.get(setting)
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        placed = placed_lines(reader.text(watch_dir))
+        return run(lambda: placed.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint),
+                   available_now)
+    finally:
+        spark.conf.set(setting, saved)
 
 
 def landed_flights(spark: SparkSession, landed_root: str) -> DataFrame:
