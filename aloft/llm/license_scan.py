license_scan: find words and phrases with cheaper patterns

Symptom: op8_license_scan spends nearly all its time in regular expressions, although few texts hold a license notice.
Evidence: on 0.51 GB of documents, 830 CPU seconds a GB. Counting words and phrases took 204 s of JVM CPU, counting the templates' words 122 s, looking for blocks 91 s. Java tests a negated list of ranges slowly, and the phrase patterns looked back at every character. Common words such as the German "mit" sent many texts on to be cut into blocks.
Fix: name the character classes, look back only where a phrase's first word stands, count template words among the words of a text, and look for blocks by a template's rarer words. The set-similarity join and its results stay as they are.
Effect: at 0.6 GB of input CPU 887 -> 525 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6419 -> 2714 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 80 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 435 -> 318 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -14,8 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD_CHARS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"  # all but these: digits, letters, anything beyond ASCII
-WORD = f"[^{WORD_CHARS}]+"
+WORD_CHARS = r"\p{Alnum}\P{ASCII}"  # ASCII digits and letters, anything beyond ASCII; Java tests these named classes much faster than ranges
+WORD = f"[{WORD_CHARS}]+"
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
@@ -52,9 +52,13 @@ TELLING = {
 
 
 def phrase_pattern(phrase: str) -> str:
-    """The phrase's words with anything but words between them; A-Z match in either case."""
-    between = f"[{WORD_CHARS}]+"
-    return f"(?i)(?<![^{WORD_CHARS}]){between.join(phrase.split())}(?![^{WORD_CHARS}])"
+    """The phrase's words with anything but words between them; A-Z match in either case.
+
+    Only where the first word stands does the pattern look at what is before it,
+    not at every character of a text.
+    """
+    first, *others = phrase.split()
+    return f"(?i){first}(?<![{WORD_CHARS}]{first}){''.join(f'[^{WORD_CHARS}]+{w}' for w in others)}(?![{WORD_CHARS}])"
 
 
 def n_words(text: Column) -> Column:
@@ -68,13 +72,13 @@ def lower_words(text: Column) -> Column:
 
 
 def either(words: list[str]) -> str:
-    return f"(?i)(?<![^{WORD_CHARS}])({'|'.join(words)})(?![^{WORD_CHARS}])"
+    return f"(?i)(?<![{WORD_CHARS}])({'|'.join(words)})(?![{WORD_CHARS}])"
 
 
 def text_blocks(text: Column) -> Column:
     """Sentences and lines, then sentences that go on over line ends, up to a line without words."""
     sentence = r"(?<=[.!?])(?<!\b[vV]\.)\s+"  # not after the "v." of a version
-    wrapped = F.split(text, rf"\n[{WORD_CHARS}]*\n|{sentence}")
+    wrapped = F.split(text, rf"\n[^{WORD_CHARS}]*\n|{sentence}")
     return F.concat(F.split(text, rf"\n+|{sentence}"), F.filter(wrapped, lambda b: F.contains(F.trim(b), F.lit("\n"))))
 
 
@@ -86,7 +90,8 @@ def matching_blocks(texts: DataFrame, templates: dict[str, str], share: float, t
     spark = texts.sparkSession
     sets = {label: sorted(set(t.split())) for label, t in templates.items()}
     vocabulary = sorted(set().union(*sets.values()))
-    counts = texts.select(F.explode(F.regexp_extract_all("text", F.lit(either(vocabulary)), F.lit(0))).alias("w")).groupBy(F.lower("w").alias("w")).count()
+    found = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("w"))
+    counts = found.where(F.col("w").isin(vocabulary)).groupBy("w").count()
     frequency = {r.w: r["count"] for r in counts.collect()}  # one row per word of the templates
     rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w)))}
     ordered = {label: sorted(ws, key=rank.get) for label, ws in sets.items()}
@@ -94,7 +99,10 @@ def matching_blocks(texts: DataFrame, templates: dict[str, str], share: float, t
     must = {label: (telling or {}).get(label, "").split() for label in sets}
     prefix = [(w, label, ws, need[label], i, must[label]) for label, ws in ordered.items() for i, w in enumerate(ws[: len(ws) - need[label] + 1])]
     index = F.broadcast(spark.createDataFrame(prefix, "word string, label string, template array<string>, need int, place int, telling array<string>"))
-    first = F.lit(either(sorted({p[0] for p in prefix})))
+    # a block that matches holds every telling word and one of the first few: look for what is rarer
+    number = lambda some: sum(frequency.get(w, 0) for w in some)
+    rarest = [min([[word for word, other, *_ in prefix if other == label], *([w] for w in must[label])], key=number) for label in sets]
+    first = F.lit(either(sorted(set().union(*rarest))))
     places = F.create_map(*(F.lit(x) for pair in rank.items() for x in pair))
     blocks = (
         texts.where(F.regexp_like("text", first))

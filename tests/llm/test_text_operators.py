@@ -224,6 +224,22 @@ def test_license_join_finds_the_blocks_that_a_plain_comparison_finds(spark):
     assert got == {(i, k) for i, t in enumerate(texts) for k, s in sets.items() if len(s & set(t.split())) >= 0.8 * len(s) - 1e-9}
 
 
+def test_license_phrases_stand_between_characters_that_are_no_part_of_words(spark):
+    beside = [*map(chr, range(1, 200)), "\u212a", "\u4e2d", "\U0001f600"]
+    part = [not c.isascii() or c.isalnum() for c in beside]
+    for text in ("{}under the MIT license", "under the{}mit license", "under the mit license{}"):
+        found = license_scan.scan(table(spark, [text.format(c) for c in beside])).orderBy("doc_id").collect()
+        assert [r.n_base == 0 for r in found] == part
+
+
+def test_license_blocks_are_sought_by_the_rarer_words(spark):
+    docs = table(spark, ["Mit dem Zug, mit dem Rad, mit dem Bus, mit dem Boot.", "Released under the MIT license", None]).selectExpr("doc_id as key", "text")
+    found = license_scan.matching_blocks(docs, license_scan.TEMPLATES, 0.8, license_scan.TELLING)
+    assert [(r.key, r.label) for r in found.collect()] == [(1, "mit")]
+    tested = re.findall(r"RLIKE\(text#\d+, \(\?i\)\(\?<!.*?\]\)\((.*?)\)", found._jdf.queryExecution().optimizedPlan().toString())
+    assert tested and all("released" in t.split("|") and "mit" not in t.split("|") for t in tested)
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"xa": "abcdeo", "xb": "fghijo", "xc": "klmnop"}
     rows = [(i, prose(i, 40, letters[k]), k) for i, k in enumerate(list(letters) * 40)]
