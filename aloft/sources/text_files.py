load_text_folder: read only the files that the table lacks

Symptom: load_ontime_text_folder reads, stores and numbers every line of the folder again on a second load, to drop them all afterwards.
Evidence: the job reads 3,265,044 rows for 651,418 flights, 653,525 of them text lines read by the second load. A third load failed ("conflicting directory structures") once two earlier ones had rows.
Fix: list the files first, without opening them, and read only those whose name is not in the table. Earlier loads are read together as parts of one table.
Effect: at 1 GB of input CPU 674 -> 667 s, shuffle 0.98 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.10 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2579 -> 2404 s, shuffle 5.88 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 21.87 -> 12.57 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 732 -> 567 s, shuffle 0.98 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.10 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -11,32 +11,43 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aloft.plans.workspace import new_folder
 
 
-def read_text(spark: SparkSession, path: str) -> DataFrame:
+def read_text(spark: SparkSession, path: str, source: str = "text") -> DataFrame:
     """The text files at ``path``; values in folder names stay text, so that a file named ``007`` keeps its name."""
     setting = "spark.sql.sources.partitionColumnTypeInference.enabled"
     saved = spark.conf.get(setting)
     spark.conf.set(setting, "false")
     try:
-        return spark.read.text(path)
+        return spark.read.format(source).load(path)
     finally:
         spark.conf.set(setting, saved)
 
 
-def placed_lines(files: DataFrame) -> DataFrame:
-    """``source_file``, ``file``, ``block`` and ``line`` of a batch or streaming text source.
+def file_names(files: DataFrame) -> list[Column]:
+    """``source_file`` and ``file``, the path, of each row.
 
     ``source_file`` is the partition column of that name, if the folder has
     one, and else the file's path.
     """
     name = F.col("source_file") if "source_file" in files.columns else F.col("_metadata.file_path")
-    return files.select(name.cast("string").alias("source_file"), F.col("_metadata.file_path").alias("file"),
-                        F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+    return [name.cast("string").alias("source_file"), F.col("_metadata.file_path").alias("file")]
+
+
+def read_new_text(spark: SparkSession, path: str, loaded: DataFrame) -> DataFrame:
+    """The text files at ``path`` whose ``source_file`` is not in ``loaded``; the others are not opened."""
+    listed = read_text(spark, path, "binaryFile")  # one row per file; contents are read only if selected
+    new = listed.select(*file_names(listed)).join(loaded, "source_file", "left_anti")
+    return read_text(spark, path).where(F.col("_metadata.file_path").isin([r.file for r in new.collect()]))
+
+
+def placed_lines(files: DataFrame) -> DataFrame:
+    """``source_file``, ``file``, ``block`` and ``line`` of a batch or streaming text source; see :func:`file_names`."""
+    return files.select(*file_names(files), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
 
 
 @contextmanager

@@ -14,7 +14,7 @@ from aloft.operators import linear
 from aloft.plans import text, training
 from aloft.schema import FEATURE_COLUMNS
 from aloft.sources import lines, tables
-from aloft.sources.text_files import numbered_lines, placed_lines
+from aloft.sources.text_files import numbered_lines, placed_lines, read_new_text
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +44,29 @@ def test_loading_a_folder_twice_changes_nothing(spark, sf_small, text_folder, sc
         assert loaded.count() == expected.count() and loaded.exceptAll(expected).isEmpty()
 
 
+def test_only_files_that_the_table_lacks_are_read(spark, sf_small, scratch):
+    valid = tables.ontime_lines(spark, sf_small).transform(lines.parse_valid_lines).select("source_file", "line_no")
+    some = [r.line for r in tables.ontime_lines(spark, sf_small).join(valid, ["source_file", "line_no"]).limit(6).collect()]
+
+    def write(name, found):
+        os.makedirs(f"{scratch}/input/source_file={name}", exist_ok=True)
+        with open(f"{scratch}/input/source_file={name}/part [1] %20.txt", "w") as file:
+            file.write("\n".join(found))
+
+    def load():
+        return sorted((r.source_file, r.line_no) for r in text.load_text_folder(spark, f"{scratch}/input", f"{scratch}/table").collect())
+
+    write("007", some[:2])
+    write("__HIVE_DEFAULT_PARTITION__", ["year", ""])  # a file without a name, and without flights
+    assert load() == [("007", 1), ("007", 2)]
+    write("7", ["", *some])
+    loaded = spark.createDataFrame([("007",)], "source_file string")
+    new = read_new_text(spark, f"{scratch}/input", loaded)
+    assert {r.source_file for r in new.collect()} == {None, "7"}
+    assert new._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value() == 2
+    assert load() == load() == [("007", 1), ("007", 2), *(("7", i) for i in range(2, 8))]
+
+
 def test_a_load_that_failed_is_repeated_and_file_names_stay_text(spark, sf_small, scratch):
     some = tables.ontime_lines(spark, sf_small).where("line_no <= 40 and source_file like '%0000.csv'").selectExpr("'007' as source_file", "line_no", "line")
     some = some.dropDuplicates(["line_no"]).coalesce(1).sortWithinPartitions("line_no")
