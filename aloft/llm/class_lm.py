@@ -21,6 +21,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from aloft.llm.texts import sized, words
 from aloft.plans.workspace import checkpoint_root
@@ -47,13 +49,13 @@ def word_counts(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 2000):
                 seen: Counter = Counter()
-                part = batch.text.iloc[start : start + 2000]
-                for text in part:
+                part = batch.column("text")[start : start + 2000]
+                for text in part.to_pylist():
                     seen.update(words(text))
                 seen[END] += len(part)
-                yield pd.DataFrame({"name": [name(w) for w in seen], "word": list(seen), "n": list(seen.values())})
+                yield pa.RecordBatch.from_pydict({"name": pa.array([name(w) for w in seen], pa.int64()), "word": pa.array(list(seen), pa.binary()), "n": pa.array(list(seen.values()), pa.int64())})
 
-    return texts.mapInPandas(count, "name long, word binary, n long").groupBy("name").agg(F.first("word").alias("word"), F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "name long, word binary, n long").groupBy("name").agg(F.first("word").alias("word"), F.sum("n").alias("n"))
 
 
 def exchange(pairs: np.ndarray, movable: int, classes: int, rounds: int = 8) -> np.ndarray:
@@ -107,11 +109,12 @@ class Codes(dict):
         super().__init__(known)
         self.free = free
 
-    def __missing__(self, word: bytes) -> int:
-        return self.free + min((len(word) + 1) // 2, LENGTHS)
-
     def of(self, found: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, found), np.int64, len(found))
+        at = np.fromiter(map(self.get, found, itertools.repeat(-1)), np.int64, len(found))
+        others = np.flatnonzero(at < 0)
+        lengths = np.fromiter((len(found[i]) for i in others.tolist()), np.int64, len(others))
+        at[others] = self.free + np.minimum((lengths + 1) // 2, LENGTHS)
+        return at
 
 
 def code_pairs(texts: DataFrame, codes: Codes) -> np.ndarray:
@@ -146,8 +149,10 @@ def neighbour_classes(texts: DataFrame, codes: Codes) -> DataFrame:
 
     def count(found):
         number: dict[bytes, int] = {}
-        at = np.fromiter((-1 if w in codes else number.setdefault(w, len(number)) for w in found), np.int64, len(found))
         near = codes.of(found)
+        others = np.flatnonzero(near > codes.free)  # the end token has the first free code
+        at = np.full(len(found), -1)
+        at[others] = np.fromiter((number.setdefault(found[i], len(number)) for i in others.tolist()), np.int64, len(others))
         right, left = np.flatnonzero(at[:-1] >= 0), np.flatnonzero(at[1:] >= 0) + 1
         cells, n = np.unique(np.r_[at[right] * 2 * width + near[right + 1], at[left] * 2 * width + width + near[left - 1]], return_counts=True)
         offsets = pa.array(np.searchsorted(cells, np.arange(len(number) + 1) * 2 * width), pa.int32())
@@ -330,14 +335,17 @@ def score(docs: DataFrame, model: ClassModel, key: str = "doc_id", text: str = "
     class_at = np.array([c for c, _ in known.values()] + [-1])  # the last place is for words outside the table
     log_at = np.array([np.log10(n + ADDED) for _, n in known.values()] + [0.0])
 
+    fields = "row long, a long, b long, a_known int, b_known int, times int, n_tokens long, n_known long, logs double, places double"
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+
     def rows(batches):
         for batch in batches:
             for start in range(0, len(batch), 500):
                 out = []
                 names: dict[bytes, int] = {}
-                for row, t in zip(batch.row.iloc[start : start + 500], batch.text.iloc[start : start + 500]):
+                for row, t in zip(*(column[start : start + 500].to_pylist() for column in batch.columns)):
                     found = [END, *words(t), END]
-                    at = np.fromiter((places_of.get(w, -1) for w in found), np.int64, len(found))
+                    at = np.fromiter(map(places_of.get, found, itertools.repeat(-1)), np.int64, len(found))
                     c = class_at[at]
                     rare = at < 0
                     alone = name(b" %d" % row)  # no word has a space, so this joins nothing
@@ -353,11 +361,10 @@ def score(docs: DataFrame, model: ClassModel, key: str = "doc_id", text: str = "
                     for (a, b), n in pairs.items():
                         sides = [(alone, w) if isinstance(w, int) else (names[w], -1) for w in (a, b)]
                         out.append((row, sides[0][0], sides[1][0], sides[0][1], sides[1][1], n, 0, 0, 0.0, 0.0))
-                yield pd.DataFrame(out, columns=["row", "a", "b", "a_known", "b_known", "times", "n_tokens", "n_known", "logs", "places"])
+                yield pa.RecordBatch.from_arrays([pa.array(values, f.type) for values, f in zip(zip(*out), schema)], schema=schema)
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), F.col(text).cast("string").alias("text"), *(c.alias(n) for n, c in extra.items()))
-    fields = "row long, a long, b long, a_known int, b_known int, times int, n_tokens long, n_known long, logs double, places double"
-    parts = numbered.select("row", "text").mapInPandas(rows, fields)
+    parts = numbered.select("row", "text").mapInArrow(rows, fields)
     for side in ("a", "b"):  # words outside the table
         parts = parts.join(model.counts.select(F.col("name").alias(side), F.col("n").alias(f"{side}_n"), F.col("class").alias(f"{side}_class")), side, "left")
     numbers = lambda values: F.split(F.lit(",".join(map(repr, values.ravel().tolist()))), ",").cast("array<double>")

@@ -160,6 +160,27 @@ def test_a_line_on_a_twelfth_of_a_sites_pages_is_boilerplate_and_one_on_a_fiftie
     assert all(got[i] == t.replace("Follow us\n", "") for i, t in enumerate(texts))
 
 
+def test_neighbours_of_words_outside_the_table(spark):
+    texts = ["a bb ccc a", None, "", "ccc  CCC dddddddddddddddddddd", "a bb ccc a"]
+    codes = class_lm.Codes({b"a": 0, class_lm.END: 2}, 2)
+    code = lambda w: codes.get(w, 2 + min((len(w) + 1) // 2, class_lm.LENGTHS))
+    expected, width = Counter(), 2 + class_lm.LENGTHS + 1
+    for text in texts:
+        found = [class_lm.END, *(text or "").lower().encode().split(), class_lm.END]
+        for a, b in zip(found, found[1:]):
+            expected.update([(class_lm.name(a), code(b))] * (a not in codes) + [(class_lm.name(b), width + code(a))] * (b not in codes))
+    got = Counter()
+    for r in class_lm.neighbour_classes(table(spark, texts).select("text"), codes).collect():
+        got.update({(r.name, slot): n for slot, n in zip(r.slots, r.counts)})
+    assert got == expected
+
+
+def test_class_model_scores_reach_spark_as_arrow_batches(spark):
+    docs = table(spark, [*ODD, "one two one"])
+    plan = class_lm.score(docs, class_lm.fit(docs, looked_up=3))._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "MapInPandas" not in plan
+
+
 def test_license_evidence(spark):
     texts = [*ODD, "Use it Under THE\n MIT-license, or Apache License, Version 2.0. Under the MIT license", "under the mit licenses",
              "x. This work is licensed under the GNU General Public License, version 3. y", "licensed K cc by—nc", "CC BY-NC"]
